@@ -7,6 +7,7 @@ from devpulse.functions.columns import (
     hours_between,
     label_names,
     parse_json,
+    parse_once,
     period_start,
     resolution_bucket,
     size_bucket,
@@ -24,6 +25,7 @@ __all__ = [
     "hours_between",
     "label_names",
     "parse_json",
+    "parse_once",
     "period_start",
     "resolution_bucket",
     "size_bucket",

@@ -6,7 +6,7 @@ generation and Catalyst can fold, prune and push them like any other column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,20 @@ def parse_json(payload: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_c(payload), schema, {"mode": "FAILFAST"})
 
 
+def parse_once(
+    df: DataFrame, payload: str, schema: T.StructType, *keep: str
+) -> DataFrame:
+    """``keep`` columns plus ``j``, the payload parsed exactly once per row.
+
+    The parse is produced by a generator, which Catalyst does not look
+    through: a later filter on a parsed field stays above it instead of being
+    pushed down with a second copy of ``from_json``. Parsing is the dominant
+    cost of every model, so it must happen once.
+    """
+    row = F.struct(*[F.col(k) for k in keep], parse_json(payload, schema).alias("j"))
+    return df.select(F.inline(F.array(row)))
+
+
 def to_bigint(text: Column | str) -> Column:
     """Strict text to 64-bit integer: a fraction or garbage fails the run."""
     return _c(text).cast("bigint")

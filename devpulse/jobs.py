@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULT_AS_OF, DEFAULTS
 from devpulse.models import Models
-from devpulse.operators import contributors, kpis
+from devpulse.operators import contributors, kpis, quality, reports
+from devpulse.plans import checks, transform
 from devpulse.session import prepare
 from devpulse.sources.raw import Raw
 from devpulse.sources.tables import Warehouse
@@ -135,4 +136,121 @@ def approx_distinct_contributors_monthly(spark: SparkSession, data_dir: str) ->
     )
 
 
-AS_OF = DEFAULT_AS_OF
+# Reports ------------------------------------------------------------------
+
+
+def pr_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.pr_label_rows(models(spark, data_dir).stg_pull_requests)
+
+
+def label_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return reports.label_frequency(m.fct_issues, m.settings)
+
+
+def cycle_time_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cycle_time_pivot(models(spark, data_dir).kpi_cycle_time)
+
+
+def bug_bucket_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return reports.bug_bucket_pivot(
+        m.kpi_bug_resolution_buckets, DEFAULT_AS_OF.date(), m.settings
+    )
+
+
+def review_wait_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.review_wait_trend(models(spark, data_dir).kpi_time_to_first_review)
+
+
+def bug_resolution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.bug_resolution_trend(models(spark, data_dir).kpi_bug_resolution_time)
+
+
+def _pr_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        m = models(spark, data_dir)
+        return fn(m.fct_pull_requests, m.settings)
+
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _issue_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        m = models(spark, data_dir)
+        return fn(m.fct_issues, m.settings)
+
+    job.__doc__ = fn.__doc__
+    return job
+
+
+pr_size_percentiles = _pr_report(reports.pr_size_percentiles)
+approx_pr_size_percentiles = _pr_report(reports.approx_pr_size_percentiles)
+cycle_time_outlier_share = _pr_report(reports.cycle_time_outlier_share)
+pr_size_profile = _pr_report(reports.pr_size_profile)
+cycle_time_profile = _pr_report(reports.cycle_time_profile)
+review_wait_profile = _pr_report(reports.review_wait_profile)
+pr_size_histogram = _pr_report(reports.pr_size_histogram)
+pr_size_density = _pr_report(reports.pr_size_density)
+cycle_time_histogram = _pr_report(reports.cycle_time_histogram)
+cycle_time_density = _pr_report(reports.cycle_time_density)
+review_wait_histogram = _pr_report(reports.review_wait_histogram)
+review_wait_density = _pr_report(reports.review_wait_density)
+bug_resolution_profile = _issue_report(reports.bug_resolution_profile)
+bug_resolution_histogram = _issue_report(reports.bug_resolution_histogram)
+bug_resolution_density = _issue_report(reports.bug_resolution_density)
+
+
+# Quality checks -------------------------------------------------------------
+
+
+def _model_frames(m: Models) -> dict[str, DataFrame]:
+    return {
+        name: getattr(m, name)
+        for name in (
+            "stg_pull_requests", "stg_reviews", "stg_issues", "stg_commits",
+            "contributors_spine", "dim_contributors", "fct_pull_requests", "fct_issues",
+        )
+    }
+
+
+def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_model_frames(models(spark, data_dir)))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(_model_frames(models(spark, data_dir)))
+
+
+def check_pr_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(models(spark, data_dir).stg_pull_requests, "pr_state")
+
+
+def check_author_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_relationships(_model_frames(models(spark, data_dir)))
+
+
+def check_merged_before_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_time_order(models(spark, data_dir).stg_pull_requests)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    raws = {t: m.raw.table(t) for t in ("pull_requests", "reviews", "issues", "commits")}
+    return quality.check_freshness(raws, DEFAULT_AS_OF, m.settings)
+
+
+# Plans ----------------------------------------------------------------------
+
+
+def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return transform.build_all_models(spark, m.raw, warehouse(spark, data_dir), m.settings)
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return checks.run_data_tests(
+        spark, m.raw, warehouse(spark, data_dir), DEFAULT_AS_OF, m.settings
+    )

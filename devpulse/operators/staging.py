@@ -15,7 +15,7 @@ from devpulse import schemas
 from devpulse.functions import (
     contributor_key,
     label_names,
-    parse_json,
+    parse_once,
     to_bigint,
     to_bool,
     to_instant,
@@ -39,9 +39,7 @@ def stg_pull_requests(raw: DataFrame) -> DataFrame:
     ``base.ref``. Adds the merge flag, the requested-reviewer count (NULL when
     the list is absent), the author's contributor key and label names.
     """
-    j = raw.select(
-        "id", parse_json("payload", schemas.PULL_REQUEST).alias("j"), "_extracted_at"
-    )
+    j = parse_once(raw, "payload", schemas.PULL_REQUEST, "id", "_extracted_at")
     return j.select(
         to_bigint("id").alias("pr_id"),
         to_int("j.number").alias("pr_number"),
@@ -79,12 +77,7 @@ def stg_pull_requests(raw: DataFrame) -> DataFrame:
 
 def stg_reviews(raw: DataFrame) -> DataFrame:
     """Flatten raw review documents; id and PR number come from the envelope."""
-    j = raw.select(
-        "id",
-        "pr_number",
-        parse_json("payload", schemas.REVIEW).alias("j"),
-        "_extracted_at",
-    )
+    j = parse_once(raw, "payload", schemas.REVIEW, "id", "pr_number", "_extracted_at")
     return j.select(
         to_bigint("id").alias("review_id"),
         to_int("pr_number").alias("pr_number"),
@@ -119,9 +112,7 @@ _REACTIONS = [
 
 def stg_issues(raw: DataFrame) -> DataFrame:
     """Flatten raw issue documents with author, single assignee and reactions."""
-    j = raw.select(
-        "id", parse_json("payload", schemas.ISSUE).alias("j"), "_extracted_at"
-    )
+    j = parse_once(raw, "payload", schemas.ISSUE, "id", "_extracted_at")
     reactions = F.col("j.reactions")
     return j.select(
         to_bigint("id").alias("issue_id"),
@@ -158,12 +149,7 @@ def stg_commits(raw: DataFrame) -> DataFrame:
     dates from ``commit.author`` and ``commit.committer``. A commit without a
     linked account is keyed by its email exactly as written.
     """
-    j = raw.select(
-        "payload",
-        "sha",
-        parse_json("payload", schemas.COMMIT).alias("j"),
-        "_extracted_at",
-    )
+    j = parse_once(raw, "payload", schemas.COMMIT, "payload", "sha", "_extracted_at")
     return j.select(
         "payload",
         F.col("sha").alias("commit_sha"),
