@@ -409,3 +409,351 @@ def model(name: str) -> str:
 def register(name: str, body: str, *deps: str) -> None:
     """Add a derived model that later statements may depend on."""
     _MODELS[name] = (body, deps)
+
+
+# Reports --------------------------------------------------------------------
+
+START = "DATE '2025-01-01'"
+
+PR_LABEL_ROWS_BODY = """
+SELECT pr_id, pr_number, CAST(i - 1 AS INTEGER) AS position, label_names[i] AS label
+FROM stg_pull_requests, unnest(range(1, len(label_names) + 1)) AS t(i)
+"""
+
+LABEL_FREQUENCY_BODY = f"""
+SELECT label, count(*) AS issue_count
+FROM fct_issues, unnest(label_names) AS t(label)
+WHERE CAST(created_at AS DATE) >= {START}
+GROUP BY label
+ORDER BY issue_count DESC, label
+"""
+
+CYCLE_TIME_PIVOT_BODY = """
+SELECT creation_month,
+  max(CASE WHEN pr_size = 'small' THEN median_cycle_time_hours END) AS small_median_hours,
+  max(CASE WHEN pr_size = 'medium' THEN median_cycle_time_hours END) AS medium_median_hours
+FROM kpi_cycle_time
+WHERE median_cycle_time_hours IS NOT NULL
+GROUP BY 1
+ORDER BY 1
+"""
+
+
+def _bucket(b: str, name: str) -> str:
+    return (
+        f"CAST(coalesce(sum(bug_count) FILTER (WHERE resolution_bucket = '{b}'), 0) AS BIGINT)"
+        f" AS {name}"
+    )
+
+
+BUG_BUCKET_PIVOT_BODY = f"""
+SELECT creation_week, strftime(creation_week, '%d %b') AS week_label,
+  {_bucket("within_24h", "within_24h")},
+  {_bucket("within_7_days", "within_7_days")},
+  {_bucket("within_14_days", "within_14_days")},
+  {_bucket("within_30_days", "within_30_days")},
+  {_bucket("over_30_days", "over_30_days")},
+  {_bucket("open", "still_open")}
+FROM kpi_bug_resolution_buckets
+WHERE creation_week >= DATE '2026-03-01' - INTERVAL 6 MONTH
+GROUP BY 1
+ORDER BY 1
+"""
+
+REVIEW_WAIT_TREND_BODY = """
+SELECT creation_month, median_time_to_first_review_hours,
+       pct_reviewed_within_24h * 100 AS pct_reviewed_within_24h
+FROM kpi_time_to_first_review ORDER BY 1
+"""
+
+BUG_RESOLUTION_TREND_BODY = """
+SELECT creation_quarter, median_hours_to_resolve,
+       pct_resolved_within_7d * 100 AS pct_resolved_within_7d
+FROM kpi_bug_resolution_time ORDER BY 1
+"""
+
+PR_SIZE_VALUES_BODY = f"""
+SELECT CAST(total_changes AS DOUBLE) AS v FROM fct_pull_requests
+WHERE total_changes IS NOT NULL AND CAST(created_at AS DATE) >= {START}
+"""
+
+CAPPED_PR_SIZE_VALUES_BODY = "SELECT least(v, 1000.0) AS v FROM pr_size_values"
+
+CYCLE_HOUR_VALUES_BODY = f"""
+SELECT CAST(cycle_time_hours AS DOUBLE) AS v FROM fct_pull_requests
+WHERE is_merged AND cycle_time_hours IS NOT NULL AND cycle_time_hours < 720
+  AND CAST(created_at AS DATE) >= {START}
+"""
+
+REVIEW_WAIT_VALUES_BODY = f"""
+SELECT CAST(time_to_first_review_hours AS DOUBLE) AS v FROM fct_pull_requests
+WHERE time_to_first_review_hours IS NOT NULL AND CAST(created_at AS DATE) >= {START}
+"""
+
+BUG_CLOSE_VALUES_BODY = f"""
+SELECT CAST(hours_to_close AS DOUBLE) AS v FROM fct_issues
+WHERE is_bug AND is_resolved AND hours_to_close >= 0 AND CAST(created_at AS DATE) >= {START}
+"""
+
+CAPPED_REVIEW_WAIT_VALUES_BODY = """
+SELECT CASE WHEN v > cap THEN cap ELSE v END AS v
+FROM review_wait_values, (SELECT quantile_cont(v, 0.95) AS cap FROM review_wait_values)
+"""
+
+CAPPED_BUG_CLOSE_VALUES_BODY = """
+SELECT CASE WHEN v > cap THEN cap ELSE v END AS v
+FROM bug_close_values, (SELECT quantile_cont(v, 0.9) AS cap FROM bug_close_values)
+"""
+
+_LEVELS = (25, 33, 50, 66, 75, 90, 95)
+
+PR_SIZE_PERCENTILES_BODY = f"""
+SELECT 'p' || CAST(l AS VARCHAR) AS percentile, CAST(l AS INTEGER) AS level,
+       CAST(trunc(qs[i]) AS BIGINT) AS lines
+FROM (SELECT count(*) AS n, quantile_cont(v, {[x / 100 for x in _LEVELS]}) AS qs FROM pr_size_values),
+     (SELECT unnest({list(_LEVELS)}) AS l, unnest(range(1, {len(_LEVELS) + 1})) AS i)
+WHERE n > 0
+ORDER BY level
+"""
+
+CYCLE_TIME_OUTLIER_SHARE_BODY = f"""
+SELECT CAST(count_if(cycle_time_hours >= 720) AS BIGINT) AS n_outliers,
+       count(*) AS n_total,
+       CASE WHEN count(*) > 0
+            THEN CAST(count_if(cycle_time_hours >= 720) AS DOUBLE) * 100 / count(*) END
+         AS pct_outliers
+FROM fct_pull_requests
+WHERE is_merged AND cycle_time_hours IS NOT NULL AND CAST(created_at AS DATE) >= {START}
+"""
+
+PR_SIZE_PROFILE_BODY = """
+SELECT count(*) AS n_prs, CAST(median(v) AS DOUBLE) AS median_lines,
+       CAST(avg(v) AS DOUBLE) AS mean_lines, CAST(count_if(v > 1000) AS BIGINT) AS n_over_cap,
+       CAST(1000 AS INTEGER) AS cap
+FROM pr_size_values
+"""
+
+CYCLE_TIME_PROFILE_BODY = """
+SELECT count(*) AS n_prs, CAST(median(v) AS DOUBLE) AS median_hours,
+       CAST(avg(v) AS DOUBLE) AS mean_hours
+FROM cycle_hour_values
+"""
+
+REVIEW_WAIT_PROFILE_BODY = """
+SELECT count(v) AS n_prs, max(cap) AS cap, CAST(count_if(v > cap) AS BIGINT) AS n_above_cap,
+       CAST(median(CASE WHEN v > cap THEN cap ELSE v END) AS DOUBLE) AS median_capped
+FROM (SELECT quantile_cont(v, 0.95) AS cap FROM review_wait_values)
+     LEFT JOIN review_wait_values ON true
+"""
+
+BUG_RESOLUTION_PROFILE_BODY = """
+SELECT count(v) AS n_bugs, max(cap) AS cap, CAST(count_if(v > cap) AS BIGINT) AS n_above_cap,
+       CAST(median(CASE WHEN v > cap THEN cap ELSE v END) AS DOUBLE) AS median_capped,
+       CAST(avg(CASE WHEN v > cap THEN cap ELSE v END) AS DOUBLE) AS mean_capped
+FROM (SELECT quantile_cont(v, 0.9) AS cap FROM bug_close_values)
+     LEFT JOIN bug_close_values ON true
+"""
+
+
+def histogram_body(values: str, bins: int) -> str:
+    """Equal-width bins by their literal definition, counted by range conditions."""
+    return f"""
+SELECT * FROM (
+WITH st AS (SELECT count(v) AS n, min(v) AS lo0, max(v) AS hi0 FROM {values}),
+r AS (SELECT n, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM st),
+b AS (SELECT i AS bin, lo + (i - 1) * ((hi - lo) / {float(bins)}) AS bin_start,
+             lo + i * ((hi - lo) / {float(bins)}) AS bin_end
+      FROM r, range(1, {bins + 1}) AS t(i) WHERE n > 0)
+SELECT CAST(bin AS INTEGER) AS bin, bin_start, bin_end,
+       (SELECT count(*) FROM {values} x
+         WHERE x.v >= b.bin_start AND (x.v < b.bin_end OR b.bin = {bins})) AS count
+FROM b) ORDER BY bin
+"""
+
+
+def density_body(values: str, bins: int, points: int = 200) -> str:
+    """Gaussian kernel density at evenly spaced points, scaled to histogram counts."""
+    return f"""
+SELECT * FROM (
+WITH st AS (SELECT count(v) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS s FROM {values}),
+p AS (SELECT k, lo + k * ((hi - lo) / {float(points - 1)}) AS x, (hi - lo) / {float(bins)} AS width,
+             s * pow(n, -0.2) AS h
+      FROM st, range(0, {points}) AS t(k) WHERE n >= 2 AND s > 0)
+SELECT CAST(k AS INTEGER) AS point, x,
+       width * sum(exp(-0.5 * pow((x - v) / h, 2))) / (h * sqrt(2 * pi())) AS density
+FROM p, {values}
+GROUP BY k, x, width, h) ORDER BY point
+"""
+
+
+# Quality checks ----------------------------------------------------------------
+
+_NOT_NULL = (
+    ("stg_pull_requests", "pr_id"), ("stg_reviews", "review_id"), ("stg_issues", "issue_id"),
+    ("stg_commits", "commit_sha"), ("contributors_spine", "contributor_key"),
+    ("dim_contributors", "contributor_key"), ("fct_pull_requests", "pr_id"),
+    ("fct_pull_requests", "created_at"), ("fct_issues", "issue_id"), ("fct_issues", "created_at"),
+)
+_UNIQUE = (
+    ("stg_pull_requests", "pr_id"), ("stg_reviews", "review_id"), ("stg_issues", "issue_id"),
+    ("stg_commits", "commit_sha"), ("contributors_spine", "contributor_key"),
+    ("dim_contributors", "contributor_key"), ("fct_pull_requests", "pr_id"),
+    ("fct_issues", "issue_id"),
+)
+_CHECKED_MODELS = tuple(dict.fromkeys(m for m, _ in _NOT_NULL))
+
+CHECK_NOT_NULL_KEYS_BODY = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS failing_rows,"
+    f" count_if({c} IS NULL) = 0 AS passed FROM {m}"
+    for m, c in _NOT_NULL
+)
+
+CHECK_UNIQUE_KEYS_BODY = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value,"
+    f" count(*) AS occurrences FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in _UNIQUE
+)
+
+CHECK_PR_STATE_VALUES_BODY = """
+SELECT pr_state, count(*) AS row_count FROM stg_pull_requests
+WHERE pr_state IS NOT NULL AND pr_state NOT IN ('open', 'closed')
+GROUP BY pr_state
+"""
+
+CHECK_AUTHOR_RELATIONSHIPS_BODY = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, author_contributor_key, count(*) AS failing_rows FROM {m}"
+    " WHERE author_contributor_key IS NOT NULL AND author_contributor_key NOT IN"
+    " (SELECT contributor_key FROM dim_contributors WHERE contributor_key IS NOT NULL)"
+    " GROUP BY author_contributor_key"
+    for m in ("fct_pull_requests", "fct_issues")
+)
+
+CHECK_MERGED_BEFORE_CREATED_BODY = """
+SELECT pr_id, pr_number, created_at, merged_at FROM stg_pull_requests WHERE merged_at < created_at
+"""
+
+SOURCE_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, max(_extracted_at) AS max_extracted_at,"
+    f" CASE WHEN max(_extracted_at) IS NULL"
+    f" OR max(_extracted_at) < TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 30 DAY"
+    f" THEN 'warn' ELSE 'pass' END AS status FROM {t}"
+    for t in ("pull_requests", "reviews", "issues", "commits")
+)
+
+
+def _status(failures: str) -> str:
+    return f"CASE WHEN {failures} > 0 THEN 'fail' ELSE 'pass' END"
+
+
+RUN_DATA_TESTS_BODY = " UNION ALL ".join(
+    [
+        "SELECT 'not_null__' || model || '__' || column_name AS test_name, 'not_null' AS kind,"
+        f" failing_rows AS failures, {_status('failing_rows')} AS status FROM check_not_null_keys"
+    ]
+    + [
+        f"SELECT 'unique__{m}__{c}' AS test_name, 'unique' AS kind, f AS failures,"
+        f" {_status('f')} AS status FROM (SELECT count(*) AS f FROM check_unique_keys"
+        f" WHERE model = '{m}' AND column_name = '{c}')"
+        for m, c in _UNIQUE
+    ]
+    + [
+        "SELECT 'accepted_values__stg_pull_requests__pr_state', 'accepted_values', f,"
+        f" {_status('f')} FROM (SELECT count(*) AS f FROM check_pr_state_values)"
+    ]
+    + [
+        f"SELECT 'relationships__{m}__author_contributor_key', 'relationships', f, {_status('f')}"
+        f" FROM (SELECT CAST(coalesce(sum(failing_rows), 0) AS BIGINT) AS f"
+        f" FROM check_author_relationships WHERE model = '{m}')"
+        for m in ("fct_pull_requests", "fct_issues")
+    ]
+    + [
+        "SELECT 'merged_before_created__stg_pull_requests__', 'merged_before_created', f,"
+        f" {_status('f')} FROM (SELECT count(*) AS f FROM check_merged_before_created)"
+    ]
+    + [
+        "SELECT 'freshness__' || table_name || '__', 'freshness', CAST(0 AS BIGINT), status"
+        " FROM source_freshness"
+    ]
+) + " ORDER BY test_name"
+
+_BUILT = (
+    ("stg_pull_requests", "staging", "view"), ("stg_reviews", "staging", "view"),
+    ("stg_issues", "staging", "view"), ("stg_commits", "staging", "view"),
+    ("contributors_spine", "intermediate", "view"), ("fct_pull_requests", "marts", "table"),
+    ("fct_issues", "marts", "table"), ("dim_contributors", "marts", "table"),
+    ("kpi_cycle_time", "kpi", "table"), ("kpi_time_to_first_review", "kpi", "table"),
+    ("kpi_bug_resolution_time", "kpi", "table"), ("kpi_bug_resolution_buckets", "kpi", "table"),
+)
+
+BUILD_ALL_MODELS_BODY = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{layer}' AS layer, '{kind}' AS kind, count(*) AS row_count FROM {m}"
+    for m, layer, kind in _BUILT
+)
+
+_MODELS.update(
+    {
+        "pr_label_rows": (PR_LABEL_ROWS_BODY, ("stg_pull_requests",)),
+        "label_frequency": (LABEL_FREQUENCY_BODY, ("fct_issues",)),
+        "cycle_time_pivot": (CYCLE_TIME_PIVOT_BODY, ("kpi_cycle_time",)),
+        "bug_bucket_pivot": (BUG_BUCKET_PIVOT_BODY, ("kpi_bug_resolution_buckets",)),
+        "review_wait_trend": (REVIEW_WAIT_TREND_BODY, ("kpi_time_to_first_review",)),
+        "bug_resolution_trend": (BUG_RESOLUTION_TREND_BODY, ("kpi_bug_resolution_time",)),
+        "pr_size_values": (PR_SIZE_VALUES_BODY, ("fct_pull_requests",)),
+        "capped_pr_size_values": (CAPPED_PR_SIZE_VALUES_BODY, ("pr_size_values",)),
+        "cycle_hour_values": (CYCLE_HOUR_VALUES_BODY, ("fct_pull_requests",)),
+        "review_wait_values": (REVIEW_WAIT_VALUES_BODY, ("fct_pull_requests",)),
+        "capped_review_wait_values": (CAPPED_REVIEW_WAIT_VALUES_BODY, ("review_wait_values",)),
+        "bug_close_values": (BUG_CLOSE_VALUES_BODY, ("fct_issues",)),
+        "capped_bug_close_values": (CAPPED_BUG_CLOSE_VALUES_BODY, ("bug_close_values",)),
+        "pr_size_percentiles": (PR_SIZE_PERCENTILES_BODY, ("pr_size_values",)),
+        "cycle_time_outlier_share": (CYCLE_TIME_OUTLIER_SHARE_BODY, ("fct_pull_requests",)),
+        "pr_size_profile": (PR_SIZE_PROFILE_BODY, ("pr_size_values",)),
+        "cycle_time_profile": (CYCLE_TIME_PROFILE_BODY, ("cycle_hour_values",)),
+        "review_wait_profile": (REVIEW_WAIT_PROFILE_BODY, ("review_wait_values",)),
+        "bug_resolution_profile": (BUG_RESOLUTION_PROFILE_BODY, ("bug_close_values",)),
+        "pr_size_histogram": (histogram_body("capped_pr_size_values", 40), ("capped_pr_size_values",)),
+        "pr_size_density": (density_body("capped_pr_size_values", 40), ("capped_pr_size_values",)),
+        "cycle_time_histogram": (histogram_body("cycle_hour_values", 30), ("cycle_hour_values",)),
+        "cycle_time_density": (density_body("cycle_hour_values", 30), ("cycle_hour_values",)),
+        "review_wait_histogram": (
+            histogram_body("capped_review_wait_values", 30), ("capped_review_wait_values",)
+        ),
+        "review_wait_density": (
+            density_body("capped_review_wait_values", 30), ("capped_review_wait_values",)
+        ),
+        "bug_resolution_histogram": (
+            histogram_body("capped_bug_close_values", 30), ("capped_bug_close_values",)
+        ),
+        "bug_resolution_density": (
+            density_body("capped_bug_close_values", 30), ("capped_bug_close_values",)
+        ),
+        "check_not_null_keys": (CHECK_NOT_NULL_KEYS_BODY, _CHECKED_MODELS),
+        "check_unique_keys": (CHECK_UNIQUE_KEYS_BODY, _CHECKED_MODELS),
+        "check_pr_state_values": (CHECK_PR_STATE_VALUES_BODY, ("stg_pull_requests",)),
+        "check_author_relationships": (
+            CHECK_AUTHOR_RELATIONSHIPS_BODY,
+            ("fct_pull_requests", "fct_issues", "dim_contributors"),
+        ),
+        "check_merged_before_created": (CHECK_MERGED_BEFORE_CREATED_BODY, ("stg_pull_requests",)),
+        "source_freshness": (SOURCE_FRESHNESS_SQL, ()),
+        "run_data_tests": (
+            RUN_DATA_TESTS_BODY,
+            (
+                "check_not_null_keys", "check_unique_keys", "check_pr_state_values",
+                "check_author_relationships", "check_merged_before_created", "source_freshness",
+            ),
+        ),
+        "build_all_models": (
+            BUILD_ALL_MODELS_BODY,
+            tuple(m for m, _, _ in _BUILT),
+        ),
+    }
+)
+
+# Models whose statement states what the job returns.
+_HELPERS = (
+    "pr_size_values", "capped_pr_size_values", "cycle_hour_values", "review_wait_values",
+    "capped_review_wait_values", "bug_close_values", "capped_bug_close_values",
+)
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)

@@ -199,7 +199,7 @@ def cycle_time_outlier_share(fct_prs: DataFrame, settings: Settings = DEFAULTS)
     return agg.select(
         "n_outliers",
         "n_total",
-        F.when(F.col("n_total") > 0, F.col("n_outliers") * 100.0 / F.col("n_total"))
+        F.when(F.col("n_total") > 0, F.col("n_outliers").cast("double") * 100 / F.col("n_total"))
         .cast("double")
         .alias("pct_outliers"),
     )
