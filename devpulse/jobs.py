@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from devpulse.config import DEFAULT_AS_OF, DEFAULTS
 from devpulse.models import Models
 from devpulse.operators import contributors, kpis, quality, reports
-from devpulse.plans import checks, transform
+from devpulse.plans import checks, extract, transform, upsert
+from devpulse.sources import landed as L
 from devpulse.session import prepare
-from devpulse.sources.raw import Raw
+from devpulse.sources.raw import Landed, Raw
 from devpulse.sources.tables import Warehouse
 
 
@@ -254,3 +255,96 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_data_tests(
         spark, m.raw, warehouse(spark, data_dir), DEFAULT_AS_OF, m.settings
     )
+
+
+# Landed files, extraction and incremental loads ------------------------------
+
+
+def landed(spark: SparkSession, data_dir: str) -> Landed:
+    prepare(spark)
+    return Landed.load(spark, data_dir)
+
+
+def landed_pr_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.landed_pr_documents(landed(spark, data_dir).pr_pages)
+
+
+def prs_updated_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = L.prs_updated_since(landed(spark, data_dir).pr_pages, DEFAULTS.extraction_start)
+    return docs.drop("element")
+
+
+def issue_feed_without_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.issue_feed_without_prs(landed(spark, data_dir).issue_pages).drop("element")
+
+
+def pr_detail_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    ld = landed(spark, data_dir)
+    return L.pr_detail_overlay(ld.pr_pages, ld.pr_details)
+
+
+def review_parent_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    ld = landed(spark, data_dir)
+    kept = L.prs_updated_since(ld.pr_pages, DEFAULTS.extraction_start)
+    return L.review_parent_attach(ld.review_pages, kept).drop("element")
+
+
+def extract_load_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    t = extract.load_pull_requests(wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
+    return extract.read_back_pull_requests(t)
+
+
+def extract_load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    t = extract.load_issues(wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
+    return extract.read_back_issues(t)
+
+
+def extract_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    t = extract.load_commits(wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
+    return extract.read_back_commits(t)
+
+
+def extract_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    ld = landed(spark, data_dir)
+    extract.load_pull_requests(wh, ld, DEFAULT_AS_OF, DEFAULTS)
+    return extract.load_reviews(wh, ld, DEFAULT_AS_OF)
+
+
+def extract_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return extract.extract_load_all(spark, wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
+
+
+def _upsert(spark, data_dir, table: str, merged: DataFrame, *keys: str) -> DataFrame:
+    warehouse(spark, data_dir).publish_table(upsert.envelope_of(merged, *keys), "raw", table)
+    return merged
+
+
+def upsert_raw_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
+    merged = upsert.merge_newest(
+        raw.pull_requests, upsert.landed_pull_requests(ld, DEFAULT_AS_OF, DEFAULTS)
+    )
+    return _upsert(spark, data_dir, "pull_requests", merged, "id")
+
+
+def upsert_raw_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
+    merged = upsert.merge_newest(raw.issues, upsert.landed_issues(ld, DEFAULT_AS_OF, DEFAULTS))
+    return _upsert(spark, data_dir, "issues", merged, "id")
+
+
+def upsert_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
+    merged = upsert.merge_reviews(raw.reviews, upsert.landed_reviews(ld, DEFAULT_AS_OF, DEFAULTS))
+    return _upsert(spark, data_dir, "reviews", merged, "id", "pr_number")
+
+
+def upsert_raw_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
+    merged = upsert.merge_commits(raw.commits, upsert.landed_commits(ld, DEFAULT_AS_OF, DEFAULTS))
+    return _upsert(spark, data_dir, "commits", merged, "sha")

@@ -757,3 +757,85 @@ _HELPERS = (
     "capped_review_wait_values", "bug_close_values", "capped_bug_close_values",
 )
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+# Landed pages ------------------------------------------------------------------
+
+
+def _elements(table: str, *keys: str) -> str:
+    k = ", ".join(keys)
+    return f"""
+SELECT {k}, CAST(i - 1 AS INTEGER) AS position, arr[i] AS e
+FROM (SELECT {k}, from_json(body, '["json"]') AS arr FROM {table}
+      WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+     unnest(range(1, len(arr) + 1)) AS t(i)
+"""
+
+
+SINCE = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+
+PRS_UPDATED_SINCE_BODY = f"""
+SELECT page_id, position, CAST(e->>'id' AS BIGINT) AS pr_id,
+       CAST(e->>'number' AS INTEGER) AS pr_number,
+       CAST(e->>'updated_at' AS TIMESTAMPTZ) AS updated_at, e->>'state' AS state
+FROM pr_elements
+WHERE CAST(e->>'updated_at' AS TIMESTAMPTZ) >= {SINCE}
+"""
+
+ISSUE_FEED_WITHOUT_PRS_BODY = """
+SELECT page_id, position, CAST(e->>'id' AS BIGINT) AS issue_id,
+       CAST(e->>'number' AS INTEGER) AS issue_number,
+       CAST(e->>'updated_at' AS TIMESTAMPTZ) AS updated_at, e->>'state' AS state
+FROM issue_elements
+WHERE NOT list_contains(json_keys(e), 'pull_request')
+"""
+
+
+def _overlaid(key: str) -> str:
+    return (
+        f"CASE WHEN d.detail IS NOT NULL AND list_contains(json_keys(d.detail), '{key}')"
+        f" THEN d.detail->>'{key}' ELSE x.e->>'{key}' END"
+    )
+
+
+PR_DETAIL_OVERLAY_BODY = f"""
+SELECT x.page_id, x.position, CAST(x.e->>'id' AS BIGINT) AS pr_id,
+       CAST(x.e->>'number' AS INTEGER) AS pr_number,
+       CAST({_overlaid("additions")} AS INTEGER) AS additions,
+       CAST({_overlaid("deletions")} AS INTEGER) AS deletions,
+       CAST({_overlaid("changed_files")} AS INTEGER) AS changed_files,
+       CAST({_overlaid("commits")} AS INTEGER) AS commits,
+       CAST({_overlaid("comments")} AS INTEGER) AS comments,
+       CAST({_overlaid("review_comments")} AS INTEGER) AS review_comments,
+       CAST({_overlaid("mergeable")} AS BOOLEAN) AS mergeable,
+       {_overlaid("mergeable_state")} AS mergeable_state
+FROM pr_elements x
+LEFT JOIN (SELECT CAST(number AS INTEGER) AS number, arg_max(body, fetched_at) AS detail
+           FROM pr_details GROUP BY 1) d
+  ON CAST(x.e->>'number' AS INTEGER) = d.number
+"""
+
+REVIEW_PARENT_ATTACH_BODY = """
+SELECT CAST(e->>'id' AS BIGINT) AS review_id, CAST(pr_number AS INTEGER) AS pr_number,
+       CAST(page AS INTEGER) AS page, position,
+       CAST(e->>'submitted_at' AS TIMESTAMPTZ) AS submitted_at,
+       CAST(e->'user'->>'id' AS BIGINT) AS reviewer_id, e->>'state' AS review_state
+FROM review_elements
+WHERE CAST(pr_number AS INTEGER) IN (SELECT pr_number FROM prs_updated_since)
+"""
+
+_MODELS.update(
+    {
+        "pr_elements": (_elements("pr_pages", "page_id"), ()),
+        "issue_elements": (_elements("issue_pages", "page_id"), ()),
+        "review_elements": (_elements("review_pages", "pr_number", "page"), ()),
+        "prs_updated_since": (PRS_UPDATED_SINCE_BODY, ("pr_elements",)),
+        "issue_feed_without_prs": (ISSUE_FEED_WITHOUT_PRS_BODY, ("issue_elements",)),
+        "pr_detail_overlay": (PR_DETAIL_OVERLAY_BODY, ("pr_elements",)),
+        "review_parent_attach": (
+            REVIEW_PARENT_ATTACH_BODY, ("review_elements", "prs_updated_since")
+        ),
+    }
+)
+_HELPERS = _HELPERS + ("pr_elements", "issue_elements", "review_elements")
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
