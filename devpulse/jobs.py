@@ -19,9 +19,10 @@ from devpulse.models import Models
 from devpulse.operators import contributors, kpis, quality, reports
 from devpulse.plans import checks, extract, transform, upsert
 from devpulse.sources import landed as L
-from devpulse.session import prepare
+from devpulse.session import prepare, run_id, shared_dir
 from devpulse.sources.raw import Landed, Raw
 from devpulse.sources.tables import Warehouse
+from devpulse.streaming import landing
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -348,3 +349,57 @@ def upsert_raw_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_commits(raw.commits, upsert.landed_commits(ld, DEFAULT_AS_OF, DEFAULTS))
     return _upsert(spark, data_dir, "commits", merged, "sha")
+
+
+# Continuous loads -------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, data_dir: str, feeds, publish, **stored):
+    """Run a continuous load over the landed files in ``data_dir`` from scratch.
+
+    Each call gets its own state tables and checkpoint, so the result is the
+    table the stream converges to once every landed file is processed.
+    """
+    prepare(spark)
+    rid = run_id()
+    root = f"{shared_dir(spark)}/streams/{rid}"
+    wh = Warehouse(spark, f"{root}/warehouse", f"devpulse_stream_{rid}")
+    state = landing.LandingState(wh, load_time=DEFAULT_AS_OF, settings=DEFAULTS, **stored)
+    landing.run(spark, landing.feeds_in_folder(data_dir, *feeds), state, f"{root}/checkpoint", publish)
+    return wh
+
+
+def stream_landed_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw.load(prepare(spark), data_dir)
+    wh = _stream(
+        spark, data_dir, ("pr_pages", "pr_details"), landing.publish_pull_requests,
+        stored_prs=raw.pull_requests,
+    )
+    return wh.table("raw", "pull_requests_merged")
+
+
+def stream_landed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw.load(prepare(spark), data_dir)
+    wh = _stream(
+        spark, data_dir, ("issue_pages",), landing.publish_issues, stored_issues=raw.issues
+    )
+    return wh.table("raw", "issues_merged")
+
+
+def streaming_review_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw.load(prepare(spark), data_dir)
+    wh = _stream(
+        spark, data_dir, ("pr_pages", "pr_details", "review_pages"), landing.publish_review_kpi,
+        stored_prs=raw.pull_requests, stored_reviews=raw.reviews,
+    )
+    return wh.table("kpi", "kpi_time_to_first_review").orderBy(F.col("creation_month").desc())
+
+
+def streaming_bug_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw.load(prepare(spark), data_dir)
+    wh = _stream(
+        spark, data_dir, ("issue_pages",), landing.publish_bug_buckets, stored_issues=raw.issues
+    )
+    return wh.table("kpi", "kpi_bug_resolution_buckets").orderBy(
+        F.col("creation_week").desc(), "resolution_bucket"
+    )
