@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULT_AS_OF, DEFAULTS
 from devpulse.models import Models
-from devpulse.operators import contributors, kpis, quality, reports
-from devpulse.plans import checks, extract, transform, upsert
+from devpulse.operators import contributors, drift, identity, kpis, merge_model, quality, reports
+from devpulse.plans import checks, extract, report, transform, upsert
 from devpulse.sources import landed as L
-from devpulse.session import prepare, run_id, shared_dir
+from devpulse.session import ensure_checkpoint_dir, prepare, run_id, shared_dir
 from devpulse.sources.raw import Landed, Raw
 from devpulse.sources.tables import Warehouse
 from devpulse.streaming import landing
@@ -403,3 +403,29 @@ def streaming_bug_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("kpi", "kpi_bug_resolution_buckets").orderBy(
         F.col("creation_week").desc(), "resolution_bucket"
     )
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    return identity.identity_clusters(m.contributor_activity, m.stg_commits)
+
+
+def merge_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    model_dir = f"{warehouse(spark, data_dir).root}/models/merge_outcome/v-{run_id()}"
+    return merge_model.train_and_score(m.stg_pull_requests, model_dir, m.settings)
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw.load(prepare(spark), data_dir)
+    return drift.schema_drift_report(
+        spark, {t: raw.table(t) for t in ("pull_requests", "reviews", "issues", "commits")}
+    )
+
+
+def notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return report.notebook_report(
+        spark, m.raw, warehouse(spark, data_dir), DEFAULT_AS_OF.date(), m.settings
+    )

@@ -839,3 +839,35 @@ _MODELS.update(
 )
 _HELPERS = _HELPERS + ("pr_elements", "issue_elements", "review_elements")
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+IDENTITY_CLUSTERS_SQL_BODY = """
+SELECT node AS contributor_key, cluster_key,
+       count(*) OVER (PARTITION BY cluster_key) AS cluster_size
+FROM (
+  WITH RECURSIVE
+  nodes AS (SELECT DISTINCT contributor_key AS node FROM contributor_activity
+            WHERE contributor_key IS NOT NULL),
+  links AS (
+    SELECT md5(CAST(author_id AS VARCHAR)) AS a, md5('email_' || author_email) AS b
+    FROM stg_commits WHERE author_id IS NOT NULL AND author_email IS NOT NULL
+    UNION
+    SELECT md5(CAST(committer_id AS VARCHAR)), md5('email_' || committer_email)
+    FROM stg_commits WHERE committer_id IS NOT NULL AND committer_email IS NOT NULL),
+  edges AS (
+    SELECT a, b FROM links WHERE a IN (SELECT node FROM nodes) AND b IN (SELECT node FROM nodes)
+    UNION SELECT b, a FROM links
+    WHERE a IN (SELECT node FROM nodes) AND b IN (SELECT node FROM nodes)),
+  reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.b FROM reach r JOIN edges e ON r.other = e.a)
+  SELECT node, min(other) AS cluster_key FROM reach GROUP BY node
+)
+"""
+
+_MODELS["identity_clusters"] = (
+    IDENTITY_CLUSTERS_SQL_BODY,
+    ("contributor_activity", "stg_commits"),
+)
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
