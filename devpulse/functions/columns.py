@@ -38,8 +38,9 @@ def parse_once(
     pushed down with a second copy of ``from_json``. Parsing is the dominant
     cost of every model, so it must happen once.
     """
-    row = F.struct(*[F.col(k) for k in keep], parse_json(payload, schema).alias("j"))
-    return df.select(F.inline(F.array(row)))
+    # Only the parse goes through the generator; the kept columns pass beside
+    # it, so those a query does not use are still pruned from the scan.
+    return df.select(*keep, F.explode(F.array(parse_json(payload, schema))).alias("j"))
 
 
 def to_bigint(text: Column | str) -> Column:
