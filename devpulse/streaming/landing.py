@@ -134,37 +134,48 @@ class LandingState:
         self.wh.publish_table(best.select(key, *[F.col(f"b.{c}").alias(c) for c in order + rest]).select(*cols), "raw", name)
 
     def apply(self, batch: DataFrame) -> None:
-        """Fold one micro-batch of arrivals into the state tables."""
+        """Fold one micro-batch of arrivals into the state tables.
+
+        Only the state of feeds present in the batch is rewritten.
+        """
         since = self.settings.extraction_start
+        present = {r["feed"] for r in batch.select("feed").distinct().collect()}
         bad = batch.filter(~L.is_readable("body"))
-        quarantine = self._table("stream_quarantine", self.QUARANTINE)
-        self.wh.publish_table(quarantine.unionByName(bad).distinct(), "raw", "stream_quarantine")
-        prs = L.prs_updated_since(_pages(batch, "pr_pages"), since)
-        self._best(
-            "stream_pr_docs",
-            self.DOCS,
-            prs.select(F.col("pr_id").cast("string").alias("id"), "pr_number", "updated_at", "element"),
-            "id",
-            ["updated_at", "element"],
-        )
-        self._best(
-            "stream_pr_details", self.DETAILS, _pages(batch, "pr_details"), "number",
-            ["fetched_at", "body"],
-        )
-        reviews = L.review_elements(_pages(batch, "review_pages")).select(
-            F.get_json_object("element", "$.id").cast("bigint").cast("string").alias("id"),
-            "pr_number",
-            "element",
-        )
-        self._best("stream_reviews", self.REVIEWS, reviews, "id", ["element"])
-        issues = L.updated_since(L.issue_feed_without_prs(_pages(batch, "issue_pages")), since)
-        self._best(
-            "stream_issues",
-            self.ISSUES,
-            issues.select(F.col("issue_id").cast("string").alias("id"), "updated_at", "element"),
-            "id",
-            ["updated_at", "element"],
-        )
+        if not bad.isEmpty():
+            quarantine = self._table("stream_quarantine", self.QUARANTINE)
+            self.wh.publish_table(quarantine.unionByName(bad).distinct(), "raw", "stream_quarantine")
+        if "pr_pages" in present:
+            prs = L.prs_updated_since(_pages(batch, "pr_pages"), since)
+            self._best(
+                "stream_pr_docs",
+                self.DOCS,
+                prs.select(
+                    F.col("pr_id").cast("string").alias("id"), "pr_number", "updated_at", "element"
+                ),
+                "id",
+                ["updated_at", "element"],
+            )
+        if "pr_details" in present:
+            self._best(
+                "stream_pr_details", self.DETAILS, _pages(batch, "pr_details"), "number",
+                ["fetched_at", "body"],
+            )
+        if "review_pages" in present:
+            reviews = L.review_elements(_pages(batch, "review_pages")).select(
+                F.get_json_object("element", "$.id").cast("bigint").cast("string").alias("id"),
+                "pr_number",
+                "element",
+            )
+            self._best("stream_reviews", self.REVIEWS, reviews, "id", ["element"])
+        if "issue_pages" in present:
+            issues = L.updated_since(L.issue_feed_without_prs(_pages(batch, "issue_pages")), since)
+            self._best(
+                "stream_issues",
+                self.ISSUES,
+                issues.select(F.col("issue_id").cast("string").alias("id"), "updated_at", "element"),
+                "id",
+                ["updated_at", "element"],
+            )
 
     # Merged tables rebuilt from state ------------------------------------------
 
