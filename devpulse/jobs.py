@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULT_AS_OF, DEFAULTS
 from devpulse.models import Models
-from devpulse.operators import contributors, drift, identity, kpis, merge_model, quality, reports
+from devpulse.operators import (
+    contributors,
+    drift,
+    identity,
+    kpis,
+    merge_model,
+    quality,
+    reports,
+    workload,
+)
 from devpulse.plans import checks, extract, report, transform, upsert
 from devpulse.sources import landed as L
 from devpulse.session import ensure_checkpoint_dir, prepare, run_id, shared_dir
@@ -429,3 +438,13 @@ def notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.notebook_report(
         spark, m.raw, warehouse(spark, data_dir), DEFAULT_AS_OF.date(), m.settings
     )
+
+
+def reviewer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return workload.reviewer_load(m.stg_reviews, m.settings)
+
+
+def issue_label_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return workload.issue_label_resolution(m.fct_issues, m.settings)

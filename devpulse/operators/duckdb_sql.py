@@ -871,3 +871,43 @@ _MODELS["identity_clusters"] = (
     ("contributor_activity", "stg_commits"),
 )
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+REVIEWER_LOAD_BODY = f"""
+SELECT * FROM (
+WITH human AS (
+  SELECT reviewer_contributor_key AS k, reviewer_login, pr_number, submitted_at,
+         CAST(date_trunc('month', {_local("submitted_at")}) AS DATE) AS m
+  FROM stg_reviews
+  WHERE reviewer_type = 'User' AND submitted_at IS NOT NULL AND reviewer_contributor_key IS NOT NULL),
+firsts AS (
+  SELECT arg_min(k, (submitted_at, k)) AS k, arg_min(m, (submitted_at, k)) AS m
+  FROM human GROUP BY pr_number),
+fc AS (SELECT k, m, count(*) AS first_reviews FROM firsts GROUP BY k, m),
+pm AS (
+  SELECT k, m, count(*) AS review_count, count(DISTINCT pr_number) AS prs_reviewed,
+         arg_max(reviewer_login, (submitted_at, reviewer_login)) AS reviewer_login
+  FROM human GROUP BY k, m)
+SELECT pm.m AS review_month, pm.k AS reviewer_contributor_key, pm.reviewer_login,
+       pm.review_count, pm.prs_reviewed, CAST(coalesce(fc.first_reviews, 0) AS BIGINT) AS first_reviews
+FROM pm LEFT JOIN fc ON pm.k = fc.k AND pm.m = fc.m)
+ORDER BY 1 DESC, 4 DESC, 2
+"""
+
+ISSUE_LABEL_RESOLUTION_BODY = f"""
+SELECT label, count(*) AS issue_count,
+       CAST(count_if(is_open) AS BIGINT) AS open_count,
+       CAST(count_if(is_resolved AND hours_to_close >= 0) AS BIGINT) AS resolved_count,
+       CAST(median(CASE WHEN is_resolved AND hours_to_close >= 0 THEN hours_to_close END) AS DOUBLE)
+         AS median_hours_to_close,
+       CAST(count_if(is_resolved AND hours_to_close >= 0 AND days_to_close <= 7) AS DOUBLE)
+         / nullif(count_if(is_resolved AND hours_to_close >= 0), 0) AS pct_closed_within_7d
+FROM fct_issues, unnest(label_names) AS t(label)
+WHERE CAST(created_at AS DATE) >= {START}
+GROUP BY label
+ORDER BY issue_count DESC, label
+"""
+
+_MODELS["reviewer_load"] = (REVIEWER_LOAD_BODY, ("stg_reviews",))
+_MODELS["issue_label_resolution"] = (ISSUE_LABEL_RESOLUTION_BODY, ("fct_issues",))
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
