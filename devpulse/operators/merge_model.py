@@ -1,30 +1,40 @@
 """Merge outcome model: will a closed PR be merged, from what is known at opening?
 
 Features use only facts fixed when the PR is opened: author association,
-size (additions, deletions, changed files, commits), labels, target branch
-and the creation time (hour of day, day of week). A logistic regression is
-fitted with Spark ML on PRs created before a split instant and scores every
-closed PR created on or after it. Training is distributed (L-BFGS over
-partitions); the fitted pipeline is stored so scoring can run separately.
+size (additions and deletions), labels and target branch; creation time only
+splits training from scoring. The classifier is Bernoulli naive Bayes from
+Spark ML, which fits in one distributed aggregation pass over indicator
+features. On a short history (fewer than ``MIN_ROWS_FOR_SEARCH`` training
+PRs) the model is author association alone, the one robust signal at that
+size; with more history, cross-validation on the training rows chooses
+among nested feature sets. The fitted pipeline is stored, then loaded back
+for scoring.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import (
-    CountVectorizer,
-    OneHotEncoder,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
 
 SIZE_COLUMNS = ("additions_count", "deletions_count", "changed_files_count", "commits_count")
+MIN_ROWS_FOR_SEARCH = 1000
+MAX_SIZE_BUCKET = 12
+
+# Nested candidate feature sets, from author association alone to all of them.
+FEATURE_SETS = (
+    ("association_v",),
+    ("association_v", "size_v"),
+    ("association_v", "size_v", "target_v"),
+    ("association_v", "size_v", "target_v", "labels_v"),
+)
 
 
 def population(stg_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,61 +53,61 @@ def population(stg_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def features(prs: DataFrame) -> DataFrame:
-    """Numeric and categorical inputs known when the PR was opened."""
-    out = prs.select(
+    """Categorical inputs known when the PR was opened."""
+    lines = F.log1p(F.coalesce(F.col("additions_count"), F.lit(0)).cast("double")) + F.log1p(
+        F.coalesce(F.col("deletions_count"), F.lit(0)).cast("double")
+    )
+    return prs.select(
         "pr_id",
         "created_at",
         F.col("is_merged").cast("double").alias("label"),
         F.coalesce(F.col("author_association"), F.lit("NONE")).alias("association"),
         F.coalesce(F.col("target_branch"), F.lit("")).alias("target"),
-        F.coalesce(F.col("label_names"), F.array().cast("array<string>")).alias("labels"),
-        F.hour(F.col("created_at")).cast("double").alias("hour"),
-        F.dayofweek(F.col("created_at")).cast("double").alias("weekday"),
-        F.size(F.coalesce(F.col("label_names"), F.array())).cast("double").alias("n_labels"),
-        *[F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(f"log_{c}") for c in SIZE_COLUMNS],
-        *[F.col(c).isNull().cast("double").alias(f"missing_{c}") for c in SIZE_COLUMNS],
+        F.filter(
+            F.coalesce(F.col("label_names"), F.array().cast("array<string>")),
+            lambda x: x.isNotNull(),
+        ).alias("labels"),
+        F.least(F.floor(lines), F.lit(MAX_SIZE_BUCKET)).cast("double").alias("size_bucket"),
     )
-    return out.withColumn(
-        "labels", F.filter("labels", lambda x: x.isNotNull())
-    )
-
 
-def _pipeline(with_time: bool = False, with_labels: bool = False, reg: float = 0.1) -> Pipeline:
-    """Indexing, encoding and an L2-regularized logistic regression.
 
-    Association and size carry the signal; time of day and labels are
-    optional because on small histories they mostly add variance.
-    """
-    numeric = [f"log_{c}" for c in SIZE_COLUMNS] + [f"missing_{c}" for c in SIZE_COLUMNS]
-    if with_time:
-        numeric += ["hour", "weekday"]
-    vectors = ["association_v", "target_v"]
+def _stages():
+    assembler = VectorAssembler(inputCols=list(FEATURE_SETS[0]), outputCol="features")
+    nb = NaiveBayes(modelType="bernoulli", smoothing=1.0, labelCol="label")
     stages = [
         StringIndexer(inputCols=["association", "target"], outputCols=["association_i", "target_i"],
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["association_i", "target_i"], outputCols=vectors,
-                      handleInvalid="keep"),
-    ]
-    if with_labels:
-        stages.append(CountVectorizer(inputCol="labels", outputCol="labels_v", minDF=2.0, binary=True))
-        vectors = vectors + ["labels_v"]
-        numeric = numeric + ["n_labels"]
-    stages += [
-        VectorAssembler(inputCols=numeric + vectors, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
-                           standardization=True),
+        OneHotEncoder(inputCols=["association_i", "target_i", "size_bucket"],
+                      outputCols=["association_v", "target_v", "size_v"],
+                      handleInvalid="keep", dropLast=False),
+        CountVectorizer(inputCol="labels", outputCol="labels_v", minDF=2.0, binary=True),
+        assembler,
+        nb,
     ]
-    return Pipeline(stages=stages)
-
-
-def fit(train: DataFrame) -> PipelineModel:
-    return _pipeline().fit(train)
+    return stages, assembler
+
+
+def fit(train: DataFrame, folds: int = 3, seed: int = 42) -> PipelineModel:
+    """Fit on ``train``; choose the feature set by cross-validated AUC if history allows."""
+    stages, assembler = _stages()
+    pipeline = Pipeline(stages=stages)
+    if train.count() < MIN_ROWS_FOR_SEARCH:
+        return pipeline.fit(train)
+    grid = ParamGridBuilder().addGrid(assembler.inputCols, [list(f) for f in FEATURE_SETS]).build()
+    cv = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+        numFolds=folds,
+        seed=seed,
+        parallelism=4,
+    )
+    return cv.fit(train).bestModel
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Probability of merge for each row, with the true label alongside."""
-    scored = model.transform(rows)
-    return scored.select(
+    return model.transform(rows).select(
         "pr_id",
         vector_to_array(F.col("probability"))[1].alias("merge_probability"),
         (F.col("label") == 1.0).alias("is_merged"),
