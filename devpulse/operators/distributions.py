@@ -27,7 +27,7 @@ def quantile(values: DataFrame, q: float) -> Column:
     return values.select(F.percentile("v", q)).scalar()
 
 
-def cap_values(values: DataFrame, cap: Column | float) -> DataFrame:
+def clip_upper(values: DataFrame, cap: Column | float) -> DataFrame:
     """Replace every value above ``cap`` by ``cap``; no row is dropped."""
     cap = cap if isinstance(cap, Column) else F.lit(float(cap))
     v, c = F.col("v"), F.col("cap")

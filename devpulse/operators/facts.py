@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
+from devpulse.operators import blocks as B
 from devpulse.functions import (
     days_between,
     has_label,
@@ -48,12 +49,10 @@ def fct_pull_requests(
     ``time_to_first_review_hours`` when a human review exists. Hours count
     clock-hour boundaries crossed; days count local midnights.
     """
-    prs = stg_prs.filter(
-        (F.col("is_draft") == F.lit(False)) & (F.col("author_type") == settings.human_type)
-    )
+    prs = B.filter_human_authors(B.filter_non_draft(stg_prs), "author_type", settings)
     summary = review_summary(stg_reviews, settings)
     j = prs.join(summary, "pr_number", "left")
-    total = F.col("additions_count") + F.col("deletions_count")
+    total = B.total_changes("additions_count", "deletions_count")
     merged = F.col("is_merged")
     return j.select(
         "pr_id",
@@ -99,7 +98,7 @@ def fct_issues(stg_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     ``is_completed`` is three-valued on purpose: NULL for an issue closed
     without a reason, false when it is not closed or closed otherwise.
     """
-    issues = stg_issues.filter(F.col("author_type") == settings.human_type)
+    issues = B.filter_human_authors(stg_issues, "author_type", settings)
     hours = hours_between("created_at", "closed_at")
     days = days_between("created_at", "closed_at", settings)
     closed = F.col("closed_at")

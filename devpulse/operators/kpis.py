@@ -13,22 +13,19 @@ from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
 from devpulse.functions import period_start
+from devpulse.operators import blocks as B
 
 SIZE_ORDER = ("small", "medium", "large")
 
 
 def since_kpi_start(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows whose local creation date is on or after the KPI start date."""
-    return fact.filter(F.to_date("created_at") >= F.lit(settings.kpi_start))
+    return B.filter_kpi_start(fact, settings)
 
 
 def valid_cycles(fct_prs: DataFrame) -> DataFrame:
     """Merged PRs with a positive cycle time (same-hour merges drop out)."""
-    return fct_prs.filter(F.col("is_merged") & (F.col("cycle_time_hours") > 0))
-
-
-def _share(cond) -> F.Column:
-    return (F.count_if(cond) / F.count(F.lit(1))).cast("double")
+    return B.filter_valid_cycles(fct_prs)
 
 
 def cycle_time_rows(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,12 +46,9 @@ def kpi_cycle_time(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """Monthly cycle time by size: count, exact median (hidden for large), mean."""
     rows = cycle_time_rows(fct_prs, settings)
     agg = rows.groupBy("creation_month", "pr_size").agg(
-        F.count(F.lit(1)).alias("merged_pr_count"),
-        F.when(
-            F.col("pr_size") != F.lit("large"),
-            F.median("cycle_time_hours").cast("double"),
-        ).alias("median_cycle_time_hours"),
-        F.avg("cycle_time_hours").cast("double").alias("mean_cycle_time_hours"),
+        B.grouped_count().alias("merged_pr_count"),
+        B.suppressed_median("cycle_time_hours", "pr_size", "large").alias("median_cycle_time_hours"),
+        B.grouped_mean("cycle_time_hours").alias("mean_cycle_time_hours"),
     )
     return sort_by_size(agg, "creation_month")
 
@@ -95,9 +89,9 @@ def kpi_time_to_first_review(
     return (
         rows.groupBy(period_start("created_at", "month").alias("creation_month"))
         .agg(
-            F.count(F.lit(1)).alias("merged_pr_count"),
-            F.median(wait).cast("double").alias("median_time_to_first_review_hours"),
-            _share(wait <= settings.review_target_hours).alias("pct_reviewed_within_24h"),
+            B.grouped_count().alias("merged_pr_count"),
+            B.grouped_median(wait).alias("median_time_to_first_review_hours"),
+            B.share_within(wait, settings.review_target_hours).alias("pct_reviewed_within_24h"),
         )
         .orderBy(F.col("creation_month").desc())
     )
@@ -107,17 +101,15 @@ def kpi_bug_resolution_time(
     fct_issues: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Quarterly completed bugs: count, exact median and mean hours, 7-day share."""
-    rows = since_kpi_start(
-        fct_issues.filter(F.col("is_bug") & F.col("is_completed")), settings
-    )
+    rows = since_kpi_start(B.filter_bugs(fct_issues, "completed"), settings)
     hours = F.col("hours_to_close")
     return (
         rows.groupBy(period_start("created_at", "quarter").alias("creation_quarter"))
         .agg(
-            F.count(F.lit(1)).alias("resolved_bug_count"),
-            F.median(hours).cast("double").alias("median_hours_to_resolve"),
-            F.avg(hours).cast("double").alias("mean_hours_to_resolve"),
-            _share(F.col("days_to_close") <= settings.fix_target_days).alias(
+            B.grouped_count().alias("resolved_bug_count"),
+            B.grouped_median(hours).alias("median_hours_to_resolve"),
+            B.grouped_mean(hours).alias("mean_hours_to_resolve"),
+            B.share_within("days_to_close", settings.fix_target_days).alias(
                 "pct_resolved_within_7d"
             ),
         )
@@ -127,10 +119,7 @@ def kpi_bug_resolution_time(
 
 def bug_bucket_rows(fct_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Completed or still-open bugs since the start (other closes are out)."""
-    return since_kpi_start(
-        fct_issues.filter(F.col("is_bug") & (F.col("is_completed") | F.col("is_open"))),
-        settings,
-    )
+    return since_kpi_start(B.filter_bugs(fct_issues, "completed_or_open"), settings)
 
 
 def kpi_bug_resolution_buckets(
@@ -142,6 +131,6 @@ def kpi_bug_resolution_buckets(
         rows.groupBy(
             period_start("created_at", "week").alias("creation_week"), "resolution_bucket"
         )
-        .agg(F.count(F.lit(1)).alias("bug_count"))
+        .agg(B.grouped_count().alias("bug_count"))
         .orderBy(F.col("creation_week").desc(), "resolution_bucket")
     )

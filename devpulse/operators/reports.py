@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
+from devpulse.operators import blocks as B
 from devpulse.operators import distributions as D
 from devpulse.operators.kpis import since_kpi_start
 
@@ -77,8 +78,7 @@ def bug_bucket_pivot(
     Weeks start on or after ``as_of`` minus the trailing months; a missing
     bucket count is 0. ``week_label`` is like ``06 Jan``.
     """
-    start = F.add_months(F.lit(as_of), -settings.trailing_months)
-    recent = kpi_buckets.filter(F.col("creation_week") >= start)
+    recent = B.filter_trailing_months(kpi_buckets, "creation_week", settings.trailing_months, as_of)
     wide = (
         recent.groupBy("creation_week")
         .pivot("resolution_bucket", [b for b, _ in BUCKET_COLUMNS])
@@ -122,7 +122,7 @@ def pr_sizes(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def capped_pr_sizes(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    return D.cap_values(pr_sizes(fct_prs, settings), settings.size_cap_lines)
+    return D.clip_upper(pr_sizes(fct_prs, settings), settings.size_cap_lines)
 
 
 def cycle_hours(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,20 +141,19 @@ def review_waits(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def bug_close_hours(fct_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Hours to close of bugs closed for any reason, non-negative, since the start."""
-    rows = fct_issues.filter(
-        F.col("is_bug") & F.col("is_resolved") & (F.col("hours_to_close") >= 0)
-    )
+    rows = B.filter_bugs(fct_issues, "closed")
     return D.values_of(since_kpi_start(rows, settings), "hours_to_close")
 
 
 def _capped_at_quantile(values: DataFrame, q: float) -> DataFrame:
-    return D.cap_values(values, D.quantile(values, q))
+    return D.clip_upper(values, D.quantile(values, q))
 
 
 # Percentiles and profiles --------------------------------------------------------
 
 
-def _levels_frame(values: DataFrame, quantiles) -> DataFrame:
+def percentile_table(values: DataFrame, quantiles) -> DataFrame:
+    """One row per report level from an array-valued quantile aggregate of ``v``."""
     levels = F.array(*[F.lit(x) for x in PERCENTILE_LEVELS])
     return (
         values.agg(F.count("v").alias("n"), quantiles.alias("q"))
@@ -172,7 +171,7 @@ def _levels_frame(values: DataFrame, quantiles) -> DataFrame:
 def pr_size_percentiles(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact, interpolated PR size percentiles, truncated toward zero."""
     q = F.percentile("v", F.array(*[F.lit(x / 100) for x in PERCENTILE_LEVELS]))
-    return _levels_frame(pr_sizes(fct_prs, settings), q)
+    return percentile_table(pr_sizes(fct_prs, settings), q)
 
 
 def approx_pr_size_percentiles(
@@ -185,7 +184,7 @@ def approx_pr_size_percentiles(
     q = F.percentile_approx(
         "v", F.array(*[F.lit(x / 100) for x in PERCENTILE_LEVELS]), accuracy
     )
-    return _levels_frame(pr_sizes(fct_prs, settings), q)
+    return percentile_table(pr_sizes(fct_prs, settings), q)
 
 
 def cycle_time_outlier_share(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

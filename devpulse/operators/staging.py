@@ -21,6 +21,7 @@ from devpulse.functions import (
     to_instant,
     to_int,
 )
+from devpulse.operators.blocks import json_array_count
 
 
 def _account(prefix: str, struct: str) -> list:
@@ -66,7 +67,7 @@ def stg_pull_requests(raw: DataFrame) -> DataFrame:
         to_int("j.changed_files").alias("changed_files_count"),
         to_int("j.comments").alias("comments_count"),
         to_int("j.review_comments").alias("review_comments_count"),
-        F.array_size("j.requested_reviewers").cast("bigint").alias("requested_reviewer_count"),
+        json_array_count("j.requested_reviewers").alias("requested_reviewer_count"),
         "_extracted_at",
         contributor_key(
             to_bigint("j.user.id"), F.col("j.user.login"), F.col("j.user.email")

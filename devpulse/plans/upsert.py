@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
+from devpulse.operators.blocks import latest_per_key
 from devpulse.plans import extract
 from devpulse.sources.raw import Landed
 
@@ -31,9 +32,7 @@ def _candidates(stored: DataFrame, landed: DataFrame, cols: list[str]) -> DataFr
 
 
 def _pick(cands: DataFrame, key: str, order: list[Column], carry: list[str]) -> DataFrame:
-    ranks = [o.alias(f"_rank{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*ranks, *[F.col(c) for c in carry])).alias("best")
-    return cands.groupBy(key).agg(best).select(key, *[F.col(f"best.{c}").alias(c) for c in carry])
+    return latest_per_key(cands, key, order, carry)
 
 
 def _landed_first() -> Column:
