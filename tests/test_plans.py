@@ -40,3 +40,37 @@ def test_parquet_scan_reads_only_needed_columns(spark, data_root):
     m = jobs.models(spark, d)
     plan = m.stg_reviews.select("review_id", "reviewer_type")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:string,payload:string>" in plan
+
+
+def test_per_key_results_aggregate_before_the_shuffle(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    m = jobs.models(spark, d)
+    for df, fn in (
+        (m.dim_contributors, "partial_max"),
+        (m.contributors_spine, "partial_max"),
+        (m.pr_review_summary, "partial_min"),
+        (m.contributor_role_stats, "partial_count"),
+    ):
+        plan = _plan(df)
+        assert fn in plan, fn
+
+
+def test_hot_key_gives_exact_results(spark):
+    """One account holds a third of all rows; counts and latest login stay exact."""
+    from pyspark.sql import functions as F
+
+    from devpulse.operators import contributors
+
+    n = 30000
+    rows = spark.range(n).select(
+        F.lit("reviewer").alias("role"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("contributor_key"),
+        F.lit("Bot").alias("contributor_type"),
+        F.lit(7).cast("bigint").alias("github_id"),
+        F.concat(F.lit("login"), (F.col("id") % 5).cast("string")).alias("login"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id")).alias("activity_at"),
+    ).repartition(16)
+    dim = {r["contributor_key"]: r for r in contributors.dim_contributors(rows).collect()}
+    assert dim["hot"]["review_count"] == n // 3
+    assert dim["hot"]["login"] == f"login{(n - 3) % 5}"
+    assert sum(r["review_count"] for r in dim.values()) == n
