@@ -276,7 +276,12 @@ def landed(spark: SparkSession, data_dir: str) -> Landed:
 
 
 def landed_pr_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.landed_pr_documents(landed(spark, data_dir).pr_pages)
+    """Listed PR documents; unreadable pages are reported in a quarantine table."""
+    pages = landed(spark, data_dir).pr_pages
+    warehouse(spark, data_dir).publish_table(
+        L.unreadable_pages(pages, "page_id"), "raw", "quarantine_pr_pages"
+    )
+    return L.landed_pr_documents(pages)
 
 
 def prs_updated_since(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,14 @@ rebuilt, not when a document arrives.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from devpulse.config import DEFAULTS, Settings
+from devpulse.config import DEFAULT_AS_OF, DEFAULTS, Settings
 from devpulse.models import Models
 from devpulse.plans import upsert
 from devpulse.sources import landed as L
@@ -109,9 +109,8 @@ class LandingState:
     stored_prs: DataFrame | None = None
     stored_reviews: DataFrame | None = None
     stored_issues: DataFrame | None = None
-    load_time: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    load_time: dt.datetime = DEFAULT_AS_OF
     settings: Settings = DEFAULTS
-    outputs: list[str] = field(default_factory=list)
 
     DOCS = "id STRING, pr_number INT, updated_at TIMESTAMP, element STRING"
     DETAILS = "number BIGINT, fetched_at TIMESTAMP, body STRING"
