@@ -15,10 +15,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         import tempfile
 
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="devpulse-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="devpulse-tests-"))
     yield session
 
 

@@ -8,14 +8,14 @@ from collections import Counter
 from devpulse import jobs
 from devpulse.operators import drift
 from devpulse.plans import extract, report, transform
-from devpulse.session import prepare
+from devpulse.session import prepare, shared_dir
 from devpulse.sources.raw import RAW_TABLES, Raw
 from devpulse.sources.tables import Warehouse
 from tests import brute, golden
 
 
 def _fresh_warehouse(spark, tag):
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/test-runs/{tag}-{os.getpid()}-{dt.datetime.now().timestamp():.0f}"
+    root = f"{shared_dir(spark)}/test-runs/{tag}-{os.getpid()}-{dt.datetime.now().timestamp():.0f}"
     return Warehouse(spark, root, f"devpulse_test_{tag}_{os.getpid()}")
 
 
