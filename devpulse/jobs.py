@@ -27,8 +27,8 @@ from devpulse.operators import (
     workload,
 )
 from devpulse.plans import checks, extract, report, transform, upsert
-from devpulse.sources import landed as L
 from devpulse.session import ensure_checkpoint_dir, prepare, run_id, shared_dir
+from devpulse.sources import landed as L
 from devpulse.sources.raw import Landed, Raw
 from devpulse.sources.tables import Warehouse
 from devpulse.streaming import landing
@@ -54,18 +54,22 @@ def _publish(spark, data_dir, df: DataFrame, layer: str, name: str) -> DataFrame
 
 
 def stg_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw PR documents flattened to one typed row each."""
     return models(spark, data_dir).stg_pull_requests
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review documents flattened to one typed row each."""
     return models(spark, data_dir).stg_reviews
 
 
 def stg_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw issue documents flattened, with assignee, reactions and label names."""
     return models(spark, data_dir).stg_issues
 
 
 def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw commit documents flattened, keeping the payload, with two identity keys."""
     return models(spark, data_dir).stg_commits
 
 
@@ -73,38 +77,45 @@ def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pr_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per PR number: first human review, first bot review, count of all reviews."""
     return models(spark, data_dir).pr_review_summary
 
 
 def fct_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PR fact (human, non-draft PRs with durations and size), written as a table."""
     m = models(spark, data_dir)
     return _publish(spark, data_dir, m.fct_pull_requests, "marts", "fct_pull_requests")
 
 
 def fct_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue fact (human-authored issues with close times and bucket), written as a table."""
     m = models(spark, data_dir)
     return _publish(spark, data_dir, m.fct_issues, "marts", "fct_issues")
 
 
 def kpi_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cycle time by size, written as a table, newest month first."""
     m = models(spark, data_dir)
     t = _publish(spark, data_dir, m.kpi_cycle_time, "kpi", "kpi_cycle_time")
     return kpis.sort_by_size(t, "creation_month")
 
 
 def kpi_time_to_first_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly wait for the first human review, written as a table."""
     m = models(spark, data_dir)
     t = _publish(spark, data_dir, m.kpi_time_to_first_review, "kpi", "kpi_time_to_first_review")
     return t.orderBy(F.col("creation_month").desc())
 
 
 def kpi_bug_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly completed-bug resolution times, written as a table."""
     m = models(spark, data_dir)
     t = _publish(spark, data_dir, m.kpi_bug_resolution_time, "kpi", "kpi_bug_resolution_time")
     return t.orderBy(F.col("creation_quarter").desc())
 
 
 def kpi_bug_resolution_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts of completed or open bugs per resolution bucket, as a table."""
     m = models(spark, data_dir)
     t = _publish(
         spark, data_dir, m.kpi_bug_resolution_buckets, "kpi", "kpi_bug_resolution_buckets"
@@ -113,6 +124,7 @@ def kpi_bug_resolution_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cycle_time_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycle-time KPI with sketch-based medians for very long histories."""
     m = models(spark, data_dir)
     return kpis.approx_cycle_time_medians(m.fct_pull_requests, m.settings)
 
@@ -121,27 +133,33 @@ def approx_cycle_time_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contributor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contributor appearance across the six roles."""
     return models(spark, data_dir).contributor_activity
 
 
 def contributor_role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contributor key and role: row count and earliest activity."""
     return models(spark, data_dir).contributor_role_stats
 
 
 def contributors_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per contributor key with its latest attributes."""
     return models(spark, data_dir).contributors_spine
 
 
 def dim_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contributor dimension, written as a table."""
     m = models(spark, data_dir)
     return _publish(spark, data_dir, m.dim_contributors, "marts", "dim_contributors")
 
 
 def contributor_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login each contributor key used, to trace renames."""
     return contributors.contributor_login_history(models(spark, data_dir).contributor_activity)
 
 
 def approx_distinct_contributors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate active contributors per UTC month and role."""
     return contributors.approx_distinct_contributors_monthly(
         models(spark, data_dir).contributor_activity
     )
@@ -151,19 +169,23 @@ def approx_distinct_contributors_monthly(spark: SparkSession, data_dir: str) ->
 
 
 def pr_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per PR and label element."""
     return reports.pr_label_rows(models(spark, data_dir).stg_pull_requests)
 
 
 def label_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues per label since the KPI start, most used first."""
     m = models(spark, data_dir)
     return reports.label_frequency(m.fct_issues, m.settings)
 
 
 def cycle_time_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cycle-time medians, one row per month, small and medium side by side."""
     return reports.cycle_time_pivot(models(spark, data_dir).kpi_cycle_time)
 
 
 def bug_bucket_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last six months of weekly bug buckets as one row per week."""
     m = models(spark, data_dir)
     return reports.bug_bucket_pivot(
         m.kpi_bug_resolution_buckets, DEFAULT_AS_OF.date(), m.settings
@@ -171,10 +193,12 @@ def bug_bucket_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_wait_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-review series with the 24-hour share in percent."""
     return reports.review_wait_trend(models(spark, data_dir).kpi_time_to_first_review)
 
 
 def bug_resolution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly bug-resolution series with the 7-day share in percent."""
     return reports.bug_resolution_trend(models(spark, data_dir).kpi_bug_resolution_time)
 
 
@@ -227,26 +251,32 @@ def _model_frames(m: Models) -> dict[str, DataFrame]:
 
 
 def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-null tests on the ten tested key and time columns."""
     return quality.check_not_null(_model_frames(models(spark, data_dir)))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values occurring more than once in the eight tested models."""
     return quality.check_unique(_model_frames(models(spark, data_dir)))
 
 
 def check_pr_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PR states other than open and closed, with row counts."""
     return quality.check_accepted_values(models(spark, data_dir).stg_pull_requests, "pr_state")
 
 
 def check_author_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact author keys missing from the contributor dimension."""
     return quality.check_relationships(_model_frames(models(spark, data_dir)))
 
 
 def check_merged_before_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged PRs merged strictly before they were created."""
     return quality.check_time_order(models(spark, data_dir).stg_pull_requests)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness status of the four raw tables at the reporting time."""
     m = models(spark, data_dir)
     raws = {t: m.raw.table(t) for t in ("pull_requests", "reviews", "issues", "commits")}
     return quality.check_freshness(raws, DEFAULT_AS_OF, m.settings)
@@ -256,11 +286,13 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all twelve models (views and atomically replaced tables)."""
     m = models(spark, data_dir)
     return transform.build_all_models(spark, m.raw, warehouse(spark, data_dir), m.settings)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, then run the 26 tests; one status row each."""
     m = models(spark, data_dir)
     return checks.run_data_tests(
         spark, m.raw, warehouse(spark, data_dir), DEFAULT_AS_OF, m.settings
@@ -271,6 +303,7 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed(spark: SparkSession, data_dir: str) -> Landed:
+    """The landed files of the next run in ``data_dir``."""
     prepare(spark)
     return Landed.load(spark, data_dir)
 
@@ -285,44 +318,52 @@ def landed_pr_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prs_updated_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed PR documents updated on or after the extraction start."""
     docs = L.prs_updated_since(landed(spark, data_dir).pr_pages, DEFAULTS.extraction_start)
     return docs.drop("element")
 
 
 def issue_feed_without_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue feed items that are not pull requests."""
     return L.issue_feed_without_prs(landed(spark, data_dir).issue_pages).drop("element")
 
 
 def pr_detail_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed PR documents completed with fields from their latest detail."""
     ld = landed(spark, data_dir)
     return L.pr_detail_overlay(ld.pr_pages, ld.pr_details)
 
 
 def review_parent_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of the extracted PRs, every page, stamped with the PR number."""
     ld = landed(spark, data_dir)
     kept = L.prs_updated_since(ld.pr_pages, DEFAULTS.extraction_start)
     return L.review_parent_attach(ld.review_pages, kept).drop("element")
 
 
 def extract_load_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the raw PR table from landed pages and details."""
     wh = warehouse(spark, data_dir)
     t = extract.load_pull_requests(wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
     return extract.read_back_pull_requests(t)
 
 
 def extract_load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the raw issue table from the landed feed."""
     wh = warehouse(spark, data_dir)
     t = extract.load_issues(wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
     return extract.read_back_issues(t)
 
 
 def extract_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the raw commit table from landed pages."""
     wh = warehouse(spark, data_dir)
     t = extract.load_commits(wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
     return extract.read_back_commits(t)
 
 
 def extract_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the raw review table for the extracted PRs."""
     wh = warehouse(spark, data_dir)
     ld = landed(spark, data_dir)
     extract.load_pull_requests(wh, ld, DEFAULT_AS_OF, DEFAULTS)
@@ -330,6 +371,7 @@ def extract_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the raw tables if absent, then load all four from landed files."""
     wh = warehouse(spark, data_dir)
     return extract.extract_load_all(spark, wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
 
@@ -340,6 +382,7 @@ def _upsert(spark, data_dir, table: str, merged: DataFrame, *keys: str) -> DataF
 
 
 def upsert_raw_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed PRs into the stored raw PRs, newest version per id."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_newest(
         raw.pull_requests, upsert.landed_pull_requests(ld, DEFAULT_AS_OF, DEFAULTS)
@@ -348,18 +391,21 @@ def upsert_raw_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_raw_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed issue feed into the stored raw issues."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_newest(raw.issues, upsert.landed_issues(ld, DEFAULT_AS_OF, DEFAULTS))
     return _upsert(spark, data_dir, "issues", merged, "id")
 
 
 def upsert_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed reviews into the stored raw reviews; refetched ones replace."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_reviews(raw.reviews, upsert.landed_reviews(ld, DEFAULT_AS_OF, DEFAULTS))
     return _upsert(spark, data_dir, "reviews", merged, "id", "pr_number")
 
 
 def upsert_raw_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append landed commits the stored raw commits lack."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_commits(raw.commits, upsert.landed_commits(ld, DEFAULT_AS_OF, DEFAULTS))
     return _upsert(spark, data_dir, "commits", merged, "sha")
@@ -384,6 +430,7 @@ def _stream(spark: SparkSession, data_dir: str, feeds, publish, **stored):
 
 
 def stream_landed_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous load of PR pages and details into the merged raw PR table."""
     raw = Raw.load(prepare(spark), data_dir)
     wh = _stream(
         spark, data_dir, ("pr_pages", "pr_details"), landing.publish_pull_requests,
@@ -393,6 +440,7 @@ def stream_landed_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_landed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous load of the issue feed into the merged raw issue table."""
     raw = Raw.load(prepare(spark), data_dir)
     wh = _stream(
         spark, data_dir, ("issue_pages",), landing.publish_issues, stored_issues=raw.issues
@@ -401,6 +449,7 @@ def stream_landed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_review_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-review KPI kept current while PR and review pages land."""
     raw = Raw.load(prepare(spark), data_dir)
     wh = _stream(
         spark, data_dir, ("pr_pages", "pr_details", "review_pages"), landing.publish_review_kpi,
@@ -410,6 +459,7 @@ def streaming_review_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_bug_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly bug buckets kept current while issue pages land."""
     raw = Raw.load(prepare(spark), data_dir)
     wh = _stream(
         spark, data_dir, ("issue_pages",), landing.publish_bug_buckets, stored_issues=raw.issues
@@ -420,18 +470,21 @@ def streaming_bug_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributor keys grouped into accounts via id-email links of commits."""
     m = models(spark, data_dir)
     ensure_checkpoint_dir(spark)
     return identity.identity_clusters(m.contributor_activity, m.stg_commits)
 
 
 def merge_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the merge model on earlier closed PRs and score the later ones."""
     m = models(spark, data_dir)
     model_dir = f"{warehouse(spark, data_dir).root}/models/merge_outcome/v-{run_id()}"
     return merge_model.train_and_score(m.stg_pull_requests, model_dir, m.settings)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fields added, missing or retyped against the declared schemas."""
     raw = Raw.load(prepare(spark), data_dir)
     return drift.schema_drift_report(
         spark, {t: raw.table(t) for t in ("pull_requests", "reviews", "issues", "commits")}
@@ -439,6 +492,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models and publish every report table for the reporting date."""
     m = models(spark, data_dir)
     return report.notebook_report(
         spark, m.raw, warehouse(spark, data_dir), DEFAULT_AS_OF.date(), m.settings
@@ -446,10 +500,12 @@ def notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review load per human reviewer."""
     m = models(spark, data_dir)
     return workload.reviewer_load(m.stg_reviews, m.settings)
 
 
 def issue_label_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-label issue counts and close times since the KPI start."""
     m = models(spark, data_dir)
     return workload.issue_label_resolution(m.fct_issues, m.settings)
