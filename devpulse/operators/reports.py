@@ -217,6 +217,7 @@ def pr_size_profile(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def cycle_time_profile(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count, exact median and mean of merged PRs' cycle hours under the cutoff."""
     v = F.col("v")
     return cycle_hours(fct_prs, settings).agg(
         F.count(F.lit(1)).alias("n_prs"),
@@ -257,36 +258,44 @@ def bug_resolution_profile(fct_issues: DataFrame, settings: Settings = DEFAULTS)
 
 
 def pr_size_histogram(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
+    """40-bin histogram of PR sizes capped at the size cap."""
     return D.histogram(capped_pr_sizes(fct_prs, settings), PR_SIZE_BINS)
 
 
 def pr_size_density(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Kernel density of capped PR sizes on the 40-bin histogram's count scale."""
     return D.density(capped_pr_sizes(fct_prs, settings), PR_SIZE_BINS)
 
 
 def cycle_time_histogram(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
+    """30-bin histogram of cycle hours under the outlier cutoff."""
     return D.histogram(cycle_hours(fct_prs, settings), HOURS_BINS)
 
 
 def cycle_time_density(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Kernel density of cycle hours on the 30-bin histogram's count scale."""
     return D.density(cycle_hours(fct_prs, settings), HOURS_BINS)
 
 
 def review_wait_histogram(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
+    """30-bin histogram of first-review waits capped at their 95th percentile."""
     capped = _capped_at_quantile(review_waits(fct_prs, settings), settings.review_wait_quantile)
     return D.histogram(capped, HOURS_BINS)
 
 
 def review_wait_density(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Kernel density of capped first-review waits, 30-bin count scale."""
     capped = _capped_at_quantile(review_waits(fct_prs, settings), settings.review_wait_quantile)
     return D.density(capped, HOURS_BINS)
 
 
 def bug_resolution_histogram(fct_issues, settings: Settings = DEFAULTS) -> DataFrame:
+    """30-bin histogram of bug close hours capped at their 90th percentile."""
     capped = _capped_at_quantile(bug_close_hours(fct_issues, settings), settings.bug_close_quantile)
     return D.histogram(capped, HOURS_BINS)
 
 
 def bug_resolution_density(fct_issues, settings: Settings = DEFAULTS) -> DataFrame:
+    """Kernel density of capped bug close hours, 30-bin count scale."""
     capped = _capped_at_quantile(bug_close_hours(fct_issues, settings), settings.bug_close_quantile)
     return D.density(capped, HOURS_BINS)
