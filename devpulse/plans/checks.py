@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.config import DEFAULTS, Settings
 from devpulse.operators import quality
-from devpulse.plans.transform import build_all_models, built_models
+from devpulse.models import Models
+from devpulse.plans.transform import build_all_models, built_models, staged_once
 from devpulse.sources.raw import RAW_TABLES, Raw
 from devpulse.sources.tables import Warehouse
 
@@ -25,8 +26,13 @@ def run_data_tests(
 
     A failing test is a row with status ``fail``; it never stops the others.
     """
-    if build:
-        build_all_models(spark, raw, wh, settings)
-    models = built_models(spark, wh)
     raws = {t: raw.table(t) for t in RAW_TABLES}
-    return quality.test_results(models, raws, as_of, settings).orderBy("test_name")
+    if not build:
+        return quality.test_results(built_models(spark, wh), raws, as_of, settings).orderBy("test_name")
+    # Staging stays persisted through the build and the tests, so the tests on
+    # staging read it instead of parsing the payloads again.
+    with staged_once(Models(raw, settings)) as m:
+        build_all_models(spark, raw, wh, settings, models=m)
+        results = quality.test_results(built_models(spark, wh), raws, as_of, settings)
+        rows = results.collect()
+    return spark.createDataFrame(rows, results.schema).orderBy("test_name")

@@ -9,6 +9,9 @@ dimension, never per KPI.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +40,36 @@ TABLES = (
 )
 
 
+@contextmanager
+def staged_once(m: Models):
+    """Keep the four staging frames for the duration of a run.
+
+    Facts, the dimension and the tests all start from staging; persisting it
+    (memory, spilling to disk) means each payload is parsed once per run
+    instead of once per consumer. Lost blocks are recomputed from lineage.
+    """
+    frames = [m.stg_pull_requests, m.stg_reviews, m.stg_issues, m.stg_commits]
+    for df in frames:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield m
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def build_all_models(
-    spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings = DEFAULTS
+    spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings = DEFAULTS,
+    models: Models | None = None,
 ) -> DataFrame:
     """Build the twelve models and return one row per model with its row count."""
-    m = Models(raw, settings)
+    if models is not None:
+        return _build(spark, raw, wh, settings, models)
+    with staged_once(Models(raw, settings)) as m:
+        return _build(spark, raw, wh, settings, m)
+
+
+def _build(spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings, m: Models) -> DataFrame:
     counts: list[tuple[str, str, str, int]] = []
     views: dict[str, DataFrame] = {}
     for name, layer, source in VIEWS:
