@@ -376,9 +376,14 @@ def extract_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_load_all(spark, wh, landed(spark, data_dir), DEFAULT_AS_OF, DEFAULTS)
 
 
-def _upsert(spark, data_dir, table: str, merged: DataFrame, *keys: str) -> DataFrame:
-    warehouse(spark, data_dir).publish_table(upsert.envelope_of(merged, *keys), "raw", table)
-    return merged
+def _upsert(spark, data_dir, table: str, merged: DataFrame) -> DataFrame:
+    """Publish a merge as the raw table's merged version and return it as written.
+
+    The merged table keeps the bookkeeping columns (``source``, update time);
+    its envelope columns are the raw table for every downstream model, so
+    the merge is computed once and written once.
+    """
+    return warehouse(spark, data_dir).publish_table(merged, "raw", f"{table}_merged")
 
 
 def upsert_raw_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,28 +392,28 @@ def upsert_raw_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = upsert.merge_newest(
         raw.pull_requests, upsert.landed_pull_requests(ld, DEFAULT_AS_OF, DEFAULTS)
     )
-    return _upsert(spark, data_dir, "pull_requests", merged, "id")
+    return _upsert(spark, data_dir, "pull_requests", merged)
 
 
 def upsert_raw_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed issue feed into the stored raw issues."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_newest(raw.issues, upsert.landed_issues(ld, DEFAULT_AS_OF, DEFAULTS))
-    return _upsert(spark, data_dir, "issues", merged, "id")
+    return _upsert(spark, data_dir, "issues", merged)
 
 
 def upsert_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed reviews into the stored raw reviews; refetched ones replace."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_reviews(raw.reviews, upsert.landed_reviews(ld, DEFAULT_AS_OF, DEFAULTS))
-    return _upsert(spark, data_dir, "reviews", merged, "id", "pr_number")
+    return _upsert(spark, data_dir, "reviews", merged)
 
 
 def upsert_raw_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append landed commits the stored raw commits lack."""
     raw, ld = Raw.load(prepare(spark), data_dir), landed(spark, data_dir)
     merged = upsert.merge_commits(raw.commits, upsert.landed_commits(ld, DEFAULT_AS_OF, DEFAULTS))
-    return _upsert(spark, data_dir, "commits", merged, "sha")
+    return _upsert(spark, data_dir, "commits", merged)
 
 
 # Continuous loads -------------------------------------------------------------
