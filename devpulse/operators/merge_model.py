@@ -71,38 +71,50 @@ def features(prs: DataFrame) -> DataFrame:
     )
 
 
-def _stages():
-    assembler = VectorAssembler(inputCols=list(FEATURE_SETS[0]), outputCol="features")
-    nb = NaiveBayes(modelType="bernoulli", smoothing=1.0, labelCol="label")
-    stages = [
-        StringIndexer(inputCols=["association", "target"], outputCols=["association_i", "target_i"],
-                      handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["association_i", "target_i", "size_bucket"],
-                      outputCols=["association_v", "target_v", "size_v"],
-                      handleInvalid="keep", dropLast=False),
-        CountVectorizer(inputCol="labels", outputCol="labels_v", minDF=2.0, binary=True),
-        assembler,
-        nb,
-    ]
-    return stages, assembler
+def _encoders() -> Pipeline:
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=["association", "target"],
+                          outputCols=["association_i", "target_i"],
+                          handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=["association_i", "target_i", "size_bucket"],
+                          outputCols=["association_v", "target_v", "size_v"],
+                          handleInvalid="keep", dropLast=False),
+            CountVectorizer(inputCol="labels", outputCol="labels_v", minDF=2.0, binary=True),
+        ]
+    )
 
 
 def fit(train: DataFrame, folds: int = 3, seed: int = 42) -> PipelineModel:
-    """Fit on ``train``; choose the feature set by cross-validated AUC if history allows."""
-    stages, assembler = _stages()
-    pipeline = Pipeline(stages=stages)
-    if train.count() < MIN_ROWS_FOR_SEARCH:
-        return pipeline.fit(train)
-    grid = ParamGridBuilder().addGrid(assembler.inputCols, [list(f) for f in FEATURE_SETS]).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
-        numFolds=folds,
-        seed=seed,
-        parallelism=4,
-    )
-    return cv.fit(train).bestModel
+    """Fit on ``train``; choose the feature set by cross-validated AUC if history allows.
+
+    The encoders are fitted once on the training rows and the encoded rows
+    are cached, so cross-validation refits only the assembler and the
+    classifier.
+    """
+    encoders = _encoders().fit(train)
+    assembler = VectorAssembler(inputCols=list(FEATURE_SETS[0]), outputCol="features")
+    classifier = Pipeline(stages=[assembler, NaiveBayes(modelType="bernoulli", smoothing=1.0)])
+    encoded = encoders.transform(train).cache()
+    try:
+        if encoded.count() < MIN_ROWS_FOR_SEARCH:
+            best = classifier.fit(encoded)
+        else:
+            grid = ParamGridBuilder().addGrid(
+                assembler.inputCols, [list(f) for f in FEATURE_SETS]
+            ).build()
+            cv = CrossValidator(
+                estimator=classifier,
+                estimatorParamMaps=grid,
+                evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+                numFolds=folds,
+                seed=seed,
+                parallelism=4,
+            )
+            best = cv.fit(encoded).bestModel
+    finally:
+        encoded.unpersist()
+    return PipelineModel(stages=[*encoders.stages, *best.stages])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
