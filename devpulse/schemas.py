@@ -130,6 +130,15 @@ RAW_ENVELOPES = {
     "commits": "sha STRING, payload STRING, _extracted_at TIMESTAMP",
 }
 
+# Landed files: one API page (or detail document) per row, body as JSON text.
+LANDED_FILES = {
+    "pr_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
+    "pr_details": "number BIGINT, fetched_at TIMESTAMP, body STRING",
+    "review_pages": "pr_number BIGINT, page INT, fetched_at TIMESTAMP, body STRING",
+    "issue_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
+    "commit_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
+}
+
 PAYLOAD_SCHEMAS = {
     "pull_requests": PULL_REQUEST,
     "reviews": REVIEW,

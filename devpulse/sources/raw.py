@@ -6,13 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from devpulse.schemas import LANDED_FILES, RAW_ENVELOPES
+
 RAW_TABLES = ("pull_requests", "reviews", "issues", "commits")
 LANDED_TABLES = ("pr_pages", "pr_details", "review_pages", "issue_pages", "commit_pages")
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def scan_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """A Parquet table ``<data_dir>/<name>.parquet``, read with ``schema`` if given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,7 @@ class Raw:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Raw":
-        return cls(*(scan_table(spark, data_dir, t) for t in RAW_TABLES))
+        return cls(*(scan_table(spark, data_dir, t, RAW_ENVELOPES[t]) for t in RAW_TABLES))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -44,4 +47,4 @@ class Landed:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Landed":
-        return cls(*(scan_table(spark, data_dir, t) for t in LANDED_TABLES))
+        return cls(*(scan_table(spark, data_dir, t, LANDED_FILES[t]) for t in LANDED_TABLES))

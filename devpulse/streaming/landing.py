@@ -33,16 +33,12 @@ from pyspark.sql import types as T
 from devpulse.config import DEFAULT_AS_OF, DEFAULTS, Settings
 from devpulse.models import Models
 from devpulse.plans import upsert
+from devpulse.schemas import LANDED_FILES
 from devpulse.sources import landed as L
 from devpulse.sources.raw import Raw
 from devpulse.sources.tables import Warehouse
 
-FEED_SCHEMAS = {
-    "pr_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
-    "pr_details": "number BIGINT, fetched_at TIMESTAMP, body STRING",
-    "review_pages": "pr_number BIGINT, page INT, fetched_at TIMESTAMP, body STRING",
-    "issue_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
-}
+FEED_SCHEMAS = LANDED_FILES
 
 ARRIVAL = T.StructType(
     [
