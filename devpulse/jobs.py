@@ -514,3 +514,9 @@ def issue_label_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-label issue counts and close times since the KPI start."""
     m = models(spark, data_dir)
     return workload.issue_label_resolution(m.fct_issues, m.settings)
+
+
+def pr_review_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewed PR: change requests before the first approval and time to approve."""
+    m = models(spark, data_dir)
+    return workload.pr_review_rounds(m.stg_reviews, m.settings)

@@ -911,3 +911,22 @@ ORDER BY issue_count DESC, label
 _MODELS["reviewer_load"] = (REVIEWER_LOAD_BODY, ("stg_reviews",))
 _MODELS["issue_label_resolution"] = (ISSUE_LABEL_RESOLUTION_BODY, ("fct_issues",))
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+PR_REVIEW_ROUNDS_BODY = f"""
+SELECT pr_number, count(*) AS human_reviews,
+       CAST(count_if(review_state = 'CHANGES_REQUESTED') AS BIGINT) AS changes_requested,
+       CAST(count_if(review_state = 'CHANGES_REQUESTED' AND (fa IS NULL OR submitted_at < fa)) AS BIGINT)
+         AS changes_requested_before_approval,
+       min(submitted_at) AS first_review_at, min(fa) AS first_approval_at,
+       {_hours("min(submitted_at)", "min(fa)")} AS hours_to_approval
+FROM (SELECT pr_number, submitted_at, review_state,
+             min(CASE WHEN review_state = 'APPROVED' THEN submitted_at END)
+               OVER (PARTITION BY pr_number) AS fa
+      FROM stg_reviews WHERE reviewer_type = 'User' AND submitted_at IS NOT NULL)
+GROUP BY pr_number
+ORDER BY pr_number
+"""
+
+_MODELS["pr_review_rounds"] = (PR_REVIEW_ROUNDS_BODY, ("stg_reviews",))
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)

@@ -8,11 +8,11 @@ shuffle; the first reviewer of each PR is a ``min`` over an ordered struct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
-from devpulse.functions import period_start, to_local
+from devpulse.functions import hours_between, period_start, to_local
 from devpulse.operators.kpis import since_kpi_start
 
 
@@ -89,3 +89,40 @@ def issue_label_resolution(fct_issues: DataFrame, settings: Settings = DEFAULTS)
         )
         .orderBy(F.col("issue_count").desc(), "label")
     )
+
+
+def pr_review_rounds(stg_reviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per PR with a submitted human review: change requests before approval.
+
+    ``first_approval_at`` is the earliest human ``APPROVED`` review;
+    ``changes_requested_before_approval`` counts human ``CHANGES_REQUESTED``
+    reviews submitted strictly before it (all of them when there is no
+    approval); ``hours_to_approval`` counts clock-hour boundaries from the
+    first human review to the first approval. Repeated review rows count
+    each time. A PR's reviews are few, so the per-PR window partition is small.
+    """
+    human = stg_reviews.filter(
+        (F.col("reviewer_type") == settings.human_type) & F.col("submitted_at").isNotNull()
+    )
+    state = F.col("review_state")
+    approved_at = F.when(state == F.lit("APPROVED"), F.col("submitted_at"))
+    first_approval = F.min(approved_at).over(Window.partitionBy("pr_number"))
+    rows = human.select("pr_number", "submitted_at", "review_state", first_approval.alias("fa"))
+    changes = state == F.lit("CHANGES_REQUESTED")
+    before = changes & (F.col("fa").isNull() | (F.col("submitted_at") < F.col("fa")))
+    agg = rows.groupBy("pr_number").agg(
+        F.count(F.lit(1)).alias("human_reviews"),
+        F.count_if(changes).cast("bigint").alias("changes_requested"),
+        F.count_if(before).cast("bigint").alias("changes_requested_before_approval"),
+        F.min("submitted_at").alias("first_review_at"),
+        F.min("fa").alias("first_approval_at"),
+    )
+    return agg.select(
+        "pr_number",
+        "human_reviews",
+        "changes_requested",
+        "changes_requested_before_approval",
+        "first_review_at",
+        "first_approval_at",
+        hours_between("first_review_at", "first_approval_at").alias("hours_to_approval"),
+    ).orderBy("pr_number")
