@@ -441,7 +441,7 @@ def stream_landed_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame
         spark, data_dir, ("pr_pages", "pr_details"), landing.publish_pull_requests,
         stored_prs=raw.pull_requests,
     )
-    return wh.table("raw", "pull_requests_merged")
+    return wh.table("raw", "pull_requests_merged").drop("bucket")
 
 
 def stream_landed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +450,7 @@ def stream_landed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _stream(
         spark, data_dir, ("issue_pages",), landing.publish_issues, stored_issues=raw.issues
     )
-    return wh.table("raw", "issues_merged")
+    return wh.table("raw", "issues_merged").drop("bucket")
 
 
 def streaming_review_kpi(spark: SparkSession, data_dir: str) -> DataFrame:

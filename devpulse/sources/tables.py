@@ -90,6 +90,53 @@ class Warehouse:
         )
         return self.spark.table(qualified)
 
+    def publish_buckets(self, df: DataFrame, layer: str, name: str) -> list[int]:
+        """Replace the hash buckets present in ``df``; other buckets keep their version.
+
+        ``df`` has an int column ``bucket``. The new rows of every bucket are
+        written in one job into a fresh version folder; then each bucket's
+        catalog partition is pointed at its new folder. A reader sees each
+        bucket either before or after, and a rerun of the same update
+        rewrites the same buckets with the same rows. Returns the buckets
+        replaced.
+        """
+        self.create_schema(layer)
+        path = f"{self.root}/{layer}/{name}/v-{run_id()}"
+        df = df.persist()
+        try:
+            buckets = sorted(r[0] for r in df.select("bucket").distinct().collect())
+            if buckets:
+                # One task per bucket writes one file per bucket; size the bucket
+                # count so that a bucket stays within what one task writes well.
+                df.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        finally:
+            df.unpersist()
+        qualified = self.qualified(layer, name)
+        if not self.exists(layer, name):
+            cols = ", ".join(
+                f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != "bucket"
+            )
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({cols}, bucket INT) USING parquet "
+                f"PARTITIONED BY (bucket) LOCATION '{self.root}/{layer}/{name}'"
+            )
+        if not buckets:
+            return []
+        existing = {
+            int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()
+        }
+        new = [b for b in buckets if b not in existing]
+        if new:
+            adds = " ".join(f"PARTITION (bucket={b}) LOCATION '{path}/bucket={b}'" for b in new)
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {adds}")
+        for b in buckets:
+            if b in existing:
+                self.spark.sql(
+                    f"ALTER TABLE {qualified} PARTITION (bucket={b}) SET LOCATION '{path}/bucket={b}'"
+                )
+        self.spark.catalog.refreshTable(qualified)
+        return buckets
+
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a lazily evaluated model as a session view."""
         df.createOrReplaceTempView(name)

@@ -38,7 +38,10 @@ def test_pr_stream_with_restart_equals_batch_merge(spark, data_root):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     raw = Raw.load(spark, d)
     wh = Warehouse(spark, f"{root}/wh", "devpulse_stream_test_prs")
-    state = landing.LandingState(wh, stored_prs=raw.pull_requests, load_time=brute.LOAD_TIME)
+    # Several buckets, so a micro-batch replaces some buckets and keeps others.
+    state = landing.LandingState(
+        wh, stored_prs=raw.pull_requests, load_time=brute.LOAD_TIME, buckets=8
+    )
     feeds = landing.feeds_in_folder(folder, "pr_pages", "pr_details")
     pages = _split(d, "pr_pages", 3)
     details = _split(d, "pr_details", 4, reverse=True)
