@@ -250,14 +250,21 @@ def _model_frames(m: Models) -> dict[str, DataFrame]:
     }
 
 
+def _checked(spark: SparkSession, data_dir: str, name: str, check) -> DataFrame:
+    """Run a multi-model check with staging parsed once, and keep its result as a table."""
+    m = models(spark, data_dir)
+    with transform.staged_once(m):
+        return warehouse(spark, data_dir).publish_table(check(_model_frames(m)), "tests", name)
+
+
 def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null tests on the ten tested key and time columns."""
-    return quality.check_not_null(_model_frames(models(spark, data_dir)))
+    return _checked(spark, data_dir, "check_not_null_keys", quality.check_not_null)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values occurring more than once in the eight tested models."""
-    return quality.check_unique(_model_frames(models(spark, data_dir)))
+    return _checked(spark, data_dir, "check_unique_keys", quality.check_unique)
 
 
 def check_pr_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +274,7 @@ def check_pr_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_author_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact author keys missing from the contributor dimension."""
-    return quality.check_relationships(_model_frames(models(spark, data_dir)))
+    return _checked(spark, data_dir, "check_author_relationships", quality.check_relationships)
 
 
 def check_merged_before_created(spark: SparkSession, data_dir: str) -> DataFrame:

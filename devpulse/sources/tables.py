@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.session import run_id, shared_dir
 
-LAYERS = ("raw", "staging", "intermediate", "marts", "kpi", "reports")
+LAYERS = ("raw", "staging", "intermediate", "marts", "kpi", "reports", "tests")
 
 
 def _shape(schema) -> list[tuple[str, str]]:
