@@ -2,9 +2,9 @@
 
 Staging models and the spine are published as views (cheap, always current);
 facts, the dimension and the KPIs are written as tables, each replaced
-atomically. KPIs are computed from the fact tables as written, so the JSON
-payloads of PRs and issues are parsed once for the facts and once for the
-dimension, never per KPI.
+atomically. Staging stays persisted for the run, so every payload is parsed
+once whether the facts, the dimension or the spine read it; KPIs are
+computed from the fact tables as written.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ A table is published by writing a complete new version into its own folder
 and then pointing the catalog entry at it in one metadata operation. Readers
 see either the previous version or the new one, never a half-written folder,
 and a run that fails part-way leaves the previous table whole. Earlier
-versions are left in place for readers still holding them.
+versions are left in place for readers still holding them. Hash-bucketed
+tables are replaced the same way one bucket (catalog partition) at a time.
 """
 
 from __future__ import annotations
