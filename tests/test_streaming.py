@@ -85,3 +85,47 @@ def test_issue_stream_and_bug_buckets(spark, data_root):
     assert sorted(map(tuple, wh.table("kpi", "kpi_bug_resolution_buckets").collect())) == sorted(
         map(tuple, batch.collect())
     )
+
+
+def test_replayed_micro_batch_changes_nothing(spark, data_root):
+    """A batch applied twice (a restart after a failure) leaves every table as once."""
+    d = os.path.join(data_root, "odd")
+    jobs.prepare(spark)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    raw = Raw.load(spark, d)
+    wh = Warehouse(spark, f"{root}/wh", "devpulse_stream_test_replay")
+    state = landing.LandingState(
+        wh, stored_prs=raw.pull_requests, stored_reviews=raw.reviews, load_time=brute.LOAD_TIME,
+        buckets=4,
+    )
+    state.initialize()
+    landing.publish_review_kpi(state, None)
+    ld = jobs.landed(spark, d)
+    shape = landing.ARRIVAL
+    from pyspark.sql import functions as F
+
+    def arrivals(df, feed):
+        cols = {f.name: F.lit(None).cast(f.dataType) for f in shape.fields}
+        cols["feed"] = F.lit(feed)
+        for c in df.columns:
+            if c in cols:
+                cols[c] = F.col(c).cast(shape[c].dataType)
+        if feed == "review_pages":
+            cols["number"] = F.col("pr_number").cast("bigint")
+        return df.select(*[cols[f.name].alias(f.name) for f in shape.fields])
+
+    batch = (
+        arrivals(ld.pr_pages, "pr_pages")
+        .unionByName(arrivals(ld.pr_details, "pr_details"))
+        .unionByName(arrivals(ld.review_pages, "review_pages"))
+    )
+    landing.publish_review_kpi(state, state.apply(batch))
+    once = {
+        n: _canon(wh.table("raw", n)) for n in ("pull_requests_merged", "reviews_merged")
+    }
+    kpi_once = sorted(map(tuple, wh.table("kpi", "kpi_time_to_first_review").collect()))
+    batch_reviews = upsert.merge_reviews(raw.reviews, upsert.landed_reviews(ld, brute.LOAD_TIME))
+    assert once["reviews_merged"] == _canon(batch_reviews)
+    landing.publish_review_kpi(state, state.apply(batch))
+    assert {n: _canon(wh.table("raw", n)) for n in once} == once
+    assert sorted(map(tuple, wh.table("kpi", "kpi_time_to_first_review").collect())) == kpi_once
