@@ -527,3 +527,9 @@ def pr_review_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewed PR: change requests before the first approval and time to approve."""
     m = models(spark, data_dir)
     return workload.pr_review_rounds(m.stg_reviews, m.settings)
+
+
+def review_to_merge_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly hours from first human approval to merge, by PR size."""
+    m = models(spark, data_dir)
+    return workload.review_to_merge_lag(m.stg_pull_requests, m.stg_reviews, m.settings)

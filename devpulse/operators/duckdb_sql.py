@@ -930,3 +930,27 @@ ORDER BY pr_number
 
 _MODELS["pr_review_rounds"] = (PR_REVIEW_ROUNDS_BODY, ("stg_reviews",))
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+REVIEW_TO_MERGE_LAG_BODY = f"""
+SELECT creation_month, pr_size, count(*) AS merged_pr_count,
+       CAST(median(lag) AS DOUBLE) AS median_lag_hours,
+       CAST(count_if(lag <= 24) AS DOUBLE) / count(*) AS pct_merged_within_24h
+FROM (
+  SELECT CAST(date_trunc('month', {_local("p.created_at")}) AS DATE) AS creation_month,
+         CASE WHEN p.additions_count + p.deletions_count <= 50 THEN 'small'
+              WHEN p.additions_count + p.deletions_count <= 250 THEN 'medium'
+              ELSE 'large' END AS pr_size,
+         {_hours("a.first_approval_at", "p.merged_at")} AS lag
+  FROM stg_pull_requests p
+  JOIN (SELECT pr_number, min(submitted_at) AS first_approval_at FROM stg_reviews
+        WHERE reviewer_type = 'User' AND review_state = 'APPROVED' AND submitted_at IS NOT NULL
+        GROUP BY pr_number) a ON p.pr_number = a.pr_number
+  WHERE p.is_draft = false AND p.author_type = 'User' AND p.is_merged
+    AND CAST({_local("p.created_at")} AS DATE) >= {START})
+GROUP BY 1, 2
+ORDER BY 1 DESC, list_position(['small', 'medium', 'large'], pr_size)
+"""
+
+_MODELS["review_to_merge_lag"] = (REVIEW_TO_MERGE_LAG_BODY, ("stg_pull_requests", "stg_reviews"))
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)

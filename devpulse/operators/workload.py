@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
-from devpulse.functions import hours_between, period_start, to_local
+from devpulse.functions import hours_between, period_start, size_bucket, to_local
+from devpulse.operators import blocks as B
+from devpulse.operators import kpis
 from devpulse.operators.kpis import since_kpi_start
 
 
@@ -126,3 +128,45 @@ def pr_review_rounds(stg_reviews: DataFrame, settings: Settings = DEFAULTS) -> D
         "first_approval_at",
         hours_between("first_review_at", "first_approval_at").alias("hours_to_approval"),
     ).orderBy("pr_number")
+
+
+def review_to_merge_lag(
+    stg_prs: DataFrame, stg_reviews: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly hours from the first human approval to the merge, by PR size.
+
+    Population: human, non-draft merged PRs with a human ``APPROVED`` review,
+    created (local date) on or after the KPI start; repeated PR rows count
+    each time, as in the KPIs. ``median_lag_hours`` counts clock-hour
+    boundaries from the first approval to the merge (negative when merged
+    before approval); ``pct_merged_within_24h`` is the share with a lag of at
+    most 24. The approval time per PR is one partially aggregated ``min``.
+    """
+    approvals = (
+        stg_reviews.filter(
+            (F.col("reviewer_type") == settings.human_type)
+            & (F.col("review_state") == F.lit("APPROVED"))
+            & F.col("submitted_at").isNotNull()
+        )
+        .groupBy("pr_number")
+        .agg(F.min("submitted_at").alias("first_approval_at"))
+    )
+    prs = B.filter_human_authors(B.filter_non_draft(stg_prs), "author_type", settings).filter(
+        F.col("is_merged")
+    )
+    local_created = to_local("created_at", settings)
+    rows = (
+        prs.join(approvals, "pr_number")
+        .filter(F.to_date(local_created) >= F.lit(settings.kpi_start))
+        .select(
+            period_start(local_created, "month").alias("creation_month"),
+            size_bucket(B.total_changes("additions_count", "deletions_count"), settings).alias("pr_size"),
+            hours_between("first_approval_at", "merged_at").alias("lag"),
+        )
+    )
+    agg = rows.groupBy("creation_month", "pr_size").agg(
+        B.grouped_count().alias("merged_pr_count"),
+        B.grouped_median("lag").alias("median_lag_hours"),
+        B.share_within("lag", settings.review_target_hours).alias("pct_merged_within_24h"),
+    )
+    return kpis.sort_by_size(agg, "creation_month")
