@@ -533,3 +533,9 @@ def review_to_merge_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hours from first human approval to merge, by PR size."""
     m = models(spark, data_dir)
     return workload.review_to_merge_lag(m.stg_pull_requests, m.stg_reviews, m.settings)
+
+
+def stale_open_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open human PRs at the reporting time by age bucket and size."""
+    m = models(spark, data_dir)
+    return workload.stale_open_prs(m.stg_pull_requests, DEFAULT_AS_OF, m.settings)

@@ -954,3 +954,31 @@ ORDER BY 1 DESC, list_position(['small', 'medium', 'large'], pr_size)
 
 _MODELS["review_to_merge_lag"] = (REVIEW_TO_MERGE_LAG_BODY, ("stg_pull_requests", "stg_reviews"))
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+STALE_OPEN_PRS_BODY = f"""
+SELECT age_bucket, pr_size, count(*) AS open_pr_count,
+       CAST(median(age_days) AS DOUBLE) AS median_age_days
+FROM (
+  SELECT CASE WHEN age_days <= 7 THEN 'up_to_7_days' WHEN age_days <= 30 THEN 'up_to_30_days'
+              WHEN age_days <= 90 THEN 'up_to_90_days' ELSE 'over_90_days' END AS age_bucket,
+         CASE WHEN additions_count + deletions_count <= 50 THEN 'small'
+              WHEN additions_count + deletions_count <= 250 THEN 'medium'
+              ELSE 'large' END AS pr_size,
+         age_days
+  FROM (
+    SELECT *, {_days("created_at", "TIMESTAMPTZ '2026-03-01 00:00:00+00'")} AS age_days
+    FROM stg_pull_requests
+    WHERE is_draft = false AND author_type = 'User'
+    QUALIFY row_number() OVER (PARTITION BY pr_id
+      ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
+               closed_at DESC NULLS LAST, additions_count DESC NULLS LAST,
+               deletions_count DESC NULLS LAST) = 1)
+  WHERE closed_at IS NULL AND created_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00')
+GROUP BY 1, 2
+ORDER BY list_position(['up_to_7_days', 'up_to_30_days', 'up_to_90_days', 'over_90_days'], age_bucket),
+         list_position(['small', 'medium', 'large'], pr_size)
+"""
+
+_MODELS["stale_open_prs"] = (STALE_OPEN_PRS_BODY, ("stg_pull_requests",))
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)

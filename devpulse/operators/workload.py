@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
-from devpulse.functions import hours_between, period_start, size_bucket, to_local
+from devpulse.functions import days_between, hours_between, period_start, size_bucket, to_local
 from devpulse.operators import blocks as B
 from devpulse.operators import kpis
 from devpulse.operators.kpis import since_kpi_start
@@ -170,3 +170,45 @@ def review_to_merge_lag(
         B.share_within("lag", settings.review_target_hours).alias("pct_merged_within_24h"),
     )
     return kpis.sort_by_size(agg, "creation_month")
+
+
+AGE_BUCKETS = ((7, "up_to_7_days"), (30, "up_to_30_days"), (90, "up_to_90_days"))
+
+
+def stale_open_prs(stg_prs: DataFrame, as_of, settings: Settings = DEFAULTS) -> DataFrame:
+    """Open human PRs at ``as_of`` by age bucket and size: the review backlog.
+
+    Each PR counts once, in its newest version (greatest ``updated_at``); it
+    is open when that version has no close time and was created by ``as_of``.
+    Age is local midnights crossed from creation to ``as_of``.
+    """
+    prs = B.filter_human_authors(B.filter_non_draft(stg_prs), "author_type", settings)
+    newest = B.latest_per_key(
+        prs,
+        "pr_id",
+        [F.col("updated_at"), F.col("created_at")],
+        ["created_at", "closed_at", "additions_count", "deletions_count"],
+    )
+    at = F.lit(as_of).cast("timestamp")
+    age = days_between("created_at", at, settings)
+    bucket = F.when(age <= AGE_BUCKETS[0][0], F.lit(AGE_BUCKETS[0][1]))
+    for limit, name in AGE_BUCKETS[1:]:
+        bucket = bucket.when(age <= limit, F.lit(name))
+    bucket = bucket.otherwise(F.lit(f"over_{AGE_BUCKETS[-1][0]}_days"))
+    rows = newest.filter(F.col("closed_at").isNull() & (F.col("created_at") <= at)).select(
+        bucket.alias("age_bucket"),
+        size_bucket(B.total_changes("additions_count", "deletions_count"), settings).alias("pr_size"),
+        age.alias("age_days"),
+    )
+    order = [n for _, n in AGE_BUCKETS] + [f"over_{AGE_BUCKETS[-1][0]}_days"]
+    return (
+        rows.groupBy("age_bucket", "pr_size")
+        .agg(
+            B.grouped_count().alias("open_pr_count"),
+            B.grouped_median("age_days").alias("median_age_days"),
+        )
+        .orderBy(
+            F.array_position(F.lit(order), F.col("age_bucket")),
+            F.array_position(F.lit(list(kpis.SIZE_ORDER)), F.col("pr_size")),
+        )
+    )
