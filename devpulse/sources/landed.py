@@ -18,10 +18,13 @@ from devpulse.functions import to_bigint, to_bool, to_instant, to_int
 from devpulse.schemas import DETAIL_KEYS
 
 
+PAGE_SCHEMA = "array<string>"
+
+
 def is_readable(body: Column | str = "body") -> Column:
-    """True when the whole text parses as a JSON array."""
+    """True when the text parses as a JSON array (the same parse that expands it)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_array_length(b).isNotNull()
+    return F.from_json(b, PAGE_SCHEMA).isNotNull()
 
 
 def unreadable_pages(pages: DataFrame, *keys: str) -> DataFrame:
@@ -35,8 +38,10 @@ def page_elements(pages: DataFrame, *keys: str) -> DataFrame:
     ``element`` is the element's JSON text as re-serialized by the parser;
     compare it parsed, never as text. Repeats across pages stay.
     """
-    arr = F.from_json(F.col("body"), "array<string>")
-    return pages.filter(is_readable("body")).select(
+    # An unreadable page parses to NULL and expands to no rows, so each body
+    # is parsed exactly once.
+    arr = F.from_json(F.col("body"), PAGE_SCHEMA)
+    return pages.select(
         *keys, "fetched_at", F.posexplode(arr).alias("position", "element")
     ).withColumn("position", F.col("position").cast("int"))
 
