@@ -46,18 +46,32 @@ def page_elements(pages: DataFrame, *keys: str) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def _field(path: str) -> Column:
-    return F.get_json_object(F.col("element"), path)
+TOP_LEVEL = "map<string,string>"
+
+
+def with_fields(elements: DataFrame, schema: str = TOP_LEVEL) -> DataFrame:
+    """Elements plus ``m``: the element parsed once (top-level fields as text).
+
+    The parse sits behind a generator, so filters on the parsed fields are
+    not pushed below it with another copy of the parse.
+    """
+    return elements.select(
+        "*", F.explode(F.array(F.from_json(F.col("element"), schema))).alias("m")
+    )
+
+
+def _m(key: str) -> Column:
+    return F.col("m")[key]
 
 
 def landed_pr_documents(pr_pages: DataFrame) -> DataFrame:
     """One row per listed PR document, keyed by page and position."""
-    return page_elements(pr_pages, "page_id").select(
+    return with_fields(page_elements(pr_pages, "page_id")).select(
         "page_id",
         "position",
-        to_bigint(_field("$.id")).alias("pr_id"),
-        to_int(_field("$.number")).alias("pr_number"),
-        to_instant(_field("$.updated_at")).alias("updated_at"),
+        to_bigint(_m("id")).alias("pr_id"),
+        to_int(_m("number")).alias("pr_number"),
+        to_instant(_m("updated_at")).alias("updated_at"),
         F.col("element").alias("document"),
     )
 
@@ -69,13 +83,13 @@ def updated_since(docs: DataFrame, since: dt.datetime) -> DataFrame:
 
 def prs_updated_since(pr_pages: DataFrame, since: dt.datetime) -> DataFrame:
     """Landed PR documents updated on or after the extraction start, any state."""
-    docs = page_elements(pr_pages, "page_id").select(
+    docs = with_fields(page_elements(pr_pages, "page_id")).select(
         "page_id",
         "position",
-        to_bigint(_field("$.id")).alias("pr_id"),
-        to_int(_field("$.number")).alias("pr_number"),
-        to_instant(_field("$.updated_at")).alias("updated_at"),
-        _field("$.state").alias("state"),
+        to_bigint(_m("id")).alias("pr_id"),
+        to_int(_m("number")).alias("pr_number"),
+        to_instant(_m("updated_at")).alias("updated_at"),
+        _m("state").alias("state"),
         "element",
     )
     return updated_since(docs, since)
@@ -90,15 +104,15 @@ def has_key(doc: Column | str, key: str) -> Column:
 def issue_feed_without_prs(issue_pages: DataFrame) -> DataFrame:
     """Issue feed elements that have no ``pull_request`` key at all."""
     return (
-        page_elements(issue_pages, "page_id")
-        .filter(~has_key("element", "pull_request"))
+        with_fields(page_elements(issue_pages, "page_id"))
+        .filter(~F.array_contains(F.map_keys("m"), F.lit("pull_request")))
         .select(
             "page_id",
             "position",
-            to_bigint(_field("$.id")).alias("issue_id"),
-            to_int(_field("$.number")).alias("issue_number"),
-            to_instant(_field("$.updated_at")).alias("updated_at"),
-            _field("$.state").alias("state"),
+            to_bigint(_m("id")).alias("issue_id"),
+            to_int(_m("number")).alias("issue_number"),
+            to_instant(_m("updated_at")).alias("updated_at"),
+            _m("state").alias("state"),
             "element",
         )
     )
@@ -135,25 +149,27 @@ def overlay_details(docs: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def overlaid_value(key: str) -> Column:
-    """Text of ``key`` after the overlay: the detail's if it has the key."""
-    in_detail = F.coalesce(has_key("detail", key), F.lit(False))
-    return F.when(in_detail, F.get_json_object(F.col("detail"), f"$.{key}")).otherwise(
-        F.get_json_object(F.col("element"), f"$.{key}")
-    )
+    """Text of ``key`` after the overlay: the detail's if it has the key.
+
+    ``m`` and ``d`` are the document's and the detail's top-level fields.
+    """
+    in_detail = F.coalesce(F.array_contains(F.map_keys("d"), F.lit(key)), F.lit(False))
+    return F.when(in_detail, F.col("d")[key]).otherwise(F.col("m")[key])
 
 
 def pr_detail_overlay(pr_pages: DataFrame, pr_details: DataFrame) -> DataFrame:
     """Listed PR documents completed with size and activity fields from details."""
-    docs = page_elements(pr_pages, "page_id").select(
+    docs = with_fields(page_elements(pr_pages, "page_id")).select(
         "page_id",
         "position",
-        to_bigint(_field("$.id")).alias("pr_id"),
-        to_int(_field("$.number")).alias("pr_number"),
-        "element",
+        to_bigint(_m("id")).alias("pr_id"),
+        to_int(_m("number")).alias("pr_number"),
+        "m",
     )
-    j = docs.join(
-        latest_details(pr_details), F.col("pr_number") == F.col("detail_number"), "left"
+    details = latest_details(pr_details).select(
+        "detail_number", F.from_json("detail", TOP_LEVEL).alias("d")
     )
+    j = docs.join(details, F.col("pr_number") == F.col("detail_number"), "left")
     return j.select(
         "page_id",
         "position",
@@ -179,14 +195,15 @@ def review_parent_attach(review_pages: DataFrame, kept_prs: DataFrame) -> DataFr
     """Reviews of extracted PRs only, every page of each, stamped with the PR number."""
     kept = kept_prs.select("pr_number").distinct()
     reviews = review_elements(review_pages).join(kept, "pr_number", "left_semi")
-    return reviews.select(
-        to_bigint(_field("$.id")).alias("review_id"),
+    fields = "struct<id:string,submitted_at:string,state:string,user:struct<id:string>>"
+    return with_fields(reviews, fields).select(
+        to_bigint("m.id").alias("review_id"),
         "pr_number",
         F.col("page").cast("int").alias("page"),
         "position",
-        to_instant(_field("$.submitted_at")).alias("submitted_at"),
-        to_bigint(_field("$.user.id")).alias("reviewer_id"),
-        _field("$.state").alias("review_state"),
+        to_instant("m.submitted_at").alias("submitted_at"),
+        to_bigint("m.user.id").alias("reviewer_id"),
+        F.col("m.state").alias("review_state"),
         "element",
     )
 
@@ -203,11 +220,12 @@ def with_parent_key(element: Column | str, pr_number: Column | str) -> Column:
 
 def commit_elements(commit_pages: DataFrame, since: dt.datetime) -> DataFrame:
     """Listed commits committed on or after ``since``; repeats stay."""
-    docs = page_elements(commit_pages, "page_id").select(
+    fields = "struct<sha:string,commit:struct<committer:struct<date:string>>>"
+    docs = with_fields(page_elements(commit_pages, "page_id"), fields).select(
         "page_id",
         "position",
-        _field("$.sha").alias("sha"),
-        to_instant(_field("$.commit.committer.date")).alias("committed_at"),
+        F.col("m.sha").alias("sha"),
+        to_instant("m.commit.committer.date").alias("committed_at"),
         "element",
     )
     return docs.filter(

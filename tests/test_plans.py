@@ -74,3 +74,12 @@ def test_hot_key_gives_exact_results(spark):
     assert dim["hot"]["review_count"] == n // 3
     assert dim["hot"]["login"] == f"login{(n - 3) % 5}"
     assert sum(r["review_count"] for r in dim.values()) == n
+
+
+def test_landed_pages_and_documents_parse_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for name in ("prs_updated_since", "issue_feed_without_prs", "pr_detail_overlay"):
+        plan = _plan(getattr(jobs, name)(spark, d))
+        assert "get_json_object" not in plan and "json_object_keys" not in plan, name
+    # One parse of each page and one of each listed document.
+    assert _plan(jobs.prs_updated_since(spark, d)).count("from_json(") == 2
