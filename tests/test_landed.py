@@ -109,3 +109,19 @@ def test_missing_id_fails_and_keeps_previous_table(spark, data_root):
     with pytest.raises(Exception):
         extract.load_pull_requests(wh, broken, brute.LOAD_TIME)
     assert wh.table("raw", "pull_requests").count() == first
+
+
+@pytest.mark.parametrize("dataset", DATASETS + ("sf0.1",))
+def test_unreadable_pages_are_quarantined(spark, data_root, dataset):
+    d = os.path.join(data_root, dataset)
+    jobs.extract_load_pull_requests(spark, d)
+    got = {r["page_id"] for r in jobs.warehouse(spark, d).table("raw", "quarantine_pr_pages").collect()}
+    expect = set()
+    for r in brute.rows(d, "pr_pages"):
+        try:
+            ok = isinstance(json.loads(r["body"]), list)
+        except ValueError:
+            ok = False
+        if not ok:
+            expect.add(r["page_id"])
+    assert got == expect
