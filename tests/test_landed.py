@@ -11,7 +11,7 @@ from devpulse import jobs
 from devpulse.plans import upsert
 from tests import brute
 
-DATASETS = ("sf0.001", "odd")
+DATASETS = ("sf0.001", "odd", "sf0.1")
 
 
 def _canon_rows(df, *cols):
@@ -111,7 +111,7 @@ def test_missing_id_fails_and_keeps_previous_table(spark, data_root):
     assert wh.table("raw", "pull_requests").count() == first
 
 
-@pytest.mark.parametrize("dataset", DATASETS + ("sf0.1",))
+@pytest.mark.parametrize("dataset", DATASETS)
 def test_unreadable_pages_are_quarantined(spark, data_root, dataset):
     d = os.path.join(data_root, dataset)
     jobs.extract_load_pull_requests(spark, d)
