@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import decontaminate, jaccard, packing, token_counts, token_files
+from devpulse.llm import decontaminate, jaccard, language_model, packing, quality, token_counts, token_files
 from devpulse.llm.tokens import tokenizer_path
 from devpulse.session import run_id, shared_dir
 from devpulse.sources.raw import scan_table
@@ -46,3 +46,25 @@ def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or over others."""
     return jaccard.similar_groups(scan_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def _fold(folds: int) -> Column:
+    """Which of so many parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model that leaves out a fifth of the documents."""
+    scores = language_model.score_texts(scan_table(spark, data_dir, "documents"), _fold(5) != 1)
+    return scores.select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document by a classifier that leaves out a quarter of the documents."""
+    docs, labels = (scan_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = quality.fit_quality(docs.filter(_fold(4) != 2), labels.filter(_fold(4) != 2))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted")
+    )
