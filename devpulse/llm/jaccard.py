@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.text import hashes, map_batches, mix, utf8, words
+from devpulse.llm.text import hashes, map_batches, mix, spanning_links, utf8, words
 from devpulse.operators.components import connected_components
 
 #: Sizes of one class grow by this factor; a class shares the number of parts.
@@ -133,29 +133,11 @@ def _links_of_block(block: pa.Table, percent: int) -> pa.Table:
             shared += matrix(left, start) @ matrix(right, start).T
         both = shared.astype(np.int64)
         hit = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
-        a, b = _forest(left, right, hit)
+        r, c = np.nonzero(hit)
+        a, b = spanning_links(left[r], right[c])
     return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
 
 
-def _forest(left: np.ndarray, right: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what ``hit`` connects, without those that close a circle."""
-    root: dict[int, int] = {}
-
-    def top(i: int) -> int:
-        while root.get(i, i) != i:
-            root[i] = i = root.get(root[i], root[i])
-        return i
-
-    a, b = [], []
-    for r, c in zip(*np.nonzero(hit), strict=True):
-        i, j = int(left[r]), int(right[c])
-        if (x := top(i)) != (y := top(j)):
-            root[max(x, y)] = min(x, y)
-            a.append(i)
-            b.append(j)
-    return np.array(a, int), np.array(b, int)
-
-
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more, directly or over others.
 

@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import decontaminate, jaccard, language_model, packing, quality, token_counts, token_files
+from devpulse.llm import (
+    decontaminate,
+    embeddings,
+    jaccard,
+    language_model,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    token_files,
+    url_rules,
+)
 from devpulse.llm.tokens import tokenizer_path
 from devpulse.session import run_id, shared_dir
 from devpulse.sources.raw import scan_table
 
+#: Hosts and paths that a crawl allows or blocks.
+CRAWL_RULES = [
+    url_rules.HostRule("com", "/", "allow"),
+    url_rules.HostRule("example.com", "/en/", "block"),
+    url_rules.HostRule("www.example.com", "/en/", "allow"),
+    url_rules.HostRule("net", "/es/", "block"),
+    url_rules.HostRule("net", "/fr/", "block"),
+]
+
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences of power-of-two length for training, each a piece of one document, with a checksum of its ids."""
@@ -65,6 +85,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document by a classifier that leaves out a quarter of the documents."""
     docs, labels = (scan_table(spark, data_dir, t) for t in ("documents", "labels"))
     model = quality.fit_quality(docs.filter(_fold(4) != 2), labels.filter(_fold(4) != 2))
-    return quality.score_quality(docs, model).select(
-        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted")
+    scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled pages to keep, by the host rules of the crawl and what they imply for other hosts."""
+    return url_rules.judge_urls(scan_table(spark, data_dir, "pages"), CRAWL_RULES)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in documents, each by a checksum and not in clear."""
+    return secrets.find_secrets(scan_table(spark, data_dir, "documents")).select(
+        "doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of 0.93 or more, one of each group kept."""
+    found = embeddings.similar_vectors(scan_table(spark, data_dir, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -241,11 +241,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows where ``training`` holds.
 
     ``docs`` has ``doc_id`` and ``text``; a null text is empty and consists of its end
-    alone. Rows that repeat an id are added up. Returns ``doc_id``, ``n_tokens``
+    alone. Rows that repeat an id are added up, and rows without one are left out. Returns ``doc_id``, ``n_tokens``
     (words and one end), ``n_known`` (tokens that the training texts have),
     ``train_tokens``, ``base_score`` (by smoothed word counts alone) and
     ``score`` (by the model).
     """
+    docs = docs.filter("doc_id is not null")
     texts = utf8(docs.filter(training))
     parts = max(1, texts.rdd.getNumPartitions())
     buckets = 4 * parts

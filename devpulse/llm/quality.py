@@ -13,8 +13,9 @@ import operator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.llm.text import map_batches, utf8
@@ -129,11 +130,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit(positive, unlabelled, min(max(prior, 0.01), 0.99))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: better) of every row; a null text counts as empty."""
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """Score of a text (0 to 1, higher: better); a null text counts as empty."""
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        x = np.array([features(t) for t in batch.column("text").to_pylist()])
-        return pa.record_batch([batch.column("doc_id"), pa.array(model.score(x))], ["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([features(t or b"") for t in texts]).reshape(-1, N_FEATURES)))
 
-    return map_batches(utf8(docs, "doc_id"), run, "doc_id long, score double")
+    return score(text.cast("binary"))

@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: words, hashes and Arrow batches."""
+"""Helpers shared by the operators: words, hashes, Arrow batches and links."""
 
 from __future__ import annotations
 
@@ -47,3 +47,21 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the links a-b that connect what all of them connect, without any that closes a circle."""
+    root: dict[int, int] = {}
+
+    def top(i: int) -> int:
+        while root.get(i, i) != i:
+            root[i] = i = root.get(root[i], root[i])
+        return i
+
+    keep = []
+    for n, (i, j) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        x, y = top(i), top(j)
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            keep.append(n)
+    return a[keep], b[keep]
