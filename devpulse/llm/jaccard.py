@@ -8,14 +8,17 @@ that union could still reach the threshold. Members of opened blocks are
 compared exactly, by products of 0/1 matrices.
 
 Groups come from the pigeonhole principle. Two sets of similarity t differ in
-at most D = (1-t)/(1+t) * (|x|+|y|) shingles, so if all shingles are dealt by
-hash into more than D parts, the two sets agree on at least one whole part.
-Equal parts chain documents into groups. Whole parts hold several shingles, so a
-passage that many documents share doesn't put them into one group.
+at most D = (1-t)/(1+t) * (|x|+|y|) shingles. So if shingles are dealt by hash into
+parts and a set has more than D parts that aren't empty, a similar set agrees
+with it on at least one of these. Equal parts chain documents into groups.
+Shingles of passages that many documents share are left out of the parts, as
+long as enough others remain; which ones these are changes the groups, never the links.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.text import hashes, map_batches, mix, spanning_links, utf8, words
+from devpulse.llm.text import hashes, map_batches, mix, spanning_links, sum_over_tasks, utf8, words
 from devpulse.operators.components import connected_components
 
 #: Sizes of one class grow by this factor; a class shares the number of parts.
 CLASS_GROWTH = 1.5
+#: Counters of shingles, and by how many standard deviations a counter of common ones exceeds the average.
+SLOTS, COMMON = 1 << 19, 8
 #: Shingles that a block of a group holds on average.
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 1_000_000
 #: Shingles of one slice of the 0/1 matrix.
 SLICE = 4096
 
@@ -50,43 +55,64 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 
 @lru_cache(maxsize=None)
 def _class(size: int, percent: int) -> tuple[int, int, int]:
-    """Number of the size class, its largest size, and how many shingles two similar sets in it may differ by."""
-    k, top = 0, 1
+    """Number of a size class, by how many shingles similar sets in it may differ, and its number of parts."""
+    k, low, top = 0, 1, 1
     while top < size:
-        k, top = k + 1, max(top + 1, int(top * CLASS_GROWTH))
-    return k, top, (100 - percent) * 2 * top // (100 + percent)
+        k, low, top = k + 1, top + 1, max(top + 1, int(top * CLASS_GROWTH))
+    differ = (100 - percent) * 2 * top // (100 + percent)
+    least = low * percent / 100  # sets of the class below take part if they may be similar
+    parts = differ + 1
+    while parts < 4 * top and parts * (1 - math.exp(-least / parts)) < 1.1 * (differ + 1) + 1:
+        parts += 1 + parts // 50
+    return k, differ, parts
 
 
-def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(found: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parts of a set; two different sets of that similarity share at least one.
 
     A set also gets the keys of the next size class if similar sets may lie in
-    it. Parts without shingles have no key, so more parts are dealt than can
-    differ; a set with more empty parts than that is dealt again by another hash.
+    it. Shingles marked in ``common`` are dealt only if the others fill too few
+    parts, and all are dealt again by another hash until they fill enough.
     """
     keys = []
     own = _class(len(found), percent)
     reach = _class(max(1, len(found) * 100 // percent), percent)
-    for k, _, differ in dict.fromkeys((own, reach)):
+    for k, differ, parts in dict.fromkeys((own, reach)):
         if not differ:
             continue  # only equal sets are that similar
-        spare = differ // 25
-        parts = differ + 1 + spare
-        seed = 0
-        while True:
-            part = mix(found, 2 * seed + 1) % np.uint64(parts)
+        seed, filled = 0, 0
+        while filled <= differ:
+            dealt = found if seed else found[~common]
+            part = mix(dealt, 2 * seed + 1) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             part = part[order]
-            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            content = np.add.reduceat(mix(found, 2 * seed + 2)[order], starts)
-            keys.append(mix(content ^ mix(part[starts], 1000 * seed + k)))
-            if parts - len(starts) <= spare:
-                break
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(dealt) else np.empty(0, int)
+            filled = len(starts)
+            if filled:
+                content = np.add.reduceat(mix(dealt, 2 * seed + 2)[order], starts)
+                keys.append(mix(content ^ mix(part[starts], 1000 * seed + k)))
             seed += 1
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def _common_slots(docs: DataFrame, width: int) -> np.ndarray:
+    """Slots of a hash table of counters that shingles fill far beyond the average."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        slots = np.zeros(SLOTS)
+        for batch in batches:
+            found = [shingles(x, width) for x in batch.column("text").to_pylist()]
+            if found:
+                slots += np.bincount(np.concatenate(found) % np.uint64(SLOTS), minlength=SLOTS)
+        return slots
+
+    slots = sum_over_tasks(utf8(docs), count)
+    return slots > slots.mean() + COMMON * (1 + slots.mean()) ** 0.5
+
+
 def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    common = docs.sparkSession.sparkContext.broadcast(_common_slots(docs, width))
+
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, first, second, keys = [], [], [], []
         for text in batch.column("text").to_pylist():
@@ -94,7 +120,8 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sizes.append(len(found))
             first.append(int(mix(found, 101).sum(dtype=np.uint64).view(np.int64)))
             second.append(int(mix(found, 102).sum(dtype=np.uint64).view(np.int64)))
-            keys.append(part_keys(found, percent).view(np.int64) if len(found) else np.empty(0, np.int64))
+            often = common.value[found % np.uint64(SLOTS)]
+            keys.append(part_keys(found, often, percent).view(np.int64) if len(found) else np.empty(0, np.int64))
         ends = np.cumsum([0, *map(len, keys)])
         return pa.record_batch(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
@@ -113,11 +140,25 @@ def _links_of_block(block: pa.Table, percent: int) -> pa.Table:
     sizes = np.array([len(x) for x in sets])
     left = np.flatnonzero(side == 0)
     right = np.flatnonzero(side == 1) if side.any() else left
-    union = np.unique(np.concatenate([sets[i] for i in right]))
-    # A document opens the block only if enough of it lies in the block's union.
-    left = np.array([i for i in left if 100 * np.isin(sets[i], union, assume_unique=True).sum() >= percent * sizes[i]], int)
+
+    def opening(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Documents of which enough lies in the union of the other documents for one of these to be similar."""
+        if not len(rows) or not len(others):
+            return rows[:0]
+        union, held = np.unique(np.concatenate([sets[i] for i in others]), return_counts=True)
+        union = union[held > 1] if rows is others else union  # in its own block a document counts itself
+        inside = np.isin(np.concatenate([sets[i] for i in rows]), union)
+        share = np.add.reduceat(inside.astype(np.int64), np.cumsum(np.r_[0, sizes[rows[:-1]]]))
+        return rows[100 * share >= percent * sizes[rows]]
+
+    if right is left:
+        left = right = opening(left, left)
+    else:
+        left = opening(left, right)
+        right = opening(right, left)
     a = b = np.empty(0, np.int64)
-    if len(left):
+    if len(left) and len(right):
+        union = np.unique(np.concatenate([sets[i] for i in right]))
         shared = np.zeros((len(left), len(right)), np.float32)
         column = {i: np.searchsorted(union, sets[i]) for i in {*left.tolist(), *right.tolist()}}
         inside = {i: c[(c < len(union)) & (union[np.minimum(c, len(union) - 1)] == sets[i])] for i, c in column.items()}

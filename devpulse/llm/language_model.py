@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.text import hashes, map_batches, utf8, words
+from devpulse.llm.text import hashes, map_batches, sum_over_tasks, utf8, words
 
 #: Unit 0 is the end of a text and, as context, its beginning; then come frequent words, then shared units.
 OWN_UNITS, SHARED_UNITS = 511, 512
@@ -36,8 +36,6 @@ BATCH, NOISE, RATE = 4096, 64, 0.1
 FREQUENT = 1 / 500_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 400_000
-#: Task results averaged at once.
-AVERAGED_AT_ONCE = 32
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -207,34 +205,25 @@ class LogBilinear:
         return np.einsum("ij,ij->i", p[last, w : 2 * w] + p[before, 2 * w : 3 * w], p[units, :w]) + p[units, -1] - normalisers[last, before]
 
 
-def train_model(texts: DataFrame, vocabulary: Vocabulary, parts: int) -> LogBilinear:
-    """Train on all texts, one model for each of the ``parts`` partitions, and average them by the units they saw."""
+def train_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
+    """Train on all texts, one model for each partition, and average them by the units they saw."""
     shares = (vocabulary.unit_tokens + 1) / (vocabulary.unit_tokens + 1).sum()
     known = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         model = LogBilinear.start(shares)
 
         def sequences() -> Iterator[np.ndarray]:
             for batch in batches:
                 low = [t.lower() for t in batch.column("text").to_pylist()]
-                yield np.concatenate([known.value.units(t, hashes(t.split())) for t in low])
+                if low:
+                    yield np.concatenate([known.value.units(t, hashes(t.split())) for t in low])
 
         seen = model.train(sequences(), shares)
-        yield pa.record_batch([pa.array([seen]), pa.array([model.parameters.tobytes()], pa.binary())], ["seen", "parameters"])
+        return np.r_[seen, seen * model.parameters.ravel()]
 
-    def average(t: pa.Table) -> pa.Table:
-        seen = np.asarray(t.column("seen"))
-        models = (np.frombuffer(x.as_py()) for x in t.column("parameters"))
-        total = sum(n * m for n, m in zip(seen, models, strict=True)) / max(1, seen.sum())
-        return pa.table({"part": t.column("part")[:1], "seen": pa.array([int(seen.sum())]), "parameters": pa.array([total.tobytes()], pa.binary())})
-
-    models = texts.mapInArrow(train, "seen long, parameters binary").withColumn("part", F.spark_partition_id())
-    while parts > 1:
-        parts = -(-parts // AVERAGED_AT_ONCE)
-        models = models.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("part").applyInArrow(average, "part int, seen long, parameters binary")
-    found = [r for r in models.collect() if r.seen]
-    return LogBilinear(np.frombuffer(found[0].parameters).reshape(UNITS, -1)) if found else LogBilinear.start(shares)
+    total = sum_over_tasks(texts, train)
+    return LogBilinear((total[1:] / total[0]).reshape(UNITS, -1)) if total[0] else LogBilinear.start(shares)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -248,11 +237,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     docs = docs.filter("doc_id is not null")
     texts = utf8(docs.filter(training))
-    parts = max(1, texts.rdd.getNumPartitions())
-    buckets = 4 * parts
+    buckets = 4 * max(1, texts.rdd.getNumPartitions())
     counts = count_words(texts, buckets).checkpoint()
     vocabulary = read_vocabulary(counts, docs.filter(training).count())
-    model = train_model(texts, vocabulary, parts)
+    model = train_model(texts, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model, model.normalisers()))
     log_n = np.log10(vocabulary.tokens + 0.5 * (vocabulary.types + 1))
 

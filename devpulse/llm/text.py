@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Documents that one Arrow batch holds, so that batches of long texts stay small.
 BATCH_ROWS = 1000
+#: Results of tasks that one task adds up.
+ADDED_AT_ONCE = 32
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
@@ -26,6 +28,24 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
     return df.mapInArrow(run, schema)
 
 
+def sum_over_tasks(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum of the arrays of floats that ``fn`` makes of each partition, added up in a tree of tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array([fn(batches).tobytes()], pa.binary())], ["sums"])
+
+    def add(t: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in t.column("sums"))
+        return pa.table({"part": t.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    parts = df.rdd.getNumPartitions()
+    rows = df.mapInArrow(run, "sums binary").withColumn("part", F.spark_partition_id())
+    while parts > 1:
+        parts = -(-parts // ADDED_AT_ONCE)
+        rows = rows.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("part").applyInArrow(add, "part int, sums binary")
+    return np.frombuffer(rows.first().sums)
+
+
 def utf8(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` and the text as UTF-8 bytes, a null text as none."""
     return docs.select(*keep, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
