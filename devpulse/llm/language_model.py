@@ -50,9 +50,11 @@ def endings(text: bytes) -> np.ndarray:
 
 def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Buckets of hashes and the places of their members, in order."""
+    if not len(keys):
+        return
     bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0]) if len(keys) else []
+    starts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0])
     for a, b in zip(starts, [*starts[1:], len(keys)], strict=True):
         yield int(bucket[order[a]]), order[a:b]
 
@@ -277,7 +279,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         place = np.searchsorted(known, h)
         c = np.where(np.r_[known, np.uint64(0)][place] == h, np.r_[n, 0][place], 0)
         ids, at = np.unique(doc, return_inverse=True)
-        part = np.bincount(at, np.log10(c + 0.5), len(ids))
+        part = np.bincount(at, np.log10(c + 0.5), len(ids)).astype(np.float64)
         return pa.table({"doc_id": ids, "n_tokens": np.zeros(len(ids), np.int64), "n_known": np.bincount(at, c > 0, len(ids)).astype(np.int64), "base_score": part, "score": part})
 
     rare = scored.filter("bucket is not null").select("bucket", "docs", "hashes").groupBy("bucket")
