@@ -31,7 +31,7 @@ from devpulse.llm.text import hashes, map_batches, sum_over_tasks, utf8, words
 OWN_UNITS, SHARED_UNITS = 511, 512
 UNITS = 1 + OWN_UNITS + SHARED_UNITS
 WIDTH = 16
-BATCH, NOISE, RATE = 4096, 64, 0.1
+BATCH, NOISE, RATE = 2048, 64, 0.1
 #: A word is frequent if it makes up at least this part of all tokens, so no more words than its inverse are.
 FREQUENT = 1 / 500_000
 #: Distinct words that a task counts before it hands them on.

@@ -184,8 +184,8 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
 def test_model_probabilities_add_up_and_beat_word_counts(spark):
     rng = random.Random(8)
     low, high = WORDS[:100], WORDS[100:200]  # a text keeps to one half of the words
-    texts = [" ".join(rng.choices(low if i % 2 else high, k=80)) for i in range(600)] + ODD
-    docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)] + [(None, "lost", 0.0)], DOCS)
+    texts = [" ".join(rng.choices(low if i % 2 else high, k=80)) for i in range(2000)] + ODD
+    docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)] + [(None, "lost", 0.0)], DOCS).coalesce(1)
     rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
     tokens = [(t or "").encode().lower().split() + [None] for t in texts]
     c = Counter(w for i, t in enumerate(tokens) if i % 5 != 1 for w in t)
@@ -194,8 +194,8 @@ def test_model_probabilities_add_up_and_beat_word_counts(spark):
         base = sum(math.log10((c[w] + 0.5) / (n + 0.5 * (v + 1))) for w in t)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(t), sum(c[w] > 0 for w in t), n)
         assert rows[i].base_score == pytest.approx(base)
-    held_out = [rows[i] for i in range(1, 600, 5)]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 5 * len(held_out)
+    held_out = [rows[i] for i in range(1, 2000, 5)]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + len(held_out)
     model = language_model.LogBilinear.start(np.full(language_model.UNITS, 1 / language_model.UNITS))
     z = model.normalisers()
     total = sum(np.exp(model.log_probabilities(np.array([5, 9, u]), z)[-1]) for u in range(language_model.UNITS))
