@@ -32,10 +32,6 @@ def filter_non_draft(df: DataFrame) -> DataFrame:
     return df.filter(F.col("is_draft") == F.lit(False))
 
 
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNotNull())
-
-
 def filter_kpi_start(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows whose local creation date is on or after the KPI start date."""
     return df.filter(F.to_date("created_at") >= F.lit(settings.kpi_start))
@@ -113,11 +109,6 @@ def share_within(column: Column | str, limit: float) -> Column:
 # Scalars ----------------------------------------------------------------------------
 
 
-def earliest_of(*columns: Column | str) -> Column:
-    """Least of the values, skipping NULLs."""
-    return F.least(*[_c(c) for c in columns])
-
-
 def total_changes(additions: Column | str, deletions: Column | str) -> Column:
     """Added plus deleted lines; NULL when either is unknown."""
     return _c(additions) + _c(deletions)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 ROLES = ("pr_author", "reviewer", "issue_author", "assignee", "commit_author", "committer")
 
-ACTIVITY_COLUMNS = ("role", "contributor_key", "contributor_type", "github_id", "login", "activity_at")
 
 
 def _appearance(role: str, key: str, kind: str, gid: str, login: str, at: str) -> Column:

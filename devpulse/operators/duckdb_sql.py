@@ -878,7 +878,7 @@ SELECT * FROM (
 WITH human AS (
   SELECT reviewer_contributor_key AS k, reviewer_login, pr_number, submitted_at,
          CAST(date_trunc('month', {_local("submitted_at")}) AS DATE) AS m
-  FROM stg_reviews
+  FROM (SELECT DISTINCT * FROM stg_reviews)
   WHERE reviewer_type = 'User' AND submitted_at IS NOT NULL AND reviewer_contributor_key IS NOT NULL),
 firsts AS (
   SELECT arg_min(k, (submitted_at, k)) AS k, arg_min(m, (submitted_at, k)) AS m
@@ -923,7 +923,7 @@ SELECT pr_number, count(*) AS human_reviews,
 FROM (SELECT pr_number, submitted_at, review_state,
              min(CASE WHEN review_state = 'APPROVED' THEN submitted_at END)
                OVER (PARTITION BY pr_number) AS fa
-      FROM stg_reviews WHERE reviewer_type = 'User' AND submitted_at IS NOT NULL)
+      FROM (SELECT DISTINCT * FROM stg_reviews) WHERE reviewer_type = 'User' AND submitted_at IS NOT NULL)
 GROUP BY pr_number
 ORDER BY pr_number
 """
@@ -969,12 +969,12 @@ FROM (
   FROM (
     SELECT *, {_days("created_at", "TIMESTAMPTZ '2026-03-01 00:00:00+00'")} AS age_days
     FROM stg_pull_requests
-    WHERE is_draft = false AND author_type = 'User'
+    WHERE author_type = 'User'
     QUALIFY row_number() OVER (PARTITION BY pr_id
       ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
                closed_at DESC NULLS LAST, additions_count DESC NULLS LAST,
                deletions_count DESC NULLS LAST) = 1)
-  WHERE closed_at IS NULL AND created_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00')
+  WHERE is_draft = false AND closed_at IS NULL AND created_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00')
 GROUP BY 1, 2
 ORDER BY list_position(['up_to_7_days', 'up_to_30_days', 'up_to_90_days', 'over_90_days'], age_bucket),
          list_position(['small', 'medium', 'large'], pr_size)

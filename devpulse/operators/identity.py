@@ -1,14 +1,7 @@
 """Identity clusters: contributor keys that belong to one account.
 
 A commit that names both an account id and an email links the id key to
-the email key. Clusters are the connected components of those links,
-computed with label propagation plus pointer jumping: every round hooks the
-label tree of one end of each link under the smaller label of the other end,
-then replaces each label by its label's label. Chains shorten by half every
-round, so long chains converge in a logarithmic number of rounds, and each
-round is two joins and one partially aggregated ``min`` per key. Labels are
-checkpointed to the shared folder every round, which bounds the lineage and
-lets a lost executor recompute only the current round.
+the email key. Clusters are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -17,74 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions import contributor_key
-
-MAX_ROUNDS = 200
+from devpulse.operators.components import connected_components
 
 
 def identity_links(stg_commits: DataFrame) -> DataFrame:
     """Links (a, b) between an account's id key and the email key of its commits."""
-    sides = []
-    for who in ("author", "committer"):
-        i, e = F.col(f"{who}_id"), F.col(f"{who}_email")
-        sides.append(
-            stg_commits.filter(i.isNotNull() & e.isNotNull()).select(
-                contributor_key(i, F.lit(None), F.lit(None)).alias("a"),
-                F.md5(F.concat(F.lit("email_"), e)).alias("b"),
-            )
-        )
-    return sides[0].unionByName(sides[1]).distinct()
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least node of each node's component: columns ``node`` and ``label``.
-
-    ``nodes`` has one column ``node``; ``links`` has ``a`` and ``b``. A link
-    counts only when both ends are nodes.
-    """
-    nodes = nodes.select(F.col("node")).distinct()
-    ends = nodes.select(F.col("node").alias("a"))
-    links = links.join(ends, "a", "left_semi").join(
-        ends.withColumnRenamed("a", "b"), "b", "left_semi"
-    )
-    edges = (
-        links.select("a", "b")
-        .unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .filter(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
+    sides = [
+        F.struct(F.col(f"{who}_id").alias("id"), F.col(f"{who}_email").alias("email")) for who in ("author", "committer")
+    ]
+    ends = stg_commits.select(F.inline(F.array(*sides))).filter("id is not null and email is not null").distinct()
+    return ends.select(
+        contributor_key(F.col("id"), F.lit(None), F.lit(None)).alias("a"), F.md5(F.concat(F.lit("email_"), "email")).alias("b")
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
-        lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
-        pairs = edges.join(la, "a").join(lb, "b").filter(F.col("la") < F.col("lb"))
-        # Hook both the far end and the root of its label tree under the smaller label.
-        proposals = pairs.select(F.col("b").alias("node"), F.col("la").alias("label")).unionByName(
-            pairs.select(F.col("lb").alias("node"), F.col("la").alias("label"))
-        )
-        hooked = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def identity_clusters(activity: DataFrame, stg_commits: DataFrame) -> DataFrame:
     """One row per contributor key with its cluster's least key and size."""
-    nodes = activity.filter(F.col("contributor_key").isNotNull()).select(
-        F.col("contributor_key").alias("node")
-    )
-    labels = connected_components(nodes, identity_links(stg_commits))
+    nodes = activity.filter(F.col("contributor_key").isNotNull()).select(F.col("contributor_key").alias("node")).distinct().checkpoint()
+    ends = [nodes.withColumnRenamed("node", end) for end in ("a", "b")]
+    links = identity_links(stg_commits).join(ends[0], "a", "left_semi").join(ends[1], "b", "left_semi")
+    labels = nodes.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("contributor_key"),

@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from devpulse.config import DEFAULTS, Settings
 
 SIZE_COLUMNS = ("additions_count", "deletions_count", "changed_files_count", "commits_count")
-MIN_ROWS_FOR_SEARCH = 1000
-MAX_SIZE_BUCKET = 12
 
 # Nested candidate feature sets, from author association alone to all of them.
 FEATURE_SETS = (
@@ -67,7 +65,7 @@ def features(prs: DataFrame) -> DataFrame:
             F.coalesce(F.col("label_names"), F.array().cast("array<string>")),
             lambda x: x.isNotNull(),
         ).alias("labels"),
-        F.least(F.floor(lines), F.lit(MAX_SIZE_BUCKET)).cast("double").alias("size_bucket"),
+        F.floor(lines).cast("double").alias("size_bucket"),
     )
 
 
@@ -80,13 +78,15 @@ def _encoders() -> Pipeline:
             OneHotEncoder(inputCols=["association_i", "target_i", "size_bucket"],
                           outputCols=["association_v", "target_v", "size_v"],
                           handleInvalid="keep", dropLast=False),
-            CountVectorizer(inputCol="labels", outputCol="labels_v", minDF=2.0, binary=True),
+            CountVectorizer(inputCol="labels", outputCol="labels_v", vocabSize=2**31 - 1, binary=True),
         ]
     )
 
 
 def fit(train: DataFrame, folds: int = 3, seed: int = 42) -> PipelineModel:
-    """Fit on ``train``; choose the feature set by cross-validated AUC if history allows.
+    """Fit on ``train``; choose the feature set by cross-validated AUC.
+
+    The smallest set within one standard error of the best AUC wins.
 
     The encoders are fitted once on the training rows and the encoded rows
     are cached, so cross-validation refits only the assembler and the
@@ -97,21 +97,18 @@ def fit(train: DataFrame, folds: int = 3, seed: int = 42) -> PipelineModel:
     classifier = Pipeline(stages=[assembler, NaiveBayes(modelType="bernoulli", smoothing=1.0)])
     encoded = encoders.transform(train).cache()
     try:
-        if encoded.count() < MIN_ROWS_FOR_SEARCH:
-            best = classifier.fit(encoded)
-        else:
-            grid = ParamGridBuilder().addGrid(
-                assembler.inputCols, [list(f) for f in FEATURE_SETS]
-            ).build()
-            cv = CrossValidator(
-                estimator=classifier,
-                estimatorParamMaps=grid,
-                evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
-                numFolds=folds,
-                seed=seed,
-                parallelism=4,
-            )
-            best = cv.fit(encoded).bestModel
+        grid = ParamGridBuilder().addGrid(assembler.inputCols, [list(f) for f in FEATURE_SETS]).build()
+        cv = CrossValidator(
+            estimator=classifier,
+            estimatorParamMaps=grid,
+            evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+            numFolds=folds,
+            seed=seed,
+            parallelism=4,
+        ).fit(encoded)
+        top = max(range(len(grid)), key=lambda i: cv.avgMetrics[i])
+        enough = cv.avgMetrics[top] - cv.stdMetrics[top] / folds**0.5
+        best = classifier.fit(encoded, grid[next(i for i, auc in enumerate(cv.avgMetrics) if auc >= enough)])
     finally:
         encoded.unpersist()
     return PipelineModel(stages=[*encoders.stages, *best.stages])

@@ -234,7 +234,7 @@ def review_wait_profile(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> Da
     return values.select("v", cap.alias("cap")).agg(
         F.count(F.lit(1)).alias("n_prs"),
         cap.cast("double").alias("cap"),
-        F.count_if(v > c).cast("bigint").alias("n_above_cap"),
+        F.sum((v > c).cast("bigint")).alias("n_above_cap"),
         F.median(F.when(v > c, c).otherwise(v)).cast("double").alias("median_capped"),
     )
 
@@ -248,7 +248,7 @@ def bug_resolution_profile(fct_issues: DataFrame, settings: Settings = DEFAULTS)
     return values.select("v", cap.alias("cap")).agg(
         F.count(F.lit(1)).alias("n_bugs"),
         cap.cast("double").alias("cap"),
-        F.count_if(v > k).cast("bigint").alias("n_above_cap"),
+        F.sum((v > k).cast("bigint")).alias("n_above_cap"),
         F.median(c).cast("double").alias("median_capped"),
         F.avg(c).cast("double").alias("mean_capped"),
     )

@@ -8,7 +8,7 @@ shuffle; the first reviewer of each PR is a ``min`` over an ordered struct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
@@ -30,12 +30,13 @@ def reviewer_load(stg_reviews: DataFrame, settings: Settings = DEFAULTS) -> Data
         & F.col("submitted_at").isNotNull()
         & F.col("reviewer_contributor_key").isNotNull()
     ).select(
+        "review_id",
         F.col("reviewer_contributor_key").alias("reviewer_key"),
         "reviewer_login",
         "pr_number",
         "submitted_at",
         period_start(to_local("submitted_at", settings), "month").alias("review_month"),
-    )
+    ).distinct()  # a review loaded twice counts once
     per_pr = human.groupBy("reviewer_key", "review_month", "pr_number").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct("submitted_at", "reviewer_login")).alias("last"),
@@ -100,16 +101,15 @@ def pr_review_rounds(stg_reviews: DataFrame, settings: Settings = DEFAULTS) -> D
     ``changes_requested_before_approval`` counts human ``CHANGES_REQUESTED``
     reviews submitted strictly before it (all of them when there is no
     approval); ``hours_to_approval`` counts clock-hour boundaries from the
-    first human review to the first approval. Repeated review rows count
-    each time. A PR's reviews are few, so the per-PR window partition is small.
+    first human review to the first approval. A review loaded
+    twice counts once.
     """
     human = stg_reviews.filter(
         (F.col("reviewer_type") == settings.human_type) & F.col("submitted_at").isNotNull()
-    )
+    ).select("review_id", "pr_number", "submitted_at", "review_state").distinct()
     state = F.col("review_state")
-    approved_at = F.when(state == F.lit("APPROVED"), F.col("submitted_at"))
-    first_approval = F.min(approved_at).over(Window.partitionBy("pr_number"))
-    rows = human.select("pr_number", "submitted_at", "review_state", first_approval.alias("fa"))
+    approvals = human.filter(state == F.lit("APPROVED")).groupBy("pr_number").agg(F.min("submitted_at").alias("fa"))
+    rows = human.join(approvals, "pr_number", "left")
     changes = state == F.lit("CHANGES_REQUESTED")
     before = changes & (F.col("fa").isNull() | (F.col("submitted_at") < F.col("fa")))
     agg = rows.groupBy("pr_number").agg(
@@ -182,13 +182,13 @@ def stale_open_prs(stg_prs: DataFrame, as_of, settings: Settings = DEFAULTS) ->
     is open when that version has no close time and was created by ``as_of``.
     Age is local midnights crossed from creation to ``as_of``.
     """
-    prs = B.filter_human_authors(B.filter_non_draft(stg_prs), "author_type", settings)
     newest = B.latest_per_key(
-        prs,
+        B.filter_human_authors(stg_prs, "author_type", settings),
         "pr_id",
         [F.col("updated_at"), F.col("created_at")],
-        ["created_at", "closed_at", "additions_count", "deletions_count"],
+        ["created_at", "closed_at", "additions_count", "deletions_count", "is_draft"],
     )
+    newest = B.filter_non_draft(newest)  # a PR that went back to draft is not open for review
     at = F.lit(as_of).cast("timestamp")
     age = days_between("created_at", at, settings)
     bucket = F.when(age <= AGE_BUCKETS[0][0], F.lit(AGE_BUCKETS[0][1]))

@@ -138,10 +138,3 @@ LANDED_FILES = {
     "issue_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
     "commit_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",
 }
-
-PAYLOAD_SCHEMAS = {
-    "pull_requests": PULL_REQUEST,
-    "reviews": REVIEW,
-    "issues": ISSUE,
-    "commits": COMMIT,
-}

@@ -18,13 +18,18 @@ from devpulse.functions import to_bigint, to_bool, to_instant, to_int
 from devpulse.schemas import DETAIL_KEYS
 
 
-PAGE_SCHEMA = "array<string>"
+def _elements(body: Column) -> Column:
+    """The page's elements, or NULL unless the whole text is one JSON array.
+
+    On its own, a parser takes an array followed by other text; inside an object it does not.
+    """
+    return F.from_json(F.concat(F.lit('{"page":'), body, F.lit("}")), "struct<page:array<string>>")["page"]
 
 
 def is_readable(body: Column | str = "body") -> Column:
     """True when the text parses as a JSON array (the same parse that expands it)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAGE_SCHEMA).isNotNull()
+    return _elements(b).isNotNull()
 
 
 def unreadable_pages(pages: DataFrame, *keys: str) -> DataFrame:
@@ -40,7 +45,7 @@ def page_elements(pages: DataFrame, *keys: str) -> DataFrame:
     """
     # An unreadable page parses to NULL and expands to no rows, so each body
     # is parsed exactly once.
-    arr = F.from_json(F.col("body"), PAGE_SCHEMA)
+    arr = _elements(F.col("body"))
     return pages.select(
         *keys, "fetched_at", F.posexplode(arr).alias("position", "element")
     ).withColumn("position", F.col("position").cast("int"))
