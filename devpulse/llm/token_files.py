@@ -118,6 +118,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row for each file
     read = map_batches(files, decode, "doc_id long, part int, start_in_part long, n_tokens long, ids binary")
-    return read.join(sizes.select("part", before.alias("before")), "part").select(
+    starts = F.broadcast(sizes.select("part", before.alias("before")))  # two numbers for each file
+    return read.join(starts, "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
