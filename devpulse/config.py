@@ -12,6 +12,8 @@ UTC = dt.timezone.utc
 class Settings:
     """Frozen set of knobs shared by ingestion, models and reports."""
 
+    # Reporting time, also stamped on loaded rows.
+    as_of: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=UTC)
     # Documents updated (commits: committed) before this instant are not extracted.
     extraction_start: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)
     # KPIs and profiles keep rows whose local creation date is on or after this day.
@@ -40,6 +42,3 @@ class Settings:
 
 
 DEFAULTS = Settings()
-
-# Reporting time used when a job is run without one (tables are fixed snapshots).
-DEFAULT_AS_OF = dt.datetime(2026, 3, 1, tzinfo=UTC)

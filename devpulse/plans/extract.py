@@ -66,8 +66,11 @@ def review_rows(
     return _envelope(stamped, key, load_time, F.col("pr_number").cast("string").alias("pr_number"))
 
 
-def _quarantine(wh: Warehouse, pages: DataFrame, name: str, *keys: str) -> None:
-    wh.publish_table(L.unreadable_pages(pages, *keys), "raw", f"quarantine_{name}")
+def quarantine(wh: Warehouse, landed: Landed, feed: str) -> None:
+    """Keep the unreadable pages of a feed aside, with their keys."""
+    pages = getattr(landed, feed)
+    keys = [c for c in pages.columns if c not in ("fetched_at", "body")]
+    wh.publish_table(L.unreadable_pages(pages, *keys), "raw", f"quarantine_{feed}")
 
 
 def load_pull_requests(
@@ -76,7 +79,7 @@ def load_pull_requests(
     table = wh.publish_table(
         pull_request_rows(landed, settings.extraction_start, load_time), "raw", "pull_requests"
     )
-    _quarantine(wh, landed.pr_pages, "pr_pages", "page_id")
+    quarantine(wh, landed, "pr_pages")
     return table
 
 
@@ -86,7 +89,7 @@ def load_issues(
     table = wh.publish_table(
         issue_rows(landed, settings.extraction_start, load_time), "raw", "issues"
     )
-    _quarantine(wh, landed.issue_pages, "issue_pages", "page_id")
+    quarantine(wh, landed, "issue_pages")
     return table
 
 
@@ -96,7 +99,7 @@ def load_commits(
     table = wh.publish_table(
         commit_rows(landed, settings.extraction_start, load_time), "raw", "commits"
     )
-    _quarantine(wh, landed.commit_pages, "commit_pages", "page_id")
+    quarantine(wh, landed, "commit_pages")
     return table
 
 
@@ -111,7 +114,7 @@ def load_reviews(wh: Warehouse, landed: Landed, load_time: dt.datetime) -> DataF
     table = wh.publish_table(
         review_rows(landed, kept_pull_requests(prs), load_time), "raw", "reviews"
     )
-    _quarantine(wh, landed.review_pages, "review_pages", "pr_number", "page")
+    quarantine(wh, landed, "review_pages")
     return table
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from devpulse.config import DEFAULTS, Settings
 from devpulse.operators.blocks import latest_per_key
 from devpulse.plans import extract
-from devpulse.sources.raw import Landed
+from devpulse.sources import landed as L
+from devpulse.sources.raw import Landed, Raw
 
 
 def _candidates(stored: DataFrame, landed: DataFrame, cols: list[str]) -> DataFrame:
@@ -103,10 +104,21 @@ def landed_commits(landed: Landed, load_time: dt.datetime, settings: Settings =
 
 
 def landed_reviews(landed: Landed, load_time: dt.datetime, settings: Settings = DEFAULTS):
-    kept = extract.kept_pull_requests(landed_pull_requests(landed, load_time, settings))
+    kept = L.prs_updated_since(landed.pr_pages, settings.extraction_start)
     return extract.review_rows(landed, kept, load_time)
 
 
+def merge_table(name: str, stored: Raw, landed: Landed, settings: Settings = DEFAULTS) -> DataFrame:
+    """Raw table ``name`` with the landed documents merged in, stamped with ``settings.as_of``."""
+    rows, merge = {
+        "pull_requests": (landed_pull_requests, merge_newest),
+        "issues": (landed_issues, merge_newest),
+        "reviews": (landed_reviews, merge_reviews),
+        "commits": (landed_commits, merge_commits),
+    }[name]
+    return merge(stored.table(name), rows(landed, settings.as_of, settings))
+
+
 def envelope_of(merged: DataFrame, *keys: str) -> DataFrame:
     """The raw envelope columns of a merge result, for writing back."""
     return merged.select(*keys, "payload", "_extracted_at")

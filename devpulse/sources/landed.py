@@ -100,12 +100,6 @@ def prs_updated_since(pr_pages: DataFrame, since: dt.datetime) -> DataFrame:
     return updated_since(docs, since)
 
 
-def has_key(doc: Column | str, key: str) -> Column:
-    """True when the JSON object has ``key`` at top level, even with a null value."""
-    d = F.col(doc) if isinstance(doc, str) else doc
-    return F.coalesce(F.array_contains(F.json_object_keys(d), F.lit(key)), F.lit(False))
-
-
 def issue_feed_without_prs(issue_pages: DataFrame) -> DataFrame:
     """Issue feed elements that have no ``pull_request`` key at all."""
     return (
@@ -241,3 +235,9 @@ def commit_elements(commit_pages: DataFrame, since: dt.datetime) -> DataFrame:
 def require_key(value: Column, what: str) -> Column:
     """``value``, or a run-stopping error when it is NULL."""
     return F.when(value.isNull(), F.raise_error(F.lit(f"landed document without {what}"))).otherwise(value)
+
+
+def require_ids(body: Column) -> Column:
+    """``body``, or a run-stopping error when a document on the page has no id."""
+    lacking = F.exists(_elements(body), lambda e: e.isNotNull() & F.get_json_object(e, "$.id").isNull())
+    return F.when(lacking, F.raise_error(F.lit("landed document without id"))).otherwise(body)

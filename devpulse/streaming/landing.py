@@ -1,386 +1,53 @@
-"""Apply landed pages continuously with Structured Streaming.
+"""Take landed files in continuously, each once, with Structured Streaming.
 
-Landed feeds (PR list pages, PR detail documents, review pages, issue feed
-pages) are read as file streams and unioned into one stream, so a single
-``foreachBatch`` sees every arrival in order of processing and there is one
-writer per table. Progress lives in the query's checkpoint; the data lives
-in state tables published through the warehouse:
+Every landed feed is a file stream that is appended to a Parquet table in the
+load's own folder. The checkpoint and the log that Spark keeps beside the
+appended files record which files have been taken in, so a load may stop at any
+point and start again in another process: no page is lost and none counts twice.
 
-* the best landed list document per id (newest ``updated_at``),
-* the newest detail document per PR number,
-* every landed review per id,
-* unreadable pages, kept aside.
-
-State and merged tables are split into hash buckets of the PR number (or
-issue id), sized from the stored row count when a stream is first started.
-After each micro-batch only the buckets its arrivals touched are recomputed
-from the state and the stored snapshot, written as new versions and switched
-in the catalog one partition at a time; KPIs kept current are re-aggregated
-from the merged tables. Every state update is a ``max`` per key, which is idempotent, so
-a micro-batch replayed after a failure leaves the same tables: nothing is
-lost and nothing counts twice. A detail document may arrive before or after
-its list page, since the overlay is applied when the merged table is
-rebuilt, not when a document arrives.
+The merged raw tables are computed from what has arrived, by the same merge that
+a batch run uses. A detail document may therefore land before or after its list
+page, and the batches in which files arrive cannot change a result.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from devpulse.config import DEFAULT_AS_OF, DEFAULTS, Settings
-from devpulse.models import Models
-from devpulse.plans import upsert
 from devpulse.schemas import LANDED_FILES
-from devpulse.sources import landed as L
-from devpulse.sources.raw import Raw
-from devpulse.sources.tables import Warehouse
-
-FEED_SCHEMAS = LANDED_FILES
-
-ARRIVAL = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("number", T.LongType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("body", T.StringType()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class Feed:
-    """Where a landed feed's files appear: a folder and an optional file glob."""
-
-    name: str
-    path: str
-    glob: str | None = None
+from devpulse.sources.landed import require_ids
+from devpulse.sources.raw import LANDED_TABLES, Landed, scan_table
 
 
-def feeds_in_folder(folder: str, *names: str) -> list[Feed]:
-    """Feeds stored as ``<folder>/<name>.parquet`` files (one or many per feed)."""
-    return [Feed(n, folder, f"{n}*.parquet") for n in names]
+def take_in(spark: SparkSession, landing_dir: str, state_dir: str, feed: str, max_files: int | None = None) -> DataFrame:
+    """Append the new files of ``feed`` and return all that has arrived so far.
 
-
-def _read_feed(spark: SparkSession, feed: Feed, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed.name])
-    if feed.glob:
-        reader = reader.option("pathGlobFilter", feed.glob)
+    A feed's files are ``<landing_dir>/<feed>*.parquet``, single files or
+    folders of part files. A page that lists a document without id stops the
+    load before the page is recorded, so a start after its repair goes on.
+    """
+    reader = spark.readStream.schema(LANDED_FILES[feed])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(feed.path)
-    cols = {f.name: F.lit(None).cast(f.dataType) for f in ARRIVAL.fields}
-    cols["feed"] = F.lit(feed.name)
-    for c in df.columns:
-        if c in ("page_id", "number", "page", "fetched_at", "body"):
-            cols[c] = F.col(c).cast(ARRIVAL[c].dataType)
-    if feed.name == "review_pages":
-        cols["number"] = F.col("pr_number").cast("bigint")
-    return df.select(*[cols[f.name].alias(f.name) for f in ARRIVAL.fields])
-
-
-def arrivals(spark: SparkSession, feeds: list[Feed], max_files: int | None = None) -> DataFrame:
-    """All feeds as one stream of arrivals in a common shape."""
-    return reduce(DataFrame.unionByName, [_read_feed(spark, f, max_files) for f in feeds])
-
-
-def _pages(batch: DataFrame, feed: str) -> DataFrame:
-    b = batch.filter(F.col("feed") == feed)
-    if feed == "pr_details":
-        return b.select("number", "fetched_at", "body")
-    if feed == "review_pages":
-        return b.select(F.col("number").alias("pr_number"), "page", "fetched_at", "body")
-    return b.select("page_id", "fetched_at", "body")
-
-
-# State is split into hash buckets of about this many stored rows, so that a
-# micro-batch rewrites only the buckets it touches and one task writes a bucket.
-ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 4096
-
-
-def buckets_for(rows: int) -> int:
-    """Bucket count for a table family of ``rows`` stored rows."""
-    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
-
-
-def _in(buckets) -> F.Column:
-    return F.col("bucket").isin(*sorted(buckets))
-
-
-@dataclass
-class LandingState:
-    """Bucketed state tables of one continuous load, in one warehouse.
-
-    Every state and output table is partitioned by a hash bucket of the PR
-    number (PR family) or issue id (issues). A micro-batch reads, recomputes
-    and replaces only the buckets its arrivals touch, so its cost follows the
-    batch, not the table.
-    """
-
-    wh: Warehouse
-    stored_prs: DataFrame | None = None
-    stored_reviews: DataFrame | None = None
-    stored_issues: DataFrame | None = None
-    load_time: dt.datetime = DEFAULT_AS_OF
-    settings: Settings = DEFAULTS
-    buckets: int | None = None
-
-    DOCS = "id STRING, pr_number INT, updated_at TIMESTAMP, element STRING"
-    DETAILS = "number BIGINT, fetched_at TIMESTAMP, body STRING"
-    REVIEWS = "id STRING, pr_number INT, element STRING"
-    ISSUES = "id STRING, updated_at TIMESTAMP, element STRING"
-    QUARANTINE = "feed STRING, page_id BIGINT, number BIGINT, page INT, fetched_at TIMESTAMP, body STRING"
-
-    def _state(self, name: str, ddl: str, buckets=None) -> DataFrame:
-        if not self.wh.exists("raw", name):
-            empty = self.wh.spark.createDataFrame([], ddl + ", bucket INT")
-            self.wh.publish_buckets(empty, "raw", name)
-        t = self.wh.table("raw", name)
-        return t if buckets is None else t.filter(_in(buckets))
-
-    def _best(self, name: str, ddl: str, new: DataFrame, key: str, order: list[str]) -> set[int]:
-        """Fold ``new`` (with ``bucket``) into state ``name``; return buckets touched."""
-        new = new.persist()
-        try:
-            touched = {r[0] for r in new.select("bucket").distinct().collect()}
-            if touched:
-                cols = [c.split(" ")[0] for c in ddl.split(", ")] + ["bucket"]
-                both = self._state(name, ddl, touched).unionByName(new.select(*cols))
-                rest = [c for c in cols if c != key and c not in order]
-                best = both.groupBy(key).agg(
-                    F.max(F.struct(*[F.col(c) for c in order + rest])).alias("b")
-                )
-                self.wh.publish_buckets(
-                    best.select(key, *[F.col(f"b.{c}").alias(c) for c in order + rest]).select(*cols),
-                    "raw",
-                    name,
-                )
-        finally:
-            new.unpersist()
-        return touched
-
-    def bucket_of(self, key) -> F.Column:
-        """Hash bucket of a PR number or issue id; every table of a family agrees on it."""
-        k = F.col(key) if isinstance(key, str) else key
-        return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("int")
-
-    def _choose_buckets(self) -> None:
-        """Fix the bucket count when the state is first seeded; reuse it on restart."""
-        if self.wh.exists("raw", "stream_layout"):
-            self.buckets = self.wh.table("raw", "stream_layout").first()["buckets"]
-            return
-        stored = [t for t in (self.stored_prs, self.stored_reviews, self.stored_issues) if t is not None]
-        rows = max([t.count() for t in stored] or [0])
-        self.buckets = self.buckets or buckets_for(rows)
-        self.wh.publish_table(
-            self.wh.spark.createDataFrame([(self.buckets,)], "buckets int"), "raw", "stream_layout"
-        )
-
-    def initialize(self) -> None:
-        """Fix the layout, then seed the bucketed copies of the stored tables, once."""
-        self._choose_buckets()
-        if self.stored_prs is not None and not self.wh.exists("raw", "stream_stored_prs"):
-            self.wh.publish_buckets(
-                self.stored_prs.withColumn(
-                    "bucket", self.bucket_of(F.get_json_object("payload", "$.number").cast("int"))
-                ),
-                "raw",
-                "stream_stored_prs",
-            )
-        if self.stored_reviews is not None and not self.wh.exists("raw", "stream_stored_reviews"):
-            self.wh.publish_buckets(
-                self.stored_reviews.withColumn("bucket", self.bucket_of(F.col("pr_number").cast("int"))),
-                "raw",
-                "stream_stored_reviews",
-            )
-        if self.stored_issues is not None and not self.wh.exists("raw", "stream_stored_issues"):
-            self.wh.publish_buckets(
-                self.stored_issues.withColumn("bucket", self.bucket_of("id")), "raw", "stream_stored_issues"
-            )
-
-    def apply(self, batch: DataFrame) -> dict[str, set[int]]:
-        """Fold one micro-batch of arrivals into the state; return touched buckets per family."""
-        since = self.settings.extraction_start
-        present = {r["feed"] for r in batch.select("feed").distinct().collect()}
-        bad = batch.filter(~L.is_readable("body"))
-        if not bad.isEmpty():
-            if not self.wh.exists("raw", "stream_quarantine"):
-                self.wh.create_empty("raw", "stream_quarantine", self.QUARANTINE)
-            quarantine = self.wh.table("raw", "stream_quarantine")
-            self.wh.publish_table(quarantine.unionByName(bad).distinct(), "raw", "stream_quarantine")
-        touched = {"prs": set(), "reviews": set(), "issues": set()}
-        if "pr_pages" in present:
-            prs = L.prs_updated_since(_pages(batch, "pr_pages"), since)
-            touched["prs"] |= self._best(
-                "stream_pr_docs",
-                self.DOCS,
-                prs.select(
-                    F.col("pr_id").cast("string").alias("id"), "pr_number", "updated_at", "element",
-                    self.bucket_of("pr_number").alias("bucket"),
-                ),
-                "id",
-                ["updated_at", "element"],
-            )
-        if "pr_details" in present:
-            details = _pages(batch, "pr_details").withColumn(
-                "bucket", self.bucket_of(F.col("number").cast("int"))
-            )
-            touched["prs"] |= self._best(
-                "stream_pr_details", self.DETAILS, details, "number", ["fetched_at", "body"]
-            )
-        if "review_pages" in present:
-            reviews = L.review_elements(_pages(batch, "review_pages")).select(
-                F.get_json_object("element", "$.id").cast("bigint").cast("string").alias("id"),
-                "pr_number",
-                "element",
-                self.bucket_of("pr_number").alias("bucket"),
-            )
-            touched["reviews"] |= self._best("stream_reviews", self.REVIEWS, reviews, "id", ["element"])
-        if "issue_pages" in present:
-            issues = L.updated_since(L.issue_feed_without_prs(_pages(batch, "issue_pages")), since)
-            touched["issues"] |= self._best(
-                "stream_issues",
-                self.ISSUES,
-                issues.select(
-                    F.col("issue_id").cast("string").alias("id"), "updated_at", "element",
-                    self.bucket_of(F.col("issue_id").cast("string")).alias("bucket"),
-                ),
-                "id",
-                ["updated_at", "element"],
-            )
-        # Reviews are kept only for PRs the extraction keeps, so a PR change
-        # can change the merged reviews of its bucket too.
-        touched["reviews"] |= touched["prs"]
-        return touched
-
-    # Merged tables rebuilt for the touched buckets ----------------------------------
-
-    def merged_pull_requests(self, buckets=None) -> DataFrame:
-        docs = self._state("stream_pr_docs", self.DOCS, buckets).select(
-            F.col("id").cast("bigint").alias("pr_id"), "pr_number", "updated_at", "element"
-        )
-        details = self._state("stream_pr_details", self.DETAILS, buckets).drop("bucket")
-        landed = L.overlay_details(docs, details).select(
-            L.require_key(F.col("pr_id"), "id").cast("string").alias("id"),
-            "payload",
-            F.lit(self.load_time).cast("timestamp").alias("_extracted_at"),
-        )
-        stored = self.wh.table("raw", "stream_stored_prs")
-        stored = stored if buckets is None else stored.filter(_in(buckets))
-        merged = upsert.merge_newest(stored.drop("bucket"), landed)
-        return merged.withColumn(
-            "bucket", self.bucket_of(F.get_json_object("payload", "$.number").cast("int"))
-        )
-
-    def merged_reviews(self, buckets=None) -> DataFrame:
-        kept = self._state("stream_pr_docs", self.DOCS, buckets).select("pr_number").distinct()
-        landed = (
-            self._state("stream_reviews", self.REVIEWS, buckets)
-            .join(kept, "pr_number", "left_semi")
-            .select(
-                L.require_key(F.col("id"), "id").alias("id"),
-                F.col("pr_number").cast("string").alias("pr_number"),
-                L.with_parent_key("element", "pr_number").alias("payload"),
-                F.lit(self.load_time).cast("timestamp").alias("_extracted_at"),
-            )
-        )
-        stored = self.wh.table("raw", "stream_stored_reviews")
-        stored = stored if buckets is None else stored.filter(_in(buckets))
-        merged = upsert.merge_reviews(stored.drop("bucket"), landed)
-        return merged.withColumn("bucket", self.bucket_of(F.col("pr_number").cast("int")))
-
-    def merged_issues(self, buckets=None) -> DataFrame:
-        landed = self._state("stream_issues", self.ISSUES, buckets).select(
-            L.require_key(F.col("id"), "id").alias("id"),
-            F.col("element").alias("payload"),
-            F.lit(self.load_time).cast("timestamp").alias("_extracted_at"),
-        )
-        stored = self.wh.table("raw", "stream_stored_issues")
-        stored = stored if buckets is None else stored.filter(_in(buckets))
-        merged = upsert.merge_newest(stored.drop("bucket"), landed)
-        return merged.withColumn("bucket", self.bucket_of("id"))
-
-
-def run(
-    spark: SparkSession,
-    feeds: list[Feed],
-    state: LandingState,
-    checkpoint: str,
-    publish,
-    max_files: int | None = None,
-) -> None:
-    """Process every file that has landed so far, then stop (restartable).
-
-    ``publish(state, touched)`` rebuilds and replaces the output tables after
-    each micro-batch: only the touched buckets, or all of them on the first
-    start (``touched`` is None). Runs with ``availableNow``, so a scheduler can start it as
-    often as files land; progress is kept in ``checkpoint``.
-    """
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read by several state updates; keep it for the batch only.
-        batch = batch.persist()
-        try:
-            publish(state, state.apply(batch))
-        finally:
-            batch.unpersist()
-
-    state.initialize()
-    publish(state, None)
-
+    pages = reader.parquet(f"{landing_dir.rstrip('/')}/{feed}*.parquet")
+    if feed != "pr_details":
+        pages = pages.withColumn("body", require_ids(F.col("body")))
     query = (
-        arrivals(spark, feeds, max_files)
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
+        pages.writeStream.format("parquet")
+        .option("path", f"{state_dir}/{feed}.parquet")
+        .option("checkpointLocation", f"{state_dir}/checkpoints/{feed}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return scan_table(spark, state_dir, feed, LANDED_FILES[feed])
 
 
-def _outputs(state: LandingState, name: str, merged, buckets) -> DataFrame:
-    """Replace the given buckets of output table ``name`` (all on first start)."""
-    if buckets is None:
-        if not state.wh.exists("raw", name):
-            state.wh.publish_buckets(merged(None), "raw", name)
-    elif buckets:
-        state.wh.publish_buckets(merged(buckets), "raw", name)
-    return state.wh.table("raw", name)
-
-
-def publish_pull_requests(state: LandingState, touched) -> None:
-    _outputs(state, "pull_requests_merged", state.merged_pull_requests, touched and touched["prs"])
-
-
-def publish_issues(state: LandingState, touched) -> None:
-    _outputs(state, "issues_merged", state.merged_issues, touched and touched["issues"])
-
+def arrived(spark: SparkSession, landing_dir: str, state_dir: str, *feeds: str, max_files: int | None = None) -> Landed:
+    """Take in the named feeds; the others are None in the result.
 
-def publish_review_kpi(state: LandingState, touched) -> None:
-    prs = _outputs(state, "pull_requests_merged", state.merged_pull_requests, touched and touched["prs"])
-    reviews = _outputs(state, "reviews_merged", state.merged_reviews, touched and touched["reviews"])
-    raw = Raw(
-        pull_requests=upsert.envelope_of(prs, "id"),
-        reviews=upsert.envelope_of(reviews, "id", "pr_number"),
-        issues=None,
-        commits=None,
-    )
-    state.wh.publish_table(
-        Models(raw, state.settings).kpi_time_to_first_review, "kpi", "kpi_time_to_first_review"
-    )
-
-
-def publish_bug_buckets(state: LandingState, touched) -> None:
-    issues = _outputs(state, "issues_merged", state.merged_issues, touched and touched["issues"])
-    raw = Raw(pull_requests=None, reviews=None, issues=upsert.envelope_of(issues, "id"), commits=None)
-    state.wh.publish_table(
-        Models(raw, state.settings).kpi_bug_resolution_buckets, "kpi", "kpi_bug_resolution_buckets"
-    )
+    Runs until every file that has landed is taken in, then returns, so a
+    scheduler can start it as often as files land.
+    """
+    return Landed(*(take_in(spark, landing_dir, state_dir, t, max_files) if t in feeds else None for t in LANDED_TABLES))

@@ -6,10 +6,12 @@ import os
 from collections import Counter
 
 from devpulse import jobs
+from devpulse.config import Settings
 from devpulse.operators import drift
-from devpulse.plans import extract, report, transform
+from devpulse.plans import extract, refresh, report, transform
+from devpulse.schemas import LANDED_FILES
 from devpulse.session import prepare, shared_dir
-from devpulse.sources.raw import RAW_TABLES, Raw
+from devpulse.sources.raw import LANDED_TABLES, RAW_TABLES, Landed, Raw
 from devpulse.sources.tables import Warehouse
 from tests import brute, golden
 
@@ -85,3 +87,29 @@ def test_drift_reports_planted_changes(spark):
     row = [r for r in out.collect() if r["field"] == "number"][0]
     assert row["observed_kinds"] == ["BIGINT", "STRING"] and row["documents"] == len(prs)
     assert json.loads(raw.pull_requests.first()["payload"])["number"] == "1"
+
+
+def test_newly_landed_pull_request_reaches_a_kpi(spark):
+    prepare(spark)
+    wh = _fresh_warehouse(spark, "refresh")
+    seed = golden.raw_tables(spark)
+    doc = dict(golden.PULL_REQUESTS[0]) | {  # made up for the test
+        "id": 999_001, "number": 999_001, "state": "closed", "draft": False, "additions": 1, "deletions": 1,
+        "user": {"id": 5, "login": "newcomer", "type": "User"},
+        "created_at": "2026-02-10T10:00:00Z", "updated_at": "2026-02-11T10:00:00Z",
+        "closed_at": "2026-02-11T10:00:00Z", "merged_at": "2026-02-11T10:00:00Z",
+    }
+    when = dt.datetime(2026, 2, 12, tzinfo=dt.timezone.utc)
+    pages = {t: spark.createDataFrame([], LANDED_FILES[t]) for t in LANDED_TABLES}
+    pages["pr_pages"] = spark.createDataFrame([(1, when, json.dumps([doc]))], LANDED_FILES["pr_pages"])
+    for _ in range(2):
+        out = refresh.refresh_warehouse(spark, wh, seed, Landed(**pages))
+        got = [r for r in out.collect() if r["kpi"] == "kpi_cycle_time" and r["period_start"] == dt.date(2026, 2, 1)]
+        assert got and all(r["category"].lower().startswith("s") for r in got)
+        assert wh.table("raw", "pull_requests").count() == seed.pull_requests.count() + 1
+
+
+def test_freshness_follows_the_reporting_time(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    later = Settings(as_of=dt.datetime(2036, 3, 1, tzinfo=dt.timezone.utc))
+    assert _rows(jobs.source_freshness(spark, d)) != _rows(jobs.source_freshness(spark, d, later))

@@ -1,18 +1,28 @@
 """Continuous loads converge to the batch merge, whatever the batching and restarts."""
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from devpulse import jobs
 from devpulse.plans import upsert
 from devpulse.sources.raw import Raw
-from devpulse.sources.tables import Warehouse
 from devpulse.streaming import landing
 from tests import brute
 
+FIRST_START = """
+import sys
+from pyspark.sql import SparkSession
+from devpulse.streaming import landing
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+landing.arrived(spark, sys.argv[1], sys.argv[2], "pr_pages", "pr_details", max_files=1)
+"""
+
 
 def _split(data_dir, table, parts, reverse=False):
     t = pq.read_table(os.path.join(data_dir, f"{table}.parquet"))
@@ -31,101 +41,76 @@ def _canon(df):
     return {r["id"]: (r["source"], brute.canon(r["payload"])) for r in df.collect()}
 
 
-def test_pr_stream_with_restart_equals_batch_merge(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
+def test_load_stopped_in_one_process_goes_on_in_another(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
     jobs.prepare(spark)
     folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     raw = Raw.load(spark, d)
-    wh = Warehouse(spark, f"{root}/wh", "devpulse_stream_test_prs")
-    # Several buckets, so a micro-batch replaces some buckets and keeps others.
-    state = landing.LandingState(
-        wh, stored_prs=raw.pull_requests, load_time=brute.LOAD_TIME, buckets=8
-    )
-    feeds = landing.feeds_in_folder(folder, "pr_pages", "pr_details")
     pages = _split(d, "pr_pages", 3)
     details = _split(d, "pr_details", 4, reverse=True)
-    # Details land first, pages later; the stream stops and restarts in between.
+    # Details land first; most pages land after the first process has ended.
     _land(folder, "pr_details", details[:2], 0)
     _land(folder, "pr_pages", pages[:1], 0)
-    landing.run(spark, feeds, state, f"{root}/ckpt", landing.publish_pull_requests, max_files=1)
+    subprocess.run([sys.executable, "-c", FIRST_START, folder, state], check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
     _land(folder, "pr_details", details[2:], 2)
     _land(folder, "pr_pages", pages[1:], 1)
-    landing.run(spark, feeds, state, f"{root}/ckpt", landing.publish_pull_requests, max_files=1)
     # A third start with nothing new changes nothing.
-    landing.run(spark, feeds, state, f"{root}/ckpt", landing.publish_pull_requests, max_files=1)
-    got = _canon(wh.table("raw", "pull_requests_merged"))
-    expect = _canon(
-        upsert.merge_newest(
-            raw.pull_requests,
-            upsert.landed_pull_requests(jobs.landed(spark, d), brute.LOAD_TIME),
-        )
+    for _ in range(2):
+        files = landing.arrived(spark, folder, state, "pr_pages", "pr_details")
+        assert files.pr_pages.count() == sum(p.num_rows for p in pages)
+        assert files.pr_details.count() == sum(p.num_rows for p in details)
+    assert _canon(upsert.merge_table("pull_requests", raw, files)) == _canon(
+        upsert.merge_table("pull_requests", raw, jobs.landed(spark, d))
     )
-    assert got == expect
 
 
-def test_issue_stream_and_bug_buckets(spark, data_root):
+def test_feed_stored_as_folder_of_part_files(spark, data_root):
     d = os.path.join(data_root, "odd")
     jobs.prepare(spark)
     folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    raw = Raw.load(spark, d)
-    wh = Warehouse(spark, f"{root}/wh", "devpulse_stream_test_issues")
-    state = landing.LandingState(wh, stored_issues=raw.issues, load_time=brute.LOAD_TIME)
-    feeds = landing.feeds_in_folder(folder, "issue_pages")
-    _land(folder, "issue_pages", _split(d, "issue_pages", 3, reverse=True), 0)
-    landing.run(spark, feeds, state, f"{root}/ckpt", landing.publish_bug_buckets, max_files=1)
-    merged = upsert.merge_newest(
-        raw.issues, upsert.landed_issues(jobs.landed(spark, d), brute.LOAD_TIME)
-    )
-    assert _canon(wh.table("raw", "issues_merged")) == _canon(merged)
-    from devpulse.models import Models
+    state = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    pages = jobs.landed(spark, d).issue_pages
+    pages.repartition(3).write.parquet(f"{folder}/issue_pages.parquet")
+    files = landing.arrived(spark, folder, state, "issue_pages")
+    assert sorted(map(tuple, files.issue_pages.collect())) == sorted(map(tuple, pages.collect()))
+
+
+def test_nothing_landed_yet(spark):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    assert landing.arrived(spark, folder, state, "issue_pages").issue_pages.count() == 0
 
-    batch = Models(Raw(None, None, upsert.envelope_of(merged, "id"), None)).kpi_bug_resolution_buckets
-    assert sorted(map(tuple, wh.table("kpi", "kpi_bug_resolution_buckets").collect())) == sorted(
-        map(tuple, batch.collect())
-    )
 
+def test_page_with_a_document_without_id_is_not_recorded(spark):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+
+    def page(body):  # made up for the test
+        df = spark.sql("SELECT 1L page_id, timestamp'2026-01-01' fetched_at").selectExpr("*", f"'{body}' body")
+        pq.write_table(df.toArrow(), f"{folder}/issue_pages-1.parquet")
+
+    page('[{"title": "x"}]')
+    with pytest.raises(Exception, match="without id"):
+        landing.arrived(spark, folder, state, "issue_pages")
+    page('[{"id": 7, "title": "x"}]')
+    assert landing.arrived(spark, folder, state, "issue_pages").issue_pages.count() == 1
 
-def test_replayed_micro_batch_changes_nothing(spark, data_root):
-    """A batch applied twice (a restart after a failure) leaves every table as once."""
+
+def test_streaming_kpis_equal_those_of_a_refreshed_warehouse(spark, data_root):
     d = os.path.join(data_root, "odd")
-    jobs.prepare(spark)
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    raw = Raw.load(spark, d)
-    wh = Warehouse(spark, f"{root}/wh", "devpulse_stream_test_replay")
-    state = landing.LandingState(
-        wh, stored_prs=raw.pull_requests, stored_reviews=raw.reviews, load_time=brute.LOAD_TIME,
-        buckets=4,
-    )
-    state.initialize()
-    landing.publish_review_kpi(state, None)
-    ld = jobs.landed(spark, d)
-    shape = landing.ARRIVAL
-    from pyspark.sql import functions as F
-
-    def arrivals(df, feed):
-        cols = {f.name: F.lit(None).cast(f.dataType) for f in shape.fields}
-        cols["feed"] = F.lit(feed)
-        for c in df.columns:
-            if c in cols:
-                cols[c] = F.col(c).cast(shape[c].dataType)
-        if feed == "review_pages":
-            cols["number"] = F.col("pr_number").cast("bigint")
-        return df.select(*[cols[f.name].alias(f.name) for f in shape.fields])
-
-    batch = (
-        arrivals(ld.pr_pages, "pr_pages")
-        .unionByName(arrivals(ld.pr_details, "pr_details"))
-        .unionByName(arrivals(ld.review_pages, "review_pages"))
+    first = jobs.refresh_warehouse(spark, d).collect()
+    assert sorted(map(str, jobs.refresh_warehouse(spark, d).collect())) == sorted(map(str, first))
+
+    def measures(kpi, measure):
+        return sorted((r["period_start"], r["category"], r["value"]) for r in first if (r["kpi"], r["measure"]) == (kpi, measure))
+
+    weekly = jobs.streaming_bug_buckets(spark, d)
+    count = next(c for c in weekly.columns if c not in ("creation_week", "resolution_bucket"))
+    assert weekly.count() > 0
+    assert measures("kpi_bug_resolution_buckets", count) == sorted(
+        (r["creation_week"], r["resolution_bucket"], r[count]) for r in weekly.collect()
     )
-    landing.publish_review_kpi(state, state.apply(batch))
-    once = {
-        n: _canon(wh.table("raw", n)) for n in ("pull_requests_merged", "reviews_merged")
-    }
-    kpi_once = sorted(map(tuple, wh.table("kpi", "kpi_time_to_first_review").collect()))
-    batch_reviews = upsert.merge_reviews(raw.reviews, upsert.landed_reviews(ld, brute.LOAD_TIME))
-    assert once["reviews_merged"] == _canon(batch_reviews)
-    landing.publish_review_kpi(state, state.apply(batch))
-    assert {n: _canon(wh.table("raw", n)) for n in once} == once
-    assert sorted(map(tuple, wh.table("kpi", "kpi_time_to_first_review").collect())) == kpi_once
+    waits = jobs.streaming_review_kpi(spark, d)
+    for c in waits.columns[1:]:
+        assert measures("kpi_time_to_first_review", c) == sorted((r[0], "", r[c]) for r in waits.collect()), c
