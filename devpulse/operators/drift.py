@@ -1,90 +1,105 @@
 """Schema drift: payload fields seen in the raw tables versus those declared.
 
-Every payload is exploded into (field path, JSON kind) pairs down to three
-object levels, and the pairs are counted per table and path with a partial
-aggregate, so the work is one pass over the payloads and the result is one
-row per distinct path. Declared paths and kinds are those the staging models
-read. Reported: ``added`` (seen, not declared), ``missing`` (declared, never
-seen) and ``retyped`` (seen with a kind the declaration does not allow).
-JSON nulls are compatible with every kind.
+Each payload is walked once, objects and arrays to any depth, and only the
+distinct field paths of a batch leave the task, with the documents that hold
+them. The fields of an array's elements have paths like ``labels[].name``.
+Reported: ``added`` (seen, not declared), ``missing`` (declared, never seen) and
+``retyped`` (seen with a kind the declaration does not allow). JSON nulls are
+compatible with every kind. Payloads that are null or not JSON have no fields.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEPTH = 3
-
-_ACCOUNT = {"id": "BIGINT", "login": "STRING", "type": "STRING"}
-
-
-def _nested(prefix: str, fields: dict[str, str]) -> dict[str, str]:
-    return {f"{prefix}.{k}": v for k, v in fields.items()}
-
-
-# JSON kind of every field a staging model reads, per raw table.
-DECLARED = {
-    "pull_requests": {
-        "id": "BIGINT", "number": "BIGINT", "html_url": "STRING", "state": "STRING",
-        "title": "STRING", "draft": "BOOLEAN", "created_at": "STRING", "updated_at": "STRING",
-        "closed_at": "STRING", "merged_at": "STRING", "merge_commit_sha": "STRING",
-        "user": "OBJECT", **_nested("user", _ACCOUNT), "author_association": "STRING",
-        "head": "OBJECT", "head.ref": "STRING", "base": "OBJECT", "base.ref": "STRING",
-        "labels": "ARRAY", "requested_reviewers": "ARRAY", "commits": "BIGINT",
-        "additions": "BIGINT", "deletions": "BIGINT", "changed_files": "BIGINT",
-        "comments": "BIGINT", "review_comments": "BIGINT",
-    },
-    "reviews": {
-        "id": "BIGINT", "pr_number": "BIGINT", "commit_id": "STRING", "state": "STRING",
-        "html_url": "STRING", "submitted_at": "STRING", "user": "OBJECT",
-        **_nested("user", _ACCOUNT), "author_association": "STRING",
-    },
-    "issues": {
-        "id": "BIGINT", "number": "BIGINT", "title": "STRING", "state": "STRING",
-        "state_reason": "STRING", "html_url": "STRING", "created_at": "STRING",
-        "updated_at": "STRING", "closed_at": "STRING", "user": "OBJECT",
-        **_nested("user", _ACCOUNT), "author_association": "STRING", "assignee": "OBJECT",
-        **_nested("assignee", _ACCOUNT), "comments": "BIGINT", "reactions": "OBJECT",
-        **_nested("reactions", {k: "BIGINT" for k in (
-            "total_count", "+1", "-1", "laugh", "hooray", "confused", "heart", "rocket", "eyes")}),
-        "labels": "ARRAY",
-    },
-    "commits": {
-        "sha": "STRING", "html_url": "STRING", "commit": "OBJECT", "commit.message": "STRING",
-        "commit.author": "OBJECT", "commit.author.email": "STRING", "commit.author.date": "STRING",
-        "commit.committer": "OBJECT", "commit.committer.email": "STRING",
-        "commit.committer.date": "STRING", "author": "OBJECT", **_nested("author", _ACCOUNT),
-        "committer": "OBJECT", **_nested("committer", _ACCOUNT),
-    },
-}
+from devpulse import schemas
 
+SCHEMAS = {
+    "pull_requests": schemas.PULL_REQUEST,
+    "reviews": schemas.REVIEW,
+    "issues": schemas.ISSUE,
+    "commits": schemas.COMMIT,
+}
 
-def _kind(v) -> F.Column:
-    """OBJECT, ARRAY, BIGINT, DECIMAL, DOUBLE, STRING, BOOLEAN or VOID (null)."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+# The schemas declare leaves as text, to be cast later; these hold numbers and booleans in JSON.
+NUMBERS = {
+    "id", "number", "pr_number", "commits", "additions", "deletions", "changed_files", "comments",
+    "review_comments", *schemas.REACTIONS.names,
+}
+BOOLEANS = {"draft", "mergeable"}
+
+KINDS = {dict: "OBJECT", list: "ARRAY", str: "STRING", bool: "BOOLEAN", int: "BIGINT", float: "DOUBLE"}
+
+
+def declared_fields(schema: T.StructType, prefix: str = "") -> dict[str, str]:
+    """JSON kind of every declared field path."""
+    out = {}
+    for f in schema.fields:
+        path, inner = prefix + f.name, f.dataType
+        if isinstance(inner, T.ArrayType):
+            out[path] = "ARRAY"
+            path, inner = path + "[]", inner.elementType
+        elif isinstance(inner, T.StructType):
+            out[path] = "OBJECT"
+        else:
+            out[path] = "BIGINT" if f.name in NUMBERS else "BOOLEAN" if f.name in BOOLEANS else "STRING"
+        if isinstance(inner, T.StructType):
+            out |= declared_fields(inner, path + ".")
+    return out
+
+
+def fields_of(payload: str | None) -> dict[str, set[str]]:
+    """Kinds of every field path of one document, nulls aside."""
+    try:
+        left = [("", json.loads(payload or "null"))]
+    except ValueError:
+        return {}
+    found: dict[str, set[str]] = defaultdict(set)
+    while left:
+        path, value = left.pop()
+        nested = isinstance(value, (dict, list))
+        if path and not (nested and path.endswith("[]")):
+            found[path] |= {KINDS[type(value)]} if value is not None else set()
+        if isinstance(value, dict):
+            left += [(f"{path}.{k}" if path else k, x) for k, x in value.items()]
+        elif isinstance(value, list):
+            left += [(path + "[]", x) for x in value]
+    return found
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        documents, kinds = Counter(), defaultdict(set)
+        for payload in batch.column("payload").to_pylist():
+            for path, seen in fields_of(payload).items():
+                documents[path] += 1
+                kinds[path] |= seen
+        # The count stands on one row of a path, so that sums stay right.
+        rows = [
+            (path, kind, 0 if i else n)
+            for path, n in documents.items()
+            for i, kind in enumerate(sorted(kinds[path]) or [None])
+        ]
+        path, kind, n = zip(*rows) if rows else ((), (), ())
+        yield pa.record_batch(
+            [pa.array(path, pa.string()), pa.array(kind, pa.string()), pa.array(n, pa.int64())],
+            ["path", "kind", "documents"],
+        )
 
 
-def observed_fields(raw: DataFrame, table: str, depth: int = DEPTH) -> DataFrame:
+def observed_fields(raw: DataFrame, table: str) -> DataFrame:
     """Per field path: documents having it and the JSON kinds seen (nulls aside)."""
-    level = raw.select(
-        F.explode(F.from_json("payload", "map<string,variant>")).alias("path", "v")
-    )
-    frames = [level]
-    for _ in range(depth - 1):
-        level = level.select(
-            "path",
-            F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "v"),
-        ).select(F.concat_ws(".", "path", "k").alias("path"), "v")
-        frames.append(level)
-    pairs = reduce(DataFrame.unionByName, frames).select("path", _kind(F.col("v")).alias("kind"))
-    return pairs.groupBy("path").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.array_sort(F.collect_set(F.when(F.col("kind") != "VOID", F.col("kind")))).alias(
-            "observed_kinds"
-        ),
+    found = raw.select("payload").mapInArrow(_count_fields, "path string, kind string, documents bigint")
+    return found.groupBy("path").agg(
+        F.sum("documents").alias("documents"), F.array_sort(F.collect_set("kind")).alias("observed_kinds")
     ).select(F.lit(table).alias("table_name"), "*")
 
 
@@ -95,7 +110,7 @@ def schema_drift_report(spark: SparkSession, raw_tables: dict[str, DataFrame]) -
         [observed_fields(df, name) for name, df in raw_tables.items()],
     )
     declared = spark.createDataFrame(
-        [(t, p, k) for t in raw_tables for p, k in DECLARED[t].items()],
+        [(t, p, k) for t in raw_tables for p, k in declared_fields(SCHEMAS[t]).items()],
         "table_name string, path string, declared_kind string",
     )
     j = observed.join(declared, ["table_name", "path"], "full_outer")

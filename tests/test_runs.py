@@ -77,12 +77,15 @@ def test_drift_reports_planted_changes(spark):
     prs = [dict(p) for p in golden.PULL_REQUESTS]
     prs[0]["number"] = "1"  # a number sent as text, made up for the test
     prs[1]["brand_new_field"] = True
+    prs[1]["labels"] = [{"name": "Bug", "shade": "red"}, {"name": 3}]
+    prs[1]["head"] = {"ref": "x", "repo": {"owner": {"plan": {"seats": 1}}}}
     raw = golden.raw_tables(spark, prs=prs)
     out = drift.schema_drift_report(spark, {"pull_requests": raw.pull_requests})
     got = {(r["field"], r["status"]) for r in out.collect()}
     assert ("number", "retyped") in got
     assert ("brand_new_field", "added") in got
     assert ("title", "missing") in got
+    assert {("labels[].shade", "added"), ("labels[].name", "retyped"), ("head.repo.owner.plan.seats", "added")} <= got
     assert ("created_at", "retyped") not in got
     row = [r for r in out.collect() if r["field"] == "number"][0]
     assert row["observed_kinds"] == ["BIGINT", "STRING"] and row["documents"] == len(prs)
