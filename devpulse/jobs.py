@@ -19,6 +19,7 @@ from devpulse.models import Models
 from devpulse.operators import (
     contributors,
     drift,
+    flow,
     identity,
     kpis,
     merge_model,
@@ -27,9 +28,10 @@ from devpulse.operators import (
     workload,
 )
 from devpulse.plans import checks, extract, refresh, report, transform, upsert
+from devpulse.schemas import HISTORY_TABLES
 from devpulse.session import ensure_checkpoint_dir, prepare, run_id, shared_dir
 from devpulse.sources import landed as L
-from devpulse.sources.raw import Landed, Raw
+from devpulse.sources.raw import Landed, Raw, scan_table
 from devpulse.sources.tables import Warehouse
 from devpulse.streaming import landing
 
@@ -526,3 +528,48 @@ def stale_open_prs(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Open human PRs at the reporting time by age bucket and size."""
     m = models(spark, data_dir, settings)
     return workload.stale_open_prs(m.stg_pull_requests, settings.as_of, m.settings)
+
+
+# Flow of work -------------------------------------------------------------------
+
+
+def _history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return scan_table(spark, data_dir, name, HISTORY_TABLES[name])
+
+
+def issue_first_response(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hours from each issue's creation to its first comment by another person."""
+    m = models(spark, data_dir, settings)
+    return flow.issue_first_response(m.issue_versions, _history(spark, data_dir, "issue_comments"), m.settings)
+
+
+def cycle_time_phases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Draft, waiting and reviewed hours of each merged PR."""
+    m = models(spark, data_dir, settings)
+    return flow.cycle_time_phases(
+        m.pr_versions, m.stg_reviews, _history(spark, data_dir, "pr_timeline"), m.settings
+    )
+
+
+def review_request_response(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How soon each person who was asked for a review gave one."""
+    m = models(spark, data_dir, settings)
+    return flow.review_request_response(_history(spark, data_dir, "pr_timeline"), m.stg_reviews, m.settings)
+
+
+def weekly_backlog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Opened, closed and still open PRs, bugs and other issues per week."""
+    m = models(spark, data_dir, settings)
+    return flow.weekly_backlog(m.pr_versions, m.issue_versions, m.settings)
+
+
+def contributor_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Share of each month's newcomers who were active again in later months."""
+    m = models(spark, data_dir, settings)
+    return flow.contributor_retention(m.contributor_activity, m.settings)
+
+
+def bug_survival_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Share of each quarter's bugs still open after so many days."""
+    m = models(spark, data_dir, settings)
+    return flow.bug_survival_curve(m.issue_versions, m.settings)

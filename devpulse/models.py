@@ -40,6 +40,16 @@ class Models:
     def stg_commits(self) -> DataFrame:
         return staging.stg_commits(self.raw.commits)
 
+    @cached_property
+    def pr_versions(self) -> DataFrame:
+        """Staged PRs with their payload text, which settles which of two versions is newer."""
+        return staging.stg_pull_requests(self.raw.pull_requests, "payload")
+
+    @cached_property
+    def issue_versions(self) -> DataFrame:
+        """Staged issues with their payload text."""
+        return staging.stg_issues(self.raw.issues, "payload")
+
     @cached_property
     def pr_review_summary(self) -> DataFrame:
         return facts.review_summary(self.stg_reviews, self.settings)

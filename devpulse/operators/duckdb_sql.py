@@ -982,3 +982,141 @@ ORDER BY list_position(['up_to_7_days', 'up_to_30_days', 'up_to_90_days', 'over_
 
 _MODELS["stale_open_prs"] = (STALE_OPEN_PRS_BODY, ("stg_pull_requests",))
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+def _newest_sql(table: str, staged: str, key: str) -> str:
+    return f"""
+SELECT s.* FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY updated_at DESC NULLS LAST, payload DESC) AS version
+  FROM (SELECT s.*, r.payload FROM ({staged}) s POSITIONAL JOIN {table} r)) s
+WHERE version = 1"""
+
+
+EVENTS_BODY = f"""
+SELECT event_id, pr_number, payload->>'event' AS event, CAST(payload->>'created_at' AS TIMESTAMPTZ) AS ts,
+       payload->'requested_reviewer'->>'type' AS kind,
+       {_key("CAST(payload->'requested_reviewer'->>'id' AS BIGINT)", "payload->'requested_reviewer'->>'login'", "payload->'requested_reviewer'->>'email'")} AS k
+FROM (SELECT event_id, pr_number, payload FROM pr_timeline
+      QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY payload DESC) = 1)
+"""
+
+ISSUE_FIRST_RESPONSE_BODY = f"""
+SELECT issue_id, issue_number, created_at, first_response_at,
+       {_hours("created_at", "first_response_at")} AS hours_to_first_response
+FROM (
+  SELECT i.*, (
+    SELECT min(c.ts) FROM (
+      SELECT issue_number AS n, payload->'user'->>'type' AS kind, CAST(payload->>'created_at' AS TIMESTAMPTZ) AS ts,
+             {_key("CAST(payload->'user'->>'id' AS BIGINT)", "payload->'user'->>'login'", "payload->'user'->>'email'")} AS k
+      FROM issue_comments) c
+    WHERE c.n = i.issue_number AND c.kind = 'User' AND c.k IS NOT NULL
+      AND c.k IS DISTINCT FROM i.author_contributor_key) AS first_response_at
+  FROM newest_issues i WHERE author_type = 'User')
+"""
+
+REVIEW_REQUEST_RESPONSE_BODY = f"""
+SELECT event_id, pr_number, k AS reviewer_key, ts AS requested_at, reviewed_at,
+       {_hours("ts", "reviewed_at")} AS hours_to_review,
+       CASE WHEN reviewed_at IS NOT NULL THEN 'reviewed' WHEN removed THEN 'removed' ELSE 'unanswered' END AS outcome
+FROM (
+  SELECT e.*,
+    (SELECT min(r.submitted_at) FROM stg_reviews r
+     WHERE r.pr_number = e.pr_number AND r.reviewer_contributor_key = e.k AND r.submitted_at >= e.ts) AS reviewed_at,
+    EXISTS (SELECT 1 FROM timeline_changes x WHERE x.event = 'review_request_removed'
+            AND x.pr_number = e.pr_number AND x.k = e.k AND x.ts >= e.ts) AS removed
+  FROM timeline_changes e WHERE event = 'review_requested' AND kind = 'User')
+"""
+
+WEEKLY_BACKLOG_BODY = f"""
+SELECT week_start, item_type,
+       count_if(o = week_start) AS opened, count_if(c = week_start) AS closed,
+       count_if(o <= week_start) - count_if(c <= week_start) AS open_at_end
+FROM (
+  WITH items AS (
+    SELECT item_type, CAST(date_trunc('week', {_local("created_at")}) AS DATE) AS o,
+           CAST(date_trunc('week', {_local("closed_at")}) AS DATE) AS c
+    FROM (SELECT 'pull_request' AS item_type, author_type, created_at, closed_at FROM newest_prs WHERE NOT is_draft
+          UNION ALL
+          SELECT CASE WHEN list_contains(label_names, 'Bug') THEN 'bug' ELSE 'other_issue' END,
+                 author_type, created_at, closed_at FROM newest_issues)
+    WHERE author_type = 'User' AND created_at IS NOT NULL),
+  weeks AS (
+    SELECT CAST(unnest(generate_series(DATE '2024-12-30', max(greatest(o, c)), INTERVAL 7 DAY)) AS DATE) AS week_start
+    FROM items),
+  kinds AS (SELECT unnest(['pull_request', 'bug', 'other_issue']) AS item_type)
+  SELECT week_start, kinds.item_type, o, c
+  FROM weeks CROSS JOIN kinds LEFT JOIN items ON items.item_type = kinds.item_type)
+GROUP BY ALL
+"""
+
+CONTRIBUTOR_RETENTION_BODY = f"""
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT k) AS active_contributors, count(DISTINCT k) / cohort_size AS retention
+FROM (
+  WITH active AS (
+    SELECT contributor_key AS k, CAST(date_trunc('month', {_local("activity_at")}) AS DATE) AS m
+    FROM contributor_activity
+    WHERE contributor_type = 'User' AND contributor_key IS NOT NULL AND activity_at IS NOT NULL),
+  cohorts AS (SELECT k, min(m) AS cohort_month FROM active GROUP BY k),
+  sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+  SELECT * FROM active JOIN cohorts USING (k) JOIN sizes USING (cohort_month))
+GROUP BY cohort_month, m, cohort_size
+"""
+
+BUG_SURVIVAL_CURVE_BODY = f"""
+SELECT * FROM (
+WITH bugs AS (
+  SELECT CAST(date_trunc('quarter', {_local("created_at")}) AS DATE) AS q, closed_at IS NOT NULL AS done,
+         greatest(0, {_days("created_at", "coalesce(closed_at, _extracted_at)")}) AS d
+  FROM newest_issues
+  WHERE author_type = 'User' AND list_contains(label_names, 'Bug')
+    AND CAST({_local("created_at")} AS DATE) >= {START}
+    AND (closed_at IS NULL OR (issue_state = 'closed' AND state_reason = 'completed'))),
+steps AS (
+  SELECT q, d, count(*) AS n, (SELECT count(*) FROM bugs b WHERE b.q = a.q AND b.d >= a.d) AS at_risk
+  FROM bugs a WHERE done GROUP BY q, d)
+SELECT q AS creation_quarter, d AS duration_days, n AS closed_bugs, at_risk,
+       (SELECT product(1 - s.n / s.at_risk) FROM steps s WHERE s.q = t.q AND s.d <= t.d) AS share_open
+FROM steps t)
+"""
+
+# Seconds of every PR are dealt out between its change points: each stretch has one draft state.
+CYCLE_TIME_PHASES_BODY = f"""
+SELECT pr_id, pr_number,
+       coalesce(sum(us) FILTER (draft), 0) / 3600000000 AS draft_hours,
+       coalesce(sum(us) FILTER (NOT draft AND NOT reviewed), 0) / 3600000000 AS waiting_hours,
+       coalesce(sum(us) FILTER (NOT draft AND reviewed), 0) / 3600000000 AS reviewed_hours
+FROM (
+  WITH changes AS (SELECT * FROM timeline_changes
+                   WHERE event IN ('convert_to_draft', 'ready_for_review') AND ts IS NOT NULL),
+  prs AS (
+    SELECT p.*, s.first_user_review_at AS r FROM newest_prs p LEFT JOIN pr_review_summary s USING (pr_number)
+    WHERE author_type = 'User' AND NOT is_draft AND {_hours("created_at", "merged_at")} > 0),
+  points AS (
+    SELECT pr_id, created_at AS t FROM prs UNION SELECT pr_id, merged_at FROM prs
+    UNION SELECT pr_id, r FROM prs WHERE r > created_at AND r < merged_at
+    UNION SELECT pr_id, ts FROM prs JOIN changes USING (pr_number) WHERE ts > created_at AND ts < merged_at),
+  stretches AS (
+    SELECT pr_id, t, lead(t) OVER (PARTITION BY pr_id ORDER BY t) AS u FROM points)
+  SELECT p.pr_id, p.pr_number, epoch_us(u) - epoch_us(t) AS us, coalesce(p.r <= t, false) AS reviewed,
+         coalesce(
+           (SELECT arg_max(event, (ts, event_id)) = 'convert_to_draft' FROM changes c
+            WHERE c.pr_number = p.pr_number AND c.ts <= t),
+           (SELECT arg_min(event, (ts, event_id)) = 'ready_for_review' FROM changes c
+            WHERE c.pr_number = p.pr_number),
+           false) AS draft
+  FROM stretches JOIN prs p USING (pr_id) WHERE u IS NOT NULL)
+GROUP BY pr_id, pr_number
+"""
+
+register("newest_prs", _newest_sql("pull_requests", STG_PULL_REQUESTS_SQL, "pr_id"))
+register("newest_issues", _newest_sql("issues", STG_ISSUES_SQL, "issue_id"))
+register("timeline_changes", EVENTS_BODY)
+_HELPERS = _HELPERS + ("newest_prs", "newest_issues", "timeline_changes")
+register("issue_first_response", ISSUE_FIRST_RESPONSE_BODY, "newest_issues")
+register("review_request_response", REVIEW_REQUEST_RESPONSE_BODY, "timeline_changes", "stg_reviews")
+register("weekly_backlog", WEEKLY_BACKLOG_BODY, "newest_prs", "newest_issues")
+register("contributor_retention", CONTRIBUTOR_RETENTION_BODY, "contributor_activity")
+register("bug_survival_curve", BUG_SURVIVAL_CURVE_BODY, "newest_issues")
+register("cycle_time_phases", CYCLE_TIME_PHASES_BODY, "newest_prs", "pr_review_summary", "timeline_changes")
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)

@@ -6,7 +6,7 @@ produced for output only, so no duration depends on the session zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
@@ -92,12 +92,17 @@ def fct_pull_requests(
     )
 
 
-def fct_issues(stg_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Human-authored issues with local times, bug flag, close times and bucket.
+def completed() -> Column:
+    """Whether a staged issue was closed as completed.
 
-    ``is_completed`` is three-valued on purpose: NULL for an issue closed
-    without a reason, false when it is not closed or closed otherwise.
+    Three-valued on purpose: NULL for an issue closed without a reason, false
+    when it is not closed or closed otherwise.
     """
+    return (F.col("issue_state") == F.lit("closed")) & (F.col("state_reason") == F.lit("completed"))
+
+
+def fct_issues(stg_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Human-authored issues with local times, bug flag, close times and bucket."""
     issues = B.filter_human_authors(stg_issues, "author_type", settings)
     hours = hours_between("created_at", "closed_at")
     days = days_between("created_at", "closed_at", settings)
@@ -123,10 +128,7 @@ def fct_issues(stg_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         days.alias("days_to_close"),
         closed.isNotNull().alias("is_resolved"),
         closed.isNull().alias("is_open"),
-        (
-            (F.col("issue_state") == F.lit("closed"))
-            & (F.col("state_reason") == F.lit("completed"))
-        ).alias("is_completed"),
+        completed().alias("is_completed"),
         "_extracted_at",
         resolution_bucket(closed, hours, days, settings).alias("resolution_bucket"),
     )

@@ -33,15 +33,16 @@ def _account(prefix: str, struct: str) -> list:
     ]
 
 
-def stg_pull_requests(raw: DataFrame) -> DataFrame:
-    """Flatten raw PR documents.
+def stg_pull_requests(raw: DataFrame, *keep: str) -> DataFrame:
+    """Flatten raw PR documents; ``keep`` names raw columns to carry along.
 
     Author fields come from ``user``, branches from ``head.ref`` and
     ``base.ref``. Adds the merge flag, the requested-reviewer count (NULL when
     the list is absent), the author's contributor key and label names.
     """
-    j = parse_once(raw, "payload", schemas.PULL_REQUEST, "id", "_extracted_at")
+    j = parse_once(raw, "payload", schemas.PULL_REQUEST, "id", "_extracted_at", *keep)
     return j.select(
+        *keep,
         to_bigint("id").alias("pr_id"),
         to_int("j.number").alias("pr_number"),
         F.col("j.html_url").alias("pr_url"),
@@ -111,11 +112,12 @@ _REACTIONS = [
 ]
 
 
-def stg_issues(raw: DataFrame) -> DataFrame:
-    """Flatten raw issue documents with author, single assignee and reactions."""
-    j = parse_once(raw, "payload", schemas.ISSUE, "id", "_extracted_at")
+def stg_issues(raw: DataFrame, *keep: str) -> DataFrame:
+    """Flatten raw issue documents with author, single assignee and reactions; ``keep`` as for PRs."""
+    j = parse_once(raw, "payload", schemas.ISSUE, "id", "_extracted_at", *keep)
     reactions = F.col("j.reactions")
     return j.select(
+        *keep,
         to_bigint("id").alias("issue_id"),
         to_int("j.number").alias("issue_number"),
         F.col("j.title").alias("issue_title"),

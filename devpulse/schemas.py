@@ -109,6 +109,16 @@ COMMIT = T.StructType(
     ]
 )
 
+COMMENT = T.StructType([T.StructField("created_at", S), T.StructField("user", ACCOUNT)])
+
+TIMELINE_EVENT = T.StructType(
+    [
+        T.StructField("event", S),
+        T.StructField("created_at", S),
+        T.StructField("requested_reviewer", ACCOUNT),
+    ]
+)
+
 # Keys a PR detail document contributes on top of a listed PR document.
 DETAIL_KEYS = (
     "additions",
@@ -130,6 +140,12 @@ RAW_ENVELOPES = {
     "commits": "sha STRING, payload STRING, _extracted_at TIMESTAMP",
 }
 
+# Conversations and state changes, stored like the raw tables but feeding reports only.
+HISTORY_TABLES = {
+    "issue_comments": "comment_id BIGINT, issue_number BIGINT, payload STRING, _extracted_at TIMESTAMP",
+    "pr_timeline": "event_id BIGINT, pr_number BIGINT, payload STRING, _extracted_at TIMESTAMP",
+}
+
 # Landed files: one API page (or detail document) per row, body as JSON text.
 LANDED_FILES = {
     "pr_pages": "page_id BIGINT, fetched_at TIMESTAMP, body STRING",

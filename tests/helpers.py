@@ -12,6 +12,7 @@ import numpy as np
 
 RAW = ("pull_requests", "reviews", "issues", "commits")
 LANDED = ("pr_pages", "pr_details", "review_pages", "issue_pages", "commit_pages")
+HISTORY = ("issue_comments", "pr_timeline")
 
 
 def data_root() -> str:
@@ -25,7 +26,7 @@ def data_dir(name: str) -> str:
 def duck(data: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in RAW + LANDED:
+    for t in RAW + LANDED + HISTORY:
         path = os.path.join(data, f"{t}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
