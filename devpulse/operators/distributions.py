@@ -3,8 +3,9 @@
 Whole-column statistics (least, greatest, a quantile used as a cap) are
 computed once as scalar subqueries: Spark runs each as its own small
 aggregate job and injects the single value into the main plan, so no row is
-collected to the driver and no frame is cross-joined. Histograms and
-densities are then one grouped aggregate each over the values.
+collected to the driver and no frame is cross-joined. Before that, values are
+folded to distinct ones with their multiplicity and kept in the shared folder,
+so the documents behind them are read once however many statistics follow.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.session import ensure_checkpoint_dir
+
 DENSITY_POINTS = 200
 
 
@@ -22,17 +25,23 @@ def values_of(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).cast("double").alias("v"))
 
 
+def folded(values: DataFrame) -> DataFrame:
+    """Distinct values ``v``, NULLs left out, with their number of rows ``n``, computed now."""
+    ensure_checkpoint_dir(values.sparkSession)
+    return values.filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+
 def quantile(values: DataFrame, q: float) -> Column:
-    """Exact quantile of ``v``, interpolated linearly at position (n-1)q."""
-    return values.select(F.percentile("v", q)).scalar()
+    """Exact quantile of folded values, interpolated linearly at position (n-1)q."""
+    return values.select(F.percentile("v", q, F.col("n"))).scalar()
 
 
 def clip_upper(values: DataFrame, cap: Column | float) -> DataFrame:
-    """Replace every value above ``cap`` by ``cap``; no row is dropped."""
+    """Replace every folded value above ``cap`` by ``cap``; none is dropped."""
     cap = cap if isinstance(cap, Column) else F.lit(float(cap))
     v, c = F.col("v"), F.col("cap")
-    bound = values.select("v", cap.alias("cap"))
-    return bound.select(F.when(v > c, c).otherwise(v).alias("v"))
+    bound = values.select("v", "n", cap.alias("cap"))
+    return bound.select(F.when(v > c, c).otherwise(v).alias("v"), "n")
 
 
 def _stats(values: DataFrame) -> Column:
@@ -41,13 +50,16 @@ def _stats(values: DataFrame) -> Column:
     Every reference to a field of it reuses the same subquery, so the values
     are scanned once for all four statistics.
     """
-    v = F.col("v")
+    v, n = F.col("v"), F.col("n")
+    total = F.sum(n).cast("double")
+    squares = F.sum(n * v * v) - F.pow(F.sum(n * v), F.lit(2)) / total
+    deviation = F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), total - 1))
     return values.select(
         F.struct(
-            F.count(v).cast("double").alias("n"),
+            F.coalesce(total, F.lit(0.0)).alias("n"),
             F.min(v).alias("lo"),
             F.max(v).alias("hi"),
-            F.stddev_samp(v).alias("s"),
+            F.when(F.min(v) == F.max(v), 0.0).otherwise(deviation).alias("s"),
         )
     ).scalar()
 
@@ -64,7 +76,7 @@ def _range(stats: Column, widen_equal: bool) -> tuple[Column, Column]:
 
 
 def histogram(values: DataFrame, bins: int) -> DataFrame:
-    """Equal-width histogram of ``v`` from its least to its greatest value.
+    """Equal-width histogram of folded values from the least to the greatest.
 
     Bin i holds lo+(i-1)*width <= v < lo+i*width, the last bin also holds the
     greatest value, and equal least and greatest values widen the range by
@@ -77,8 +89,7 @@ def histogram(values: DataFrame, bins: int) -> DataFrame:
     width = (hi - lo) / F.lit(float(bins))
     # The statistics subquery is bound to one column once, so the per-row
     # expressions below refer to a column instead of repeating the subquery.
-    framed = values.filter(F.col("v").isNotNull()).select("v", stats.alias("st"))
-    framed = framed.select("v", lo.alias("lo"), width.alias("width"))
+    framed = values.select("v", "n", stats.alias("st")).select("v", "n", lo.alias("lo"), width.alias("width"))
     v, lo_c, w = F.col("v"), F.col("lo"), F.col("width")
     guess = F.floor((v - lo_c) / w) + F.lit(1)
     fixed = (
@@ -87,7 +98,7 @@ def histogram(values: DataFrame, bins: int) -> DataFrame:
         .otherwise(guess)
     )
     bin_of = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int")
-    counts = framed.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = framed.groupBy(bin_of.alias("bin")).agg(F.sum("n").alias("count"))
     spark = values.sparkSession
     all_bins = (
         spark.range(1)
@@ -113,20 +124,17 @@ def histogram(values: DataFrame, bins: int) -> DataFrame:
 
 
 def density(values: DataFrame, bins: int, points: int = DENSITY_POINTS) -> DataFrame:
-    """Gaussian kernel density of ``v`` on the count scale of its histogram.
+    """Gaussian kernel density of folded values on the count scale of their histogram.
 
     Bandwidth is Scott's rule, h = s * n^(-1/5) with s the sample standard
     deviation. The curve is evaluated at ``points`` evenly spaced points from
     the least to the greatest value and scaled by n times the bin width, so
-    it overlays a ``bins``-bin histogram. Values are first folded to
-    (value, multiplicity) with a partial aggregate; each distinct value then
-    adds its kernel to every point and the per-point sums are aggregated, so
-    the work is points x distinct values and never a pairing of rows.
+    it overlays a ``bins``-bin histogram. Each distinct value adds its kernel
+    to every point and the per-point sums are aggregated, so the work is
+    points x distinct values and never a pairing of rows.
     No rows when n < 2 or s = 0.
     """
-    v = F.col("v")
-    present = values.filter(v.isNotNull())
-    stats = _stats(present)
+    stats = _stats(values)
     st = F.col("st")
     n, s = st["n"], st["s"]
     lo, hi = _range(st, widen_equal=False)
@@ -134,7 +142,7 @@ def density(values: DataFrame, bins: int, points: int = DENSITY_POINTS) -> DataF
     step = (hi - lo) / F.lit(float(points - 1))
     width = (hi - lo) / F.lit(float(bins))
     norm = width / (h * F.lit(math.sqrt(2.0 * math.pi)))
-    distinct = present.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    distinct = values.groupBy("v").agg(F.sum("n").cast("double").alias("c"))
     # Bind the statistics to columns once; a subquery may not appear inside a
     # lambda, and binding keeps it from being repeated per expression.
     params = (

@@ -122,7 +122,7 @@ def pr_sizes(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def capped_pr_sizes(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    return D.clip_upper(pr_sizes(fct_prs, settings), settings.size_cap_lines)
+    return D.clip_upper(D.folded(pr_sizes(fct_prs, settings)), settings.size_cap_lines)
 
 
 def cycle_hours(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,6 +146,7 @@ def bug_close_hours(fct_issues: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def _capped_at_quantile(values: DataFrame, q: float) -> DataFrame:
+    values = D.folded(values)
     return D.clip_upper(values, D.quantile(values, q))
 
 
@@ -228,29 +229,29 @@ def cycle_time_profile(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def review_wait_profile(fct_prs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Waits capped at their own 95th percentile: cap, count above, capped median."""
-    values = review_waits(fct_prs, settings)
+    values = D.folded(review_waits(fct_prs, settings))
     cap = D.quantile(values, settings.review_wait_quantile)
-    v, c = F.col("v"), F.col("cap")
-    return values.select("v", cap.alias("cap")).agg(
-        F.count(F.lit(1)).alias("n_prs"),
+    v, k = F.col("v"), F.col("cap")
+    return values.select("v", "n", cap.alias("cap")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_prs"),
         cap.cast("double").alias("cap"),
-        F.sum((v > c).cast("bigint")).alias("n_above_cap"),
-        F.median(F.when(v > c, c).otherwise(v)).cast("double").alias("median_capped"),
+        F.sum(F.when(v > k, F.col("n")).otherwise(0)).alias("n_above_cap"),
+        F.percentile(F.least(v, k), 0.5, F.col("n")).alias("median_capped"),
     )
 
 
 def bug_resolution_profile(fct_issues: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Close hours capped at their own 90th percentile: cap, count above, stats."""
-    values = bug_close_hours(fct_issues, settings)
+    values = D.folded(bug_close_hours(fct_issues, settings))
     cap = D.quantile(values, settings.bug_close_quantile)
     v, k = F.col("v"), F.col("cap")
-    c = F.when(v > k, k).otherwise(v)
-    return values.select("v", cap.alias("cap")).agg(
-        F.count(F.lit(1)).alias("n_bugs"),
+    c = F.least(v, k)
+    return values.select("v", "n", cap.alias("cap")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_bugs"),
         cap.cast("double").alias("cap"),
-        F.sum((v > k).cast("bigint")).alias("n_above_cap"),
-        F.median(c).cast("double").alias("median_capped"),
-        F.avg(c).cast("double").alias("mean_capped"),
+        F.sum(F.when(v > k, F.col("n")).otherwise(0)).alias("n_above_cap"),
+        F.percentile(c, 0.5, F.col("n")).alias("median_capped"),
+        (F.sum(c * F.col("n")) / F.sum("n")).alias("mean_capped"),
     )
 
 
@@ -269,12 +270,12 @@ def pr_size_density(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
 
 def cycle_time_histogram(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
     """30-bin histogram of cycle hours under the outlier cutoff."""
-    return D.histogram(cycle_hours(fct_prs, settings), HOURS_BINS)
+    return D.histogram(D.folded(cycle_hours(fct_prs, settings)), HOURS_BINS)
 
 
 def cycle_time_density(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:
     """Kernel density of cycle hours on the 30-bin histogram's count scale."""
-    return D.density(cycle_hours(fct_prs, settings), HOURS_BINS)
+    return D.density(D.folded(cycle_hours(fct_prs, settings)), HOURS_BINS)
 
 
 def review_wait_histogram(fct_prs, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from devpulse.session import run_id, shared_dir
 
 LAYERS = ("raw", "staging", "intermediate", "marts", "kpi", "reports", "tests")
+#: Added to the name of a table while one with other columns takes its place.
+SET_ASIDE = "__replaced"
 
 
 def _shape(schema) -> list[tuple[str, str]]:
@@ -55,9 +57,18 @@ class Warehouse:
         return f"`{self.schema(layer)}`.`{name}`"
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.schema(layer)}.{name}")
+        """Whether the table exists; one set aside by a run that stopped before replacing it comes back."""
+        found = self.spark.catalog.tableExists(f"{self.schema(layer)}.{name}")
+        if not found and self.spark.catalog.tableExists(f"{self.schema(layer)}.{name}{SET_ASIDE}"):
+            self._rename(layer, name + SET_ASIDE, name)
+            return True
+        return found
+
+    def _rename(self, layer: str, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, old)} RENAME TO {self.qualified(layer, new)}")
 
     def table(self, layer: str, name: str) -> DataFrame:
+        self.exists(layer, name)
         return self.spark.table(self.qualified(layer, name))
 
     def tables(self, layer: str) -> list[str]:
@@ -78,16 +89,21 @@ class Warehouse:
         path = f"{self.root}/{layer}/{name}/v-{run_id()}"
         df.write.mode("errorifexists").parquet(path)
         qualified = self.qualified(layer, name)
-        if self.exists(layer, name):
+        replaced = self.exists(layer, name)
+        if replaced:
             current = self.spark.table(qualified).schema
             if _shape(current) == _shape(df.schema):
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(qualified)
                 return self.spark.table(qualified)
-            self.spark.sql(f"DROP TABLE {qualified}")
+            # Columns changed: the old table stays under another name until the new one is there.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name + SET_ASIDE)}")
+            self._rename(layer, name, name + SET_ASIDE)
         self.spark.catalog.createTable(
             f"{self.schema(layer)}.{name}", path=path, source="parquet", schema=df.schema
         )
+        if replaced:
+            self.spark.sql(f"DROP TABLE {self.qualified(layer, name + SET_ASIDE)}")
         return self.spark.table(qualified)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:

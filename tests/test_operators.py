@@ -43,23 +43,23 @@ def _brute_hist(xs, bins):
     ],
 )
 def test_histogram_matches_bin_definition(spark, xs):
-    got = D.histogram(_values(spark, xs), 7).collect()
+    got = D.histogram(D.folded(_values(spark, xs)), 7).collect()
     assert [r["bin"] for r in got] == list(range(1, 8))
     assert [r["count"] for r in got] == _brute_hist(xs, 7)
     assert sum(r["count"] for r in got) == len(xs)
 
 
 def test_histogram_and_density_of_nothing(spark):
-    empty = _values(spark, [])
+    empty = D.folded(_values(spark, []))
     assert D.histogram(empty, 30).count() == 0
     assert D.density(empty, 30).count() == 0
-    assert D.density(_values(spark, [3.0, 3.0]), 30).count() == 0
+    assert D.density(D.folded(_values(spark, [3.0, 3.0])), 30).count() == 0
 
 
 def test_density_matches_direct_sum(spark):
     rnd = random.Random(7)
     xs = [float(rnd.randint(0, 50)) for _ in range(200)]
-    got = D.density(_values(spark, xs), 30).collect()
+    got = D.density(D.folded(_values(spark, xs)), 30).collect()
     n = len(xs)
     mean = sum(xs) / n
     s = math.sqrt(sum((x - mean) ** 2 for x in xs) / (n - 1))

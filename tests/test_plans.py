@@ -83,3 +83,9 @@ def test_landed_pages_and_documents_parse_once(spark, data_root):
         assert "get_json_object" not in plan and "json_object_keys" not in plan, name
     # One parse of each page and one of each listed document.
     assert _plan(jobs.prs_updated_since(spark, d)).count("from_json(") == 2
+
+
+def test_distributions_do_not_parse_payloads_again(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for name in ("bug_resolution_density", "bug_resolution_profile", "pr_size_histogram", "review_wait_density"):
+        assert "from_json(" not in _plan(getattr(jobs, name)(spark, d)), name

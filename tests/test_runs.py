@@ -5,6 +5,8 @@ import json
 import os
 from collections import Counter
 
+import pytest
+
 from devpulse import jobs
 from devpulse.config import Settings
 from devpulse.operators import drift
@@ -116,3 +118,15 @@ def test_freshness_follows_the_reporting_time(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     later = Settings(as_of=dt.datetime(2036, 3, 1, tzinfo=dt.timezone.utc))
     assert _rows(jobs.source_freshness(spark, d)) != _rows(jobs.source_freshness(spark, d, later))
+
+
+def test_table_with_changed_columns_survives_a_stop(spark):
+    wh = _fresh_warehouse(spark, "columns")
+    wh.publish_table(spark.range(3), "marts", "numbers")
+    with pytest.MonkeyPatch.context() as stopped:
+        stopped.setattr(type(spark.catalog), "createTable", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.publish_table(spark.range(5).withColumnRenamed("id", "n"), "marts", "numbers")
+    assert wh.table("marts", "numbers").count() == 3
+    assert wh.publish_table(spark.range(5).withColumnRenamed("id", "n"), "marts", "numbers").columns == ["n"]
+    assert wh.tables("marts") == ["numbers"]
