@@ -11,6 +11,8 @@ expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -83,25 +85,39 @@ def label_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", label).filter("label is not null")
 
 
+def training_sample(labelled: DataFrame) -> DataFrame:
+    """At most half of ``SAMPLE_ROWS`` findings of each label, chosen by a hash of where they stand, with a ``weight``.
+
+    Equal findings are chosen one by one, not as a block. Weights give both labels the
+    same say, however many findings each has.
+    """
+    place = F.xxhash64("doc_id", "place", "value", "before", "after")
+    parts = [labelled.filter(F.col("label") == kind).orderBy(place).limit(SAMPLE_ROWS // 2) for kind in (0.0, 1.0)]
+    sample = reduce(DataFrame.unionByName, [p.select("label", *FEATURES) for p in parts]).checkpoint()
+    counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    weight = reduce(lambda rest, k: F.when(F.col("label") == k, sum(counts.values()) / len(counts) / counts[k]).otherwise(rest), counts, F.lit(1.0))
+    return sample.withColumn("weight", weight)
+
+
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Credentials in ``docs`` (``doc_id``, ``text``) that the forest takes for real.
 
     ``labelled`` has findings with the columns of :func:`with_features` and
-    ``label``; without it they are taken from ``docs``. The forest is fitted on at most
-    ``SAMPLE_ROWS`` of them, chosen by a hash. Returns ``doc_id``, ``place``
+    ``label``; without it they are taken from ``docs``. The forest is fitted on their
+    :func:`training_sample`. Returns ``doc_id``, ``place``
     (number among the document's candidates), ``value``, ``before``, ``after`` and
     ``probability``. Null and empty texts have none. If the labelled findings are
     all of one kind there is nothing to tell apart, and all candidates share that kind.
     """
     found = with_features(candidates(docs)).checkpoint()
     labelled = label_findings(found) if labelled is None else labelled
-    sample = labelled.select("label", *FEATURES).orderBy(F.xxhash64("label", *FEATURES)).limit(SAMPLE_ROWS).checkpoint()
+    sample = training_sample(labelled)
     kinds = {r.label for r in sample.select("label").distinct().collect()}
     kept = ["doc_id", "place", "value", "before", "after"]
     if len(kinds) < 2:
         return found.select(*kept, F.lit(1.0 if 1.0 in kinds else 0.0).alias("probability")).filter("probability > 0.5")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=3, featureSubsetStrategy="sqrt").fit(assembler.transform(sample))
+    forest = RandomForestClassifier(weightCol="weight", numTrees=20, maxDepth=6, seed=3, featureSubsetStrategy="sqrt").fit(assembler.transform(sample))
     judged = forest.transform(assembler.transform(found)).select(*kept, vector_to_array("probability")[1].alias("probability"))
     return judged.filter("probability > 0.5")
 

@@ -229,6 +229,13 @@ def test_secrets_are_found_and_masked_and_numbers_stay(spark, docs, nothing):
     assert secrets.find_secrets(nothing).count() == 0
 
 
+def test_many_equal_findings_leave_room_for_both_labels(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "SAMPLE_ROWS", 40)
+    texts = [f"see {'7' * n} there" for n in range(16, 26) for _ in range(60)] + ['token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"'] * 30
+    made = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id for r in secrets.find_secrets(made).collect()} == set(range(600, 630))
+
+
 def test_urls_are_judged_by_listed_then_mined_rules(spark):
     rules = [url_rules.HostRule("good.com", "/", "allow"), url_rules.HostRule("good.com", "/bets/", "block"), url_rules.HostRule("bad.net", "/", "block")]
     urls = [f"http://a{i % 7}.good.com/{x}/{i}" for i in range(100) for x in ("news", "bets")] + [f"https://bad.net/casino/{i}" for i in range(50)]
