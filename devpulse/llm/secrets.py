@@ -1,10 +1,10 @@
 """Find credentials in texts and drop false positives with a random forest.
 
-Any long run of letters, digits and a few signs that holds a digit is a
-candidate. Where the text around it settles what it is (a value assigned to the name
+Every value assigned to the name of a credential is a candidate, and so is any long
+run of letters, digits and a few signs that holds a digit. Where the text around it settles what it is (a value assigned to the name
 of a credential, a plain number, part of a path), the candidate is a labelled
 finding. A forest learns from these how credentials look and judges all
-candidates by their length, changes between kinds of characters, dictionary
+candidates by their length, kinds of characters and changes between them, dictionary
 words in them, path signs and neighbouring words. Everything runs as Spark
 expressions.
 """
@@ -19,11 +19,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
-MARK = "\u0001"
+#: Separates candidates from the text around them; the text's own ones are kept as a character that Unicode leaves to programs.
+MARK, KEPT = "\u0001", "\ufdd0"
+#: Characters from which a run is a candidate by itself.
+LONG = 16
 #: Names that credentials are assigned to.
-NAMES = "token|secret|passw(or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer"
-ASSIGNED = rf"(?i)({NAMES})[\"']?\s*[=:]\s*[\"']?$"
+NAMES = "token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|secret)_?-?key|credential|auth|bearer"
+ASSIGN = rf"(?i:{NAMES})\\?[\"']?\h*[=:](?!:)=*+>?"
+ASSIGNED = rf"{ASSIGN}\s*\\?[\"']?$"
+#: What quotes hold, by the kind of opening quote.
+QUOTED = (
+    r"(?<=[^\\]\")(?:[^\"\\\r\n]|\\.)++(?=\")", r"(?<=[^\\]')(?:[^'\\\r\n]|\\.)++(?=')", r"(?<=\\[\"'])[^\"'\\\r\n]++(?=\\[\"'])",
+)
+#: Without quotes a value ends before white space, closing punctuation and the next setting.
+BARE = r"(?!\\?[\"'])(?:(?![;&,]\h*[\"']?[\w.-]++[\"']?\h*[=:]|[,;.)\]}>\"'`]*+(?:\s|$))\S)++"
+RUN = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?:(?!{ASSIGN}\h*\S)[A-Za-z0-9+/_=-]){{{LONG},}}+"
+CANDIDATE = rf"({ASSIGN}\h*\\?[\"']?)({'|'.join(QUOTED)}|{BARE})|({RUN})"
+#: What stands where a credential would: constants, placeholders, masks and sentences; without quotes also calls and look-ups.
+STAND_IN = (
+    r"(?i)^(?:null|none|nil|undefined|true|false|yes|no|required|optional|string|hidden|redacted|change_?me|your[_ -].*"
+    r"|\$\{.*|(?-i:\$[A-Z_]+)|<.*|\{\{.*|([*x.])\1{2,}|(?:\S++\s++){7}.*)$"
+)
+LOOK_UP = r"^[A-Za-z_][\w.]*[(\[]"
 #: Words that identifiers, addresses and file names are made of.
 DICTIONARY = (
     "account", "archive", "article", "assets", "build", "category", "config", "content", "data", "default", "document", "download",
@@ -35,15 +52,20 @@ DICTIONARY = (
 AROUND = 40
 #: Most labelled findings that the forest is fitted on.
 SAMPLE_ROWS = 20_000
-FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "slashes", "dots_around", "assigned", "quoted", "named_before", "named_after")
+FEATURES = (
+    "length", "changes", "digits", "capitals", "signs", "dictionary", "slashes", "dots_around", "assigned", "quoted", "named_before", "named_after",
+    "stands_in",
+)
+
+
+def _cut(text: Column) -> Column:
+    """The text in pieces, of which every second one is a candidate."""
+    return F.split(F.regexp_replace(F.translate(text, MARK, KEPT), CANDIDATE, f"$1{MARK}$2$3{MARK}"), MARK)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate with its place among the document's candidates and the text around it."""
-    text = F.translate("text", MARK, " ")
-    cut = docs.filter(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", F.split(F.regexp_replace(text, CANDIDATE, f"{MARK}$0{MARK}"), MARK).alias("cut")
-    )
+    cut = docs.filter(F.col("text").rlike(CANDIDATE)).select("doc_id", _cut(F.col("text")).alias("cut"))
     each = F.transform(
         F.sequence(F.lit(1), F.size("cut") - 1, F.lit(2)),
         lambda i: F.struct(
@@ -67,13 +89,15 @@ def with_features(found: DataFrame) -> DataFrame:
         "changes": F.regexp_count("value", F.lit(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])")) / F.length("value"),
         "digits": _share("[0-9]"),
         "capitals": _share("[A-Z]"),
+        "signs": _share("[^A-Za-z0-9]"),
         "dictionary": _share(f"(?i)({'|'.join(DICTIONARY)})"),
         "slashes": _share("[/_-]"),
         "dots_around": (before.rlike(r"[.@/\\]$") | after.rlike(r"^[.@/\\]\w")).cast("double"),
-        "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
+        "assigned": before.rlike(r"[=:]>?\s*\\?[\"']?$").cast("double"),
         "quoted": (before.rlike("[\"']$") & after.rlike("^[\"']")).cast("double"),
         "named_before": before.rlike(f"(?i)({NAMES})").cast("double"),
         "named_after": after.rlike(f"(?i)({NAMES})").cast("double"),
+        "stands_in": (F.col("value").rlike(STAND_IN) | (F.col("value").rlike(LOOK_UP) & ~before.rlike("[\"']$"))).cast("double"),
     }
     return found.withColumns(features)
 
@@ -81,8 +105,9 @@ def with_features(found: DataFrame) -> DataFrame:
 def label_findings(found: DataFrame) -> DataFrame:
     """Findings whose surroundings settle them, with ``label`` 1 for credentials and 0 for others."""
     path = F.col("before").rlike(r"[/\\.@]$") | F.col("value").rlike("/.*/")
-    label = F.when(F.col("before").rlike(ASSIGNED), 1.0).when(F.col("value").rlike("^[0-9]+$") | path | (F.col("dictionary") > 0.5), 0.0)
-    return found.withColumn("label", label).filter("label is not null")
+    assigned = F.when(F.col("before").rlike(ASSIGNED), 1 - F.col("stands_in"))
+    other = F.when(F.col("value").rlike("^[0-9]+$") | path | (F.col("dictionary") > 0.5), 0.0)
+    return found.withColumn("label", F.coalesce(assigned, other)).filter("label is not null")
 
 
 def training_sample(labelled: DataFrame) -> DataFrame:
@@ -123,7 +148,15 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def redact(docs: DataFrame, secrets: DataFrame, by: str = "[secret]") -> DataFrame:
-    """``docs`` with every found value in ``text`` replaced; other rows and columns stay as they are."""
+    """``docs`` with the found values in ``text`` replaced; other rows and columns stay as they are.
+
+    Values of ``LONG`` characters or more are replaced wherever the document repeats
+    them, shorter ones, which may be common words, only where they are candidates.
+    """
     values = secrets.groupBy("doc_id").agg(F.collect_set("value").alias("_values"))
-    clean = F.aggregate(F.array_sort("_values", lambda a, b: F.length(b) - F.length(a)), F.col("text"), lambda t, v: F.replace(t, v, F.lit(by)))
+    pieces = F.transform(_cut(F.col("text")), lambda p, i: F.when((i % 2 == 1) & F.array_contains("_values", p), F.lit(by)).otherwise(p))
+    joined = F.array_join(pieces, "")
+    masked = F.when(F.contains("text", F.lit(MARK)), F.translate(joined, KEPT, MARK)).otherwise(joined)
+    long = F.array_sort(F.filter("_values", lambda v: F.length(v) >= LONG), lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(long, masked, lambda t, v: F.replace(t, v, F.lit(by)))
     return docs.join(values, "doc_id", "left").withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

@@ -236,6 +236,23 @@ def test_many_equal_findings_leave_room_for_both_labels(spark, monkeypatch):
     assert {r.doc_id for r in secrets.find_secrets(made).collect()} == set(range(600, 630))
 
 
+def test_assigned_values_of_any_form_are_found_and_masked_in_place(spark):
+    forms = {
+        "password = hunter2, he said": "hunter2", 'password: "correct horse" or a correct horse': "correct horse", "DB_PASSWORD=a!b$c@d&e;f": "a!b$c@d&e;f",
+        "app1_long_prefix_password=swordfish": "swordfish", "secret_key = 'z#9(x\\'q'": "z#9(x\\'q", '{\\"pwd\\": \\"no-digit\\"}': "no-digit",
+        "http://x.org/?token=ab1&page=2": "ab1", '{"api_key":"k","user":"k"}': "k", "auth => Pa55\u0001w (set)": "Pa55\u0001w", "Server=a;Pwd=b%c;Database=d": "b%c",
+    }
+    stand_ins = ["password = null", "token: ${TOKEN}", 'secret = os.environ["SECRET"]', 'password = ""', "auth::login 1234567890123456", "the token was lost"]
+    texts = [*forms, *stand_ins * 5]
+    made = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS)
+    masked = {r.doc_id: r.text for r in secrets.redact(made, secrets.find_secrets(made)).collect()}
+    once = []
+    for t, v in forms.items():
+        at = t.index(v, re.search("[=:]", t).start())
+        once.append(f"{t[:at]}[secret]{t[at + len(v):]}")
+    assert [masked[i] for i in range(len(texts))] == once + texts[len(forms) :]
+
+
 def test_urls_are_judged_by_listed_then_mined_rules(spark):
     rules = [url_rules.HostRule("good.com", "/", "allow"), url_rules.HostRule("good.com", "/bets/", "block"), url_rules.HostRule("bad.net", "/", "block")]
     urls = [f"http://a{i % 7}.good.com/{x}/{i}" for i in range(100) for x in ("news", "bets")] + [f"https://bad.net/casino/{i}" for i in range(50)]
