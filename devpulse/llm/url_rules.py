@@ -1,7 +1,9 @@
 """Judge URLs by host rules and by association rules mined from the URLs they label.
 
 Listed rules decide the hosts they name. For the rest, frequent combinations of
-URL tokens that go with one verdict become rules of their own. A mined rule is
+URL tokens that go with one verdict become rules of their own. Tokens that the listed
+rules name take no part: with them a verdict follows from the list itself and says
+nothing about other hosts. A mined rule is
 stored under its rarest token only, so a URL meets just the rules that its own tokens
 lead to.
 """
@@ -38,15 +40,24 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, CAPITALS, SMALL), F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_tokens(host: Column, path: Column) -> Column:
+    """Distinct words of a URL, in small letters."""
+    words = F.array_distinct(F.split(F.lower(F.concat_ws("/", host, path)), r"[^\p{L}\p{N}]+"))
+    return F.array_remove(words, "")
+
+
 def mine_rules(judged: DataFrame) -> DataFrame:
     """Token combinations that go with a verdict: ``tokens``, ``verdict``, ``confidence``, ``support`` and ``key``.
 
     ``judged`` has ``tokens`` (distinct) and ``verdict``. ``key`` is the rarest of the rule's tokens.
+    A rule has to err less than half as often as its verdict would on all of ``judged``, so tokens
+    that merely go with most URLs make none.
     """
     verdict = F.concat(F.lit("="), "verdict")  # no token holds an equals sign
     baskets = judged.select(F.concat("tokens", F.array(verdict)).alias("items"))
     model = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
-    rules = model.associationRules.filter(F.col("consequent")[0].startswith("=") & ~F.exists("antecedent", lambda t: t.startswith("=")))
+    share = F.col("confidence") / F.col("lift")  # of the verdict among all
+    rules = model.associationRules.filter(1 - F.col("confidence") < (1 - share) / 2).filter(F.col("consequent")[0].startswith("=") & ~F.exists("antecedent", lambda t: t.startswith("=")))
     rules = rules.select(
         F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support"
     )
@@ -71,8 +82,9 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], otherwise: str = "allow"
         none = F.lit(None).cast("string")
         return reduce(lambda rest, r: F.when(r.fits(), F.lit(r.host + r.path if value == "rule" else r.verdict)).otherwise(rest), reversed(longest), none)
 
-    words = F.array_distinct(F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^\p{L}\p{N}]+"))
-    urls = urls.select("*", listed("rule").alias("rule"), listed("verdict").alias("verdict"), F.array_remove(words, "").alias("tokens"))
+    named = F.flatten(F.array(*(url_tokens(F.lit(r.host), F.lit(r.path)) for r in rules)))
+    tokens = F.array_except(url_tokens(F.col("host"), F.col("path")), named)
+    urls = urls.select("*", listed("rule").alias("rule"), listed("verdict").alias("verdict"), tokens.alias("tokens"))
     mined = mine_rules(urls.filter("rule is not null")).select(
         F.col("tokens").alias("needed"), F.col("verdict").alias("mined"), "confidence", "support", "key"
     )

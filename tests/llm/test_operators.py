@@ -267,3 +267,13 @@ def test_urls_are_judged_by_listed_then_mined_rules(spark):
     rows = url_rules.judge_urls(pages, rules).filter(F.col("page_id") >= len(urls)).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in rows] == list(asked.values())
     assert url_rules.judge_urls(pages.filter("false"), rules).count() == 0
+
+
+def test_words_of_the_list_and_of_most_urls_make_no_rules(spark):
+    rules = [url_rules.HostRule("com", "/", "allow"), url_rules.HostRule("net", "/es/", "block")]
+    urls = [f"http://a.shop.com/en/{i}{'.html' * (i < 15)}" for i in range(60)] + [f"http://a.shop.net/es/{i}{'.html' * (i < 45)}" for i in range(100)]
+    asked = ["http://b.other.net/en/x", "http://b.other.org/es/x", "http://b.other.org/de/x.html"]
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string")
+    assert {r.verdict for r in url_rules.judge_urls(pages, rules).filter("rule is null").collect()} == {"allow"}
+    blocked = url_rules.judge_urls(pages, rules[1:]).filter("rule is null and verdict = 'block'")
+    assert blocked.count() == 0  # one verdict alone tells nothing apart
