@@ -24,15 +24,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of the least id of each group that shares four fifths of its five-word shingles."""
-    groups = jaccard.similar_groups(docs, width=5, percent=80)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document of the least id of each group that shares four fifths of its five-word shingles.
+
+    Of rows that repeat both id and text one stays. Rows without an id all stay.
+    """
+    groups = jaccard.similar_groups(docs.filter("doc_id is not null"), width=5, percent=80)
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item."""
-    hits = decontaminate.benchmark_hits(docs, scan_table(spark, data_dir, "benchmark"))
-    return docs.join(hits.filter(F.size("items") > 0).select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that repeat ten words in a row of a benchmark item; those without an id go by a hash of their text."""
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    hits = decontaminate.benchmark_hits(docs.select(key.alias("doc_id"), "text"), scan_table(spark, data_dir, "benchmark"))
+    return docs.join(hits.filter(F.size("items") > 0).select(F.col("doc_id").alias("_leak")), key == F.col("_leak"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -152,11 +152,13 @@ def redact(docs: DataFrame, secrets: DataFrame, by: str = "[secret]") -> DataFra
 
     Values of ``LONG`` characters or more are replaced wherever the document repeats
     them, shorter ones, which may be common words, only where they are candidates.
+    Documents without an id share what was found in any of them.
     """
-    values = secrets.groupBy("doc_id").agg(F.collect_set("value").alias("_values"))
+    values = secrets.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_values"))
     pieces = F.transform(_cut(F.col("text")), lambda p, i: F.when((i % 2 == 1) & F.array_contains("_values", p), F.lit(by)).otherwise(p))
     joined = F.array_join(pieces, "")
     masked = F.when(F.contains("text", F.lit(MARK)), F.translate(joined, KEPT, MARK)).otherwise(joined)
     long = F.array_sort(F.filter("_values", lambda v: F.length(v) >= LONG), lambda a, b: F.length(b) - F.length(a))
     clean = F.aggregate(long, masked, lambda t, v: F.replace(t, v, F.lit(by)))
-    return docs.join(values, "doc_id", "left").withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    found = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return found.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from devpulse.llm import (
     decontaminate,
     embeddings,
@@ -277,3 +278,20 @@ def test_words_of_the_list_and_of_most_urls_make_no_rules(spark):
     assert {r.verdict for r in url_rules.judge_urls(pages, rules).filter("rule is null").collect()} == {"allow"}
     blocked = url_rules.judge_urls(pages, rules[1:]).filter("rule is null and verdict = 'block'")
     assert blocked.count() == 0  # one verdict alone tells nothing apart
+
+
+def test_repeated_rows_stay_once_and_rows_without_id_stay_and_are_masked(spark):
+    a, b = prose(40), prose(40)
+    rows = [(1, a, 0.0), (1, a, 0.0), (2, a, 0.0), (3, b, 0.0), (3, b, 0.0), (None, a, 0.0), (None, 'password = "hunter2"', 0.0)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[3], rows[5], rows[6]])
+    masked = secrets.redact(kept, secrets.find_secrets(kept))
+    assert {r.text for r in masked.filter("doc_id is null").collect()} == {a, 'password = "[secret]"'}
+
+
+def test_benchmark_leaks_without_id_are_dropped_alone(spark, tmp_path):
+    leak = prose(20)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"so {leak}", 0.0), (None, prose(30), 0.0), (None, None, 0.0), (4, leak, 0.0), (5, prose(30), 0.0)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[1], rows[2], rows[4]])
