@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from devpulse.llm import (
     decontaminate,
     embeddings,
+    filter_audit,
     jaccard,
     language_model,
     packing,
+    pieces,
     quality,
     secrets,
     token_counts,
@@ -105,3 +107,17 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of vectors of one label with a cosine of 0.93 or more, one of each group kept."""
     found = embeddings.similar_vectors(scan_table(spark, data_dir, "embeddings"), cosine=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def encode_with_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document in a sentencepiece vocabulary, with checksums of its ids and of what they decode to."""
+    found = pieces.encode_pieces(scan_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and in every order."""
+    return filter_audit.audit_filters(scan_table(spark, data_dir, "documents"), scan_table(spark, data_dir, "labels"))
