@@ -385,42 +385,50 @@ def extract_load_all(spark: SparkSession, data_dir: str, settings: Settings = DE
     return extract.extract_load_all(spark, wh, landed(spark, data_dir), settings.as_of, settings)
 
 
-def _upsert(spark, data_dir, settings: Settings, table: str, landed_files: Landed) -> DataFrame:
-    """Publish a merge as the raw table's merged version and return it as written.
+def live_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse whose raw tables start as those in ``data_dir`` and keep every later merge.
 
-    The merged table keeps the bookkeeping columns (``source``, update time).
+    It is apart from the one that other jobs write to.
     """
-    merged = upsert.merge_table(table, Raw.load(prepare(spark), data_dir), landed_files, settings)
+    return Warehouse.in_shared_dir(spark, warehouse(spark, data_dir).namespace + "_live")
+
+
+def _upsert(spark, data_dir, settings: Settings, table: str) -> DataFrame:
+    """Merge landed documents into a raw table in place and return the table with its bookkeeping columns."""
+    seed = Raw.load(prepare(spark), data_dir)
+    files = landed(spark, data_dir)
+    return upsert.upsert_in_place(live_warehouse(spark, data_dir), seed, files, (table,), settings)[table]
+
+
+def _merged_arrivals(spark, data_dir, settings: Settings, table: str, files: Landed) -> DataFrame:
+    """Publish a raw table of ``data_dir`` with all arrivals of a continuous load merged in."""
+    merged = upsert.merge_table(table, Raw.load(prepare(spark), data_dir), files, settings)
     return warehouse(spark, data_dir).publish_table(merged, "raw", f"{table}_merged")
 
 
 def upsert_raw_pull_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge landed PRs into the stored raw PRs, newest version per id."""
-    return _upsert(spark, data_dir, settings, "pull_requests", landed(spark, data_dir))
+    return _upsert(spark, data_dir, settings, "pull_requests")
 
 
 def upsert_raw_issues(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the landed issue feed into the stored raw issues."""
-    return _upsert(spark, data_dir, settings, "issues", landed(spark, data_dir))
+    return _upsert(spark, data_dir, settings, "issues")
 
 
 def upsert_raw_reviews(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge landed reviews into the stored raw reviews; refetched ones replace."""
-    return _upsert(spark, data_dir, settings, "reviews", landed(spark, data_dir))
+    return _upsert(spark, data_dir, settings, "reviews")
 
 
 def upsert_raw_commits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append landed commits the stored raw commits lack."""
-    return _upsert(spark, data_dir, settings, "commits", landed(spark, data_dir))
+    return _upsert(spark, data_dir, settings, "commits")
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge landed files into the warehouse's raw tables, rebuild and test the models, return the KPIs.
-
-    The warehouse is apart from the one that single jobs write to. Its raw
-    tables start as those in ``data_dir`` and keep every later merge.
-    """
-    wh = Warehouse.in_shared_dir(spark, warehouse(spark, data_dir).namespace + "_live")
+    """Merge landed files into the warehouse's raw tables, rebuild and test the models, return the KPIs."""
+    wh = live_warehouse(spark, data_dir)
     seed = Raw.load(prepare(spark), data_dir)
     return refresh.refresh_warehouse(spark, wh, seed, landed(spark, data_dir), settings)
 
@@ -442,13 +450,13 @@ def _arrived(spark: SparkSession, data_dir: str, job: str, *feeds: str) -> Lande
 def stream_landed_pull_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Continuous load of PR pages and details into the merged raw PR table."""
     files = _arrived(spark, data_dir, "pull_requests", "pr_pages", "pr_details")
-    return _upsert(spark, data_dir, settings, "pull_requests", files)
+    return _merged_arrivals(spark, data_dir, settings, "pull_requests", files)
 
 
 def stream_landed_issues(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Continuous load of the issue feed into the merged raw issue table."""
     files = _arrived(spark, data_dir, "issues", "issue_pages")
-    return _upsert(spark, data_dir, settings, "issues", files)
+    return _merged_arrivals(spark, data_dir, settings, "issues", files)
 
 
 def streaming_review_kpi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

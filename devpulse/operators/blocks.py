@@ -66,17 +66,19 @@ def filter_trailing_months(df: DataFrame, column: str, months: int, as_of: dt.da
 
 
 def latest_per_key(
-    df: DataFrame, key: str, order: list[Column], carry: list[str]
+    df: DataFrame, key: str, order: list[Column | str], carry: list[str]
 ) -> DataFrame:
     """One row per key: the ``carry`` columns of the row greatest by ``order``.
 
+    A column that is both carried and named in ``order`` travels once.
+
     A ``max`` over an ordered struct (NULL lowest in every position), so the
     work is a partially aggregated group-by: a key with a third of all rows
     is folded inside each task and never sorted whole in one task, as a
     ``row_number`` window would.
     """
-    ranks = [o.alias(f"_rank{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*ranks, *[F.col(c) for c in carry])).alias("_best")
+    ranks = [F.col(o) if isinstance(o, str) else o.alias(f"_rank{i}") for i, o in enumerate(order)]
+    best = F.max(F.struct(*ranks, *[F.col(c) for c in carry if c not in [o for o in order if isinstance(o, str)]])).alias("_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in carry])
 
 

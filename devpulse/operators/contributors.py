@@ -17,80 +17,55 @@ ROLES = ("pr_author", "reviewer", "issue_author", "assignee", "commit_author", "
 
 
 
-def _appearance(role: str, key: str, kind: str, gid: str, login: str, at: str) -> Column:
-    return F.struct(
-        F.lit(role).alias("role"),
-        F.col(key).alias("contributor_key"),
-        F.col(kind).alias("contributor_type"),
-        F.col(gid).alias("github_id"),
-        F.col(login).alias("login"),
-        F.col(at).alias("activity_at"),
+def _appearance(role: str, who: str, at: str) -> str:
+    """An appearance in a role, from the staged columns whose names begin with ``who``."""
+    return (
+        f"struct('{role}' AS role, {who}_contributor_key AS contributor_key, {who}_type AS contributor_type,"
+        f" {who}_id AS github_id, {who}_login AS login, {at} AS activity_at)"
     )
 
 
+def activity_sql(prs: str, reviews: str, issues: str, commits: str) -> str:
+    """Every appearance of a contributor, repeats kept, from the four staging models.
+
+    Issues and commits each yield two roles from one scan: the two appearances are built as
+    an array and inlined, so each payload is parsed once. Assignee rows exist only for issues
+    with an assignee key; rows of other roles stay even when their key is NULL.
+    """
+    return f"""
+SELECT inline(array({_appearance('pr_author', 'author', 'created_at')})) FROM {prs}
+UNION ALL
+SELECT inline(array({_appearance('reviewer', 'reviewer', 'submitted_at')})) FROM {reviews}
+UNION ALL
+SELECT inline(filter(
+  array({_appearance('issue_author', 'author', 'created_at')}, {_appearance('assignee', 'assignee', 'created_at')}),
+  a -> a.role != 'assignee' OR a.contributor_key IS NOT NULL
+)) FROM {issues}
+UNION ALL
+SELECT inline(array({_appearance('commit_author', 'author', 'authored_at')}, {_appearance('committer', 'committer', 'committed_at')})) FROM {commits}"""
+
+
+def spine_sql(activity: str) -> str:
+    """One row per key with the attributes and time of its latest activity.
+
+    NULL orders below every value, so the greatest struct has the greatest time and, among
+    equal times, the greatest login, then type, then id, each with NULLs last.
+    """
+    return f"""
+SELECT contributor_key, latest.contributor_type AS contributor_type, latest.github_id AS github_id, latest.login AS login,
+  latest.activity_at AS last_activity_at
+FROM (
+  SELECT contributor_key, max(struct(activity_at, login, contributor_type, github_id)) AS latest
+  FROM {activity} WHERE contributor_key IS NOT NULL GROUP BY contributor_key
+)"""
+
+
 def contributor_activity(
     stg_prs: DataFrame, stg_reviews: DataFrame, stg_issues: DataFrame, stg_commits: DataFrame
 ) -> DataFrame:
-    """Every appearance of a contributor, repeats kept (``UNION ALL`` of six roles).
-
-    Issues and commits each yield two roles from one scan: the two
-    appearances are built as an array and inlined, so each payload is parsed
-    once. Assignee rows exist only for issues with an assignee key; rows of
-    other roles stay even when their key is NULL.
-    """
-    prs = stg_prs.select(
-        F.inline(
-            F.array(
-                _appearance(
-                    "pr_author", "author_contributor_key", "author_type", "author_id",
-                    "author_login", "created_at",
-                )
-            )
-        )
-    )
-    reviews = stg_reviews.select(
-        F.inline(
-            F.array(
-                _appearance(
-                    "reviewer", "reviewer_contributor_key", "reviewer_type", "reviewer_id",
-                    "reviewer_login", "submitted_at",
-                )
-            )
-        )
-    )
-    issue_roles = F.array(
-        _appearance(
-            "issue_author", "author_contributor_key", "author_type", "author_id",
-            "author_login", "created_at",
-        ),
-        _appearance(
-            "assignee", "assignee_contributor_key", "assignee_type", "assignee_id",
-            "assignee_login", "created_at",
-        ),
-    )
-    issues = stg_issues.select(
-        F.inline(
-            F.filter(
-                issue_roles,
-                lambda a: (a["role"] != F.lit("assignee")) | a["contributor_key"].isNotNull(),
-            )
-        )
-    )
-    commits = stg_commits.select(
-        F.inline(
-            F.array(
-                _appearance(
-                    "commit_author", "author_contributor_key", "author_type", "author_id",
-                    "author_login", "authored_at",
-                ),
-                _appearance(
-                    "committer", "committer_contributor_key", "committer_type",
-                    "committer_id", "committer_login", "committed_at",
-                ),
-            )
-        )
-    )
-    return prs.unionByName(reviews).unionByName(issues).unionByName(commits)
+    """Every appearance of a contributor in one of six roles."""
+    text = activity_sql("{prs}", "{reviews}", "{issues}", "{commits}")
+    return stg_prs.sparkSession.sql(text, prs=stg_prs, reviews=stg_reviews, issues=stg_issues, commits=stg_commits)
 
 
 def keyed(activity: DataFrame) -> DataFrame:
@@ -125,18 +100,7 @@ def _latest() -> Column:
 
 def contributors_spine(activity: DataFrame) -> DataFrame:
     """One row per key with the attributes and time of its latest activity."""
-    return (
-        keyed(activity)
-        .groupBy("contributor_key")
-        .agg(_latest())
-        .select(
-            "contributor_key",
-            F.col("latest.contributor_type").alias("contributor_type"),
-            F.col("latest.github_id").alias("github_id"),
-            F.col("latest.login").alias("login"),
-            F.col("latest.activity_at").alias("last_activity_at"),
-        )
-    )
+    return activity.sparkSession.sql(spine_sql("{activity}"), activity=activity)
 
 
 _DIM_COUNTS = (

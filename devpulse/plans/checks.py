@@ -28,11 +28,11 @@ def run_data_tests(
     """
     raws = {t: raw.table(t) for t in RAW_TABLES}
     if not build:
-        return quality.test_results(built_models(spark, wh), raws, as_of, settings).orderBy("test_name")
+        return quality.test_results(built_models(wh), raws, as_of, settings).orderBy("test_name")
     # Staging stays persisted through the build and the tests, so the tests on
     # staging read it instead of parsing the payloads again.
     with staged_once(Models(raw, settings)) as m:
         build_all_models(spark, raw, wh, settings, models=m)
-        results = quality.test_results(built_models(spark, wh), raws, as_of, settings)
+        results = quality.test_results(built_models(wh, m), raws, as_of, settings)
         rows = results.collect()
     return spark.createDataFrame(rows, results.schema).orderBy("test_name")

@@ -22,18 +22,15 @@ KPIS = {
 
 
 def merge_landed(wh: Warehouse, seed: Raw, landed: Landed, settings: Settings = DEFAULTS) -> Raw:
-    """Merge landed documents into the warehouse's raw tables in place.
+    """Merge landed documents into the warehouse's raw tables in place, and keep unreadable pages aside.
 
-    A raw table that the warehouse lacks starts from ``seed``. All merges are
-    defined before the first table is replaced, and repeating a run with the
-    same files changes nothing.
+    A raw table that the warehouse lacks starts from ``seed``.
     """
-    stored = Raw(*(wh.table("raw", t) if wh.exists("raw", t) else seed.table(t) for t in RAW_TABLES))
-    merged = {t: upsert.merge_table(t, stored, landed, settings) for t in RAW_TABLES}
     for feed in LANDED_TABLES:
         if feed != "pr_details":
             extract.quarantine(wh, landed, feed)
-    return Raw(*(wh.publish_table(merged[t].select(stored.table(t).columns), "raw", t) for t in RAW_TABLES))
+    tables = upsert.upsert_in_place(wh, seed, landed, RAW_TABLES, settings)
+    return Raw(**tables, names=tuple(wh.qualified("raw", t) for t in RAW_TABLES))
 
 
 def long_form(kpi: DataFrame, name: str) -> DataFrame:

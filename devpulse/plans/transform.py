@@ -1,7 +1,7 @@
 """The transform: build every model from the raw tables, dependencies first.
 
-Staging models and the spine are published as views (cheap, always current);
-facts, the dimension and the KPIs are written as tables, each replaced
+Staging models and the spine are published as views in the schemas of their layers (cheap,
+always current); facts, the dimension and the KPIs are written as tables, each replaced
 atomically. Staging stays persisted for the run, so every payload is parsed
 once whether the facts, the dimension or the spine read it; KPIs are
 computed from the fact tables as written.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
 from devpulse.models import Models
-from devpulse.operators import contributors, kpis
-from devpulse.sources.raw import Raw
+from devpulse.operators import contributors, kpis, staging
+from devpulse.sources.raw import RAW_TABLES, Raw
 from devpulse.sources.tables import Warehouse
 
 VIEWS = (
@@ -28,6 +28,12 @@ VIEWS = (
     ("stg_commits", "staging", "commits"),
     ("contributors_spine", "intermediate", None),
 )
+STAGING_SQL = {
+    "stg_pull_requests": staging.pull_requests_sql,
+    "stg_reviews": staging.reviews_sql,
+    "stg_issues": staging.issues_sql,
+    "stg_commits": staging.commits_sql,
+}
 
 TABLES = (
     ("fct_pull_requests", "marts"),
@@ -58,6 +64,21 @@ def staged_once(m: Models):
             df.unpersist()
 
 
+def publish_views(raw: Raw, wh: Warehouse) -> None:
+    """Define the staging models over the raw tables, and the spine over these, in the catalog."""
+    names = raw.names
+    if names is None:  # rows that SQL text can't name become tables first
+        for t in RAW_TABLES:
+            wh.publish_table(raw.table(t), "raw", f"{t}_given")
+        names = [wh.qualified("raw", f"{t}_given") for t in RAW_TABLES]
+    sources = dict(zip(RAW_TABLES, names, strict=True))
+    for name, layer, source in VIEWS:
+        if source:
+            wh.publish_view(STAGING_SQL[name](sources[source]), layer, name)
+    staged = (wh.qualified("staging", name) for name in STAGING_SQL)
+    wh.publish_view(contributors.spine_sql(f"({contributors.activity_sql(*staged)})"), "intermediate", "contributors_spine")
+
+
 def build_all_models(
     spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings = DEFAULTS,
     models: Models | None = None,
@@ -71,16 +92,10 @@ def build_all_models(
 
 def _build(spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings, m: Models) -> DataFrame:
     counts: list[tuple[str, str, str, int]] = []
-    views: dict[str, DataFrame] = {}
-    for name, layer, source in VIEWS:
-        views[name] = wh.publish_view(getattr(m, name), name)
+    publish_views(raw, wh)
     fct_prs = wh.publish_table(m.fct_pull_requests, "marts", "fct_pull_requests")
     fct_issues = wh.publish_table(m.fct_issues, "marts", "fct_issues")
-    activity = contributors.contributor_activity(
-        views["stg_pull_requests"], views["stg_reviews"], views["stg_issues"],
-        views["stg_commits"],
-    )
-    dim = wh.publish_table(contributors.dim_contributors(activity), "marts", "dim_contributors")
+    dim = wh.publish_table(m.dim_contributors, "marts", "dim_contributors")
     built = {
         "fct_pull_requests": fct_prs,
         "fct_issues": fct_issues,
@@ -103,7 +118,7 @@ def _build(spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings, m:
     for name, layer, source in VIEWS:
         # Staging is one row per raw row, so its count is the raw table's
         # (answered from Parquet footers); the spine has to be evaluated.
-        frame = raw.table(source) if source else views[name]
+        frame = raw.table(source) if source else m.contributors_spine
         counts.append((name, layer, "view", frame.count()))
     for name, layer in TABLES:
         counts.append((name, layer, "table", built[name].count()))
@@ -112,8 +127,8 @@ def _build(spark: SparkSession, raw: Raw, wh: Warehouse, settings: Settings, m:
     ).orderBy(F.array_position(F.lit([n for n, *_ in VIEWS] + [n for n, _ in TABLES]), F.col("model")))
 
 
-def built_models(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    """The models of the last build, by name, as published."""
-    out = {name: spark.table(name) for name, _, _ in VIEWS}
+def built_models(wh: Warehouse, m: Models | None = None) -> dict[str, DataFrame]:
+    """The models of the last build, by name, as published; views come from ``m``, if given, which may hold them ready."""
+    out = {name: getattr(m, name) if m else wh.table(layer, name) for name, layer, _ in VIEWS}
     out.update({name: wh.table(layer, name) for name, layer in TABLES})
     return out

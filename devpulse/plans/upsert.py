@@ -15,8 +15,9 @@ many pages costs one buffer row per task. Ranking rules:
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import DEFAULTS, Settings
@@ -24,20 +25,17 @@ from devpulse.operators.blocks import latest_per_key
 from devpulse.plans import extract
 from devpulse.sources import landed as L
 from devpulse.sources.raw import Landed, Raw
+from devpulse.sources.tables import Warehouse
 
 
 def _candidates(stored: DataFrame, landed: DataFrame, cols: list[str]) -> DataFrame:
-    s = stored.select(*cols, F.lit("stored").alias("source"))
-    lnd = landed.select(*cols, F.lit("landed").alias("source"))
-    return s.unionByName(lnd)
+    """Both sides with their ``source`` and ``fresh``: 1 if landed now.
 
-
-def _pick(cands: DataFrame, key: str, order: list[Column], carry: list[str]) -> DataFrame:
-    return latest_per_key(cands, key, order, carry)
-
-
-def _landed_first() -> Column:
-    return F.when(F.col("source") == "landed", F.lit(1)).otherwise(F.lit(0))
+    A stored row that landed in an earlier run keeps ``landed`` as its source.
+    """
+    source = F.col("source") if "source" in stored.columns else F.lit("stored").alias("source")
+    s = stored.select(*cols, source, F.lit(0).alias("fresh"))
+    return s.unionByName(landed.select(*cols, F.lit("landed").alias("source"), F.lit(1).alias("fresh")))
 
 
 def merge_newest(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -45,50 +43,25 @@ def merge_newest(stored: DataFrame, landed: DataFrame) -> DataFrame:
     cands = _candidates(stored, landed, ["id", "payload", "_extracted_at"]).withColumn(
         "updated_at", F.get_json_object("payload", "$.updated_at").cast("timestamp")
     )
-    merged = _pick(
-        cands,
-        "id",
-        [F.col("updated_at"), _landed_first(), F.col("payload")],
-        ["updated_at", "source", "payload", "_extracted_at"],
+    return latest_per_key(
+        cands, "id", ["updated_at", "fresh", "payload"], ["updated_at", "source", "payload", "_extracted_at"]
     )
-    return merged.select("id", "updated_at", "source", "payload", "_extracted_at")
 
 
 def merge_reviews(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Review merge: a review fetched again replaces its stored copy."""
     cands = _candidates(stored, landed, ["id", "pr_number", "payload", "_extracted_at"])
-    merged = _pick(
-        cands,
-        "id",
-        [_landed_first(), F.col("payload")],
-        ["pr_number", "source", "payload", "_extracted_at"],
-    )
-    return merged.select(
-        "id",
-        "pr_number",
-        F.get_json_object("payload", "$.state").alias("review_state"),
-        "source",
-        "payload",
-        "_extracted_at",
-    )
+    merged = latest_per_key(cands, "id", ["fresh", "payload"], ["pr_number", "source", "payload", "_extracted_at"])
+    state = F.get_json_object("payload", "$.state").alias("review_state")
+    return merged.select("id", "pr_number", state, "source", "payload", "_extracted_at")
 
 
 def merge_commits(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Commit merge: append commits the stored table lacks; stored ones stay."""
     cands = _candidates(stored, landed, ["sha", "payload", "_extracted_at"])
-    stored_first = F.when(F.col("source") == "stored", F.lit(1)).otherwise(F.lit(0))
-    merged = _pick(
-        cands, "sha", [stored_first, F.col("payload")], ["source", "payload", "_extracted_at"]
-    )
-    return merged.select(
-        "sha",
-        F.get_json_object("payload", "$.commit.committer.date")
-        .cast("timestamp")
-        .alias("committed_at"),
-        "source",
-        "payload",
-        "_extracted_at",
-    )
+    merged = latest_per_key(cands, "sha", [-F.col("fresh"), "payload"], ["source", "payload", "_extracted_at"])
+    committed = F.get_json_object("payload", "$.commit.committer.date").cast("timestamp").alias("committed_at")
+    return merged.select("sha", committed, "source", "payload", "_extracted_at")
 
 
 def landed_pull_requests(landed: Landed, load_time: dt.datetime, settings: Settings = DEFAULTS):
@@ -119,6 +92,13 @@ def merge_table(name: str, stored: Raw, landed: Landed, settings: Settings = DEF
     return merge(stored.table(name), rows(landed, settings.as_of, settings))
 
 
-def envelope_of(merged: DataFrame, *keys: str) -> DataFrame:
-    """The raw envelope columns of a merge result, for writing back."""
-    return merged.select(*keys, "payload", "_extracted_at")
+def upsert_in_place(wh: Warehouse, seed: Raw, landed: Landed, tables: tuple[str, ...], settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """Merge landed documents into raw tables of the warehouse and return these.
+
+    A table that the warehouse lacks starts from ``seed``. All merges are defined before the
+    first table is replaced. The tables keep the merges' bookkeeping (source, update time) beside
+    the raw columns, and merging the same files again changes nothing.
+    """
+    stored = replace(seed, **{t: wh.table("raw", t, otherwise=seed.table(t)) for t in tables})
+    merged = {t: merge_table(t, stored, landed, settings) for t in tables}
+    return {t: wh.publish_table(merged[t], "raw", t) for t in tables}

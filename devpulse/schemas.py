@@ -18,6 +18,13 @@ def _struct(*names: str, **nested: T.DataType) -> T.StructType:
     return T.StructType(fields)
 
 
+def ddl(kind: T.DataType) -> str:
+    """A schema as SQL text, with every field name quoted."""
+    if isinstance(kind, T.StructType):
+        return f"struct<{', '.join(f'`{f.name}`: {ddl(f.dataType)}' for f in kind)}>"
+    return f"array<{ddl(kind.elementType)}>" if isinstance(kind, T.ArrayType) else kind.simpleString()
+
+
 ACCOUNT = _struct("id", "login", "type", "email")
 LABELS = T.ArrayType(_struct("name"))
 

@@ -21,9 +21,14 @@ from devpulse.schemas import DETAIL_KEYS
 def _elements(body: Column) -> Column:
     """The page's elements, or NULL unless the whole text is one JSON array.
 
-    On its own, a parser takes an array followed by other text; inside an object it does not.
+    On its own, a parser takes an array followed by other text. So the page is parsed as the
+    first of two elements: whatever follows its array breaks the pair or adds a third, and
+    the second, a checksum of the page, can't be part of it.
     """
-    return F.from_json(F.concat(F.lit('{"page":'), body, F.lit("}")), "struct<page:array<string>>")["page"]
+    mark = F.md5(body)
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',["'), mark, F.lit('"]]')), "array<array<string>>")
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.get(F.get(p, 1), 0) == mark))
+    return F.get(F.get(whole, 0), 0)
 
 
 def is_readable(body: Column | str = "body") -> Column:

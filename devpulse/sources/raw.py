@@ -26,10 +26,13 @@ class Raw:
     reviews: DataFrame
     issues: DataFrame
     commits: DataFrame
+    #: What SQL text calls the four tables, if it can name them.
+    names: tuple[str, ...] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Raw":
-        return cls(*(scan_table(spark, data_dir, t, RAW_ENVELOPES[t]) for t in RAW_TABLES))
+        names = tuple(f"parquet.`{data_dir.rstrip('/')}/{t}.parquet`" for t in RAW_TABLES)
+        return cls(*(scan_table(spark, data_dir, t, RAW_ENVELOPES[t]) for t in RAW_TABLES), names)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

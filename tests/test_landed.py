@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from devpulse import jobs
 from devpulse.plans import upsert
+from devpulse.sources import landed
 from tests import brute
 
 DATASETS = ("sf0.001", "odd", "sf0.1")
@@ -75,7 +76,7 @@ def test_upsert_twice_changes_nothing(spark, data_root):
     raw = jobs.models(spark, d).raw
     landed = upsert.landed_pull_requests(jobs.landed(spark, d), brute.LOAD_TIME)
     once = upsert.merge_newest(raw.pull_requests, landed)
-    twice = upsert.merge_newest(upsert.envelope_of(once, "id"), landed)
+    twice = upsert.merge_newest(once, landed)
     assert _by_id(once) == _by_id(twice)
 
 
@@ -125,3 +126,14 @@ def test_unreadable_pages_are_quarantined(spark, data_root, dataset):
         if not ok:
             expect.add(r["page_id"])
     assert got == expect
+
+
+def test_only_whole_json_arrays_count_as_pages(spark):
+    readable = ["[]", "[1]", ' [ {"id": 1} , null ]\n', '[{"a": "]"}, "x", [2]]']
+    broken = [  # made up for the test
+        '[{"id":1}]} trailing', '[{"id":1}],"x":2', "[1],[2]", '[{"id":1}', '{"id":1}', "null", "7", '"[]"', "", "]", "[1] x", '[1],["d41d8cd98f00b204e9800998ecf8427e"]', None,
+    ]
+    pages = spark.createDataFrame(list(enumerate(readable + broken)), "page_id long, body string").withColumn("fetched_at", F.current_timestamp())
+    assert {r.page_id for r in pages.filter(landed.is_readable("body")).collect()} == set(range(len(readable)))
+    assert landed.page_elements(pages, "page_id").groupBy("page_id").count().orderBy("page_id").collect() == [(1, 1), (2, 2), (3, 3)]
+    assert landed.unreadable_pages(pages, "page_id").count() == len(broken)

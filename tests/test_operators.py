@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions import days_between, hours_between, to_local
 from devpulse.operators import distributions as D
-from devpulse.operators import identity
+from devpulse.operators.components import connected_components
 from devpulse.session import ensure_checkpoint_dir, prepare
 
 UTC = dt.timezone.utc
@@ -134,7 +134,7 @@ def test_components_of_long_chains_and_stars(spark):
     star = [(shuffled[150], x) for x in shuffled[151:200]]
     loose = [("k0000", "not-a-node"), (shuffled[250], shuffled[250])]
     links = chain + star + loose
-    nodes_df = spark.createDataFrame([(n,) for n in names], "node string")
     links_df = spark.createDataFrame(links, "a string, b string")
-    got = {r["node"]: r["label"] for r in identity.connected_components(nodes_df, links_df).collect()}
-    assert got == _brute_components(names, links)
+    got = {r["node"]: r["label"] for r in connected_components(links_df).collect()}
+    linked = {n for a, b in links if a != b for n in (a, b)}
+    assert got == {n: label for n, label in _brute_components([*names, "not-a-node"], links).items() if n in linked}

@@ -9,6 +9,7 @@ import pytest
 
 from devpulse import jobs
 from devpulse.config import Settings
+from devpulse.models import Models
 from devpulse.operators import drift
 from devpulse.plans import extract, refresh, report, transform
 from devpulse.schemas import LANDED_FILES
@@ -112,6 +113,12 @@ def test_newly_landed_pull_request_reaches_a_kpi(spark):
         got = [r for r in out.collect() if r["kpi"] == "kpi_cycle_time" and r["period_start"] == dt.date(2026, 2, 1)]
         assert got and all(r["category"].lower().startswith("s") for r in got)
         assert wh.table("raw", "pull_requests").count() == seed.pull_requests.count() + 1
+    # A process whose catalog knows nothing, and for which nothing has landed, finds every merged row.
+    wh.spark.sql(f"DROP TABLE {wh.qualified('raw', 'pull_requests')}")
+    pages["pr_pages"] = spark.createDataFrame([], LANDED_FILES["pr_pages"])
+    later = Warehouse(spark, wh.root, wh.namespace)
+    refresh.refresh_warehouse(spark, later, seed, Landed(**pages))
+    assert later.table("raw", "pull_requests").filter("id = '999001' and source = 'landed'").count() == 1
 
 
 def test_freshness_follows_the_reporting_time(spark, data_root):
@@ -130,3 +137,22 @@ def test_table_with_changed_columns_survives_a_stop(spark):
     assert wh.table("marts", "numbers").count() == 3
     assert wh.publish_table(spark.range(5).withColumnRenamed("id", "n"), "marts", "numbers").columns == ["n"]
     assert wh.tables("marts") == ["numbers"]
+
+
+def test_views_of_two_data_folders_stay_apart(spark, data_root):
+    """Each warehouse has views of its own, equal to the models; over files and over given rows."""
+    prepare(spark)
+    raws = {"files": Raw.load(spark, os.path.join(data_root, "sf0.001")), "rows": golden.raw_tables(spark)}
+    built = {tag: (raw, _fresh_warehouse(spark, f"views_{tag}")) for tag, raw in raws.items()}
+    for raw, wh in built.values():
+        transform.publish_views(raw, wh)
+    for raw, wh in built.values():
+        for name, layer, _ in transform.VIEWS:
+            assert _rows(wh.table(layer, name)) == _rows(getattr(Models(raw), name)), name
+            assert not spark.catalog.tableExists(name)
+
+
+def test_upserts_in_place_keep_where_rows_came_from(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    for job in (jobs.upsert_raw_commits, jobs.upsert_raw_reviews):
+        assert _rows(job(spark, d)) == _rows(job(spark, d))
