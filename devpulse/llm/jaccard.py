@@ -1,7 +1,7 @@
 """Exact set-similarity join of documents on word shingles with a token-group matrix.
 
-Documents with equal shingle sets form one class, and one of each class goes
-on. Similar classes are partitioned into groups such that no link leaves its
+Documents with equal shingle sets form one class, known by a checksum of the set. Similar
+classes are partitioned into groups such that no link leaves its
 group. A group is cut into blocks of bounded size; each block stores the union
 of its members' shingles, and a document opens a block only if its overlap with
 that union could still reach the threshold. Members of opened blocks are
@@ -22,11 +22,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.llm.text import hashes, map_batches, mix, spanning_links, sum_over_tasks, utf8, words
+from devpulse.llm.text import Sieve, hashes, map_batches, mix, spanning_links, sum_over_tasks, utf8, words
 from devpulse.operators.components import connected_components
 
 #: Sizes of one class grow by this factor; a class shares the number of parts.
@@ -37,6 +39,8 @@ SLOTS, COMMON = 1 << 19, 8
 BLOCK_SHINGLES = 1_000_000
 #: Shingles of one slice of the 0/1 matrix.
 SLICE = 4096
+#: Bytes of a class's checksum that name it among the parts. Two classes may share a name; then they also share a group.
+NODE_BYTES = 5
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -110,31 +114,50 @@ def _common_slots(docs: DataFrame, width: int) -> np.ndarray:
     return slots > slots.mean() + COMMON * (1 + slots.mean()) ** 0.5
 
 
-def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    common = docs.sparkSession.sparkContext.broadcast(_common_slots(docs, width))
+def _checksum(found: np.ndarray) -> bytes:
+    """Identity of a set of shingles, 16 bytes."""
+    return b"".join(mix(found, seed).sum(dtype=np.uint64).tobytes() for seed in (101, 102))
+
+
+def _node(checksum: bytes) -> int:
+    """A class's name among the parts."""
+    return int.from_bytes(checksum[:NODE_BYTES], "little")
+
+
+def _classes(docs: DataFrame, width: int) -> DataFrame:
+    """Size and class of each document's shingle set; an empty set has no class."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, first, second, keys = [], [], [], []
+        sets = [shingles(x, width) for x in batch.column("text").to_pylist()]
+        classes = [_checksum(x) if len(x) else None for x in sets]
+        nodes = [_node(x) if x else None for x in classes]
+        columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(classes, pa.binary()), pa.array(nodes, pa.int64())]
+        return pa.record_batch(columns, ["doc_id", "n_shingles", "class", "node"])
+
+    return map_batches(utf8(docs, "doc_id"), run, "doc_id long, n_shingles long, class binary, node long")
+
+
+def _parts(docs: DataFrame, width: int, percent: int, common: Broadcast, sieve: Broadcast | None = None) -> DataFrame:
+    """Keys of every document's parts, all or those that the sieve lets through, each with the ``node`` of its class."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nodes, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for text in batch.column("text").to_pylist():
             found = shingles(text, width)
-            sizes.append(len(found))
-            first.append(int(mix(found, 101).sum(dtype=np.uint64).view(np.int64)))
-            second.append(int(mix(found, 102).sum(dtype=np.uint64).view(np.int64)))
-            often = common.value[found % np.uint64(SLOTS)]
-            keys.append(part_keys(found, often, percent).view(np.int64) if len(found) else np.empty(0, np.int64))
-        ends = np.cumsum([0, *map(len, keys)])
-        return pa.record_batch(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
-            ["doc_id", "n_shingles", "k1", "k2", "keys"],
-        )
+            if not len(found):
+                continue
+            own = part_keys(found, common.value[found % np.uint64(SLOTS)], percent).view(np.int64)
+            if sieve is not None:
+                own = own[sieve.value.passes(own)]
+            keys.append(own)
+            nodes.append(np.full(len(own), _node(_checksum(found))))
+        return pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
-    return map_batches(utf8(docs, "doc_id"), run, "doc_id long, n_shingles long, k1 long, k2 long, keys array<long>")
+    return map_batches(utf8(docs), run, "key long, node long")
 
 
 def _links_of_block(block: pa.Table, percent: int) -> pa.Table:
     """Links between the documents of one or two blocks, as few as connect the same documents."""
-    ids = np.asarray(block.column("rep"))
     side = np.asarray(block.column("side"))
     sets = [np.frombuffer(x, np.uint64) for x in block.column("shingles").to_pylist()]
     sizes = np.array([len(x) for x in sets])
@@ -176,7 +199,7 @@ def _links_of_block(block: pa.Table, percent: int) -> pa.Table:
         hit = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
         r, c = np.nonzero(hit)
         a, b = spanning_links(left[r], right[c])
-    return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
+    return pa.table({"a": block.column("class").take(pa.array(a)), "b": block.column("class").take(pa.array(b))})
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -185,51 +208,59 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ``docs`` has an integer ``doc_id`` and ``text``; other columns are ignored.
     Returns ``doc_id``, ``n_shingles`` (distinct shingles of ``width`` words)
     and ``component_id``, the least id reachable by links. A null or empty text
-    has no shingles and no links; a repeated id is returned once for each row.
+    has no shingles and no links. Every row is returned: rows that repeat an id are
+    documents of their own, with their own texts. A text that occurs only without an id has
+    no links, and its ``component_id`` is null.
+    """
+    context = docs.sparkSession.sparkContext
+    common = context.broadcast(_common_slots(docs, width))
+    classed = _classes(docs, width).checkpoint()
+    least = classed.filter("class is not null").groupBy("class", "n_shingles", "node").agg(F.min("doc_id").alias("rep")).filter("rep is not null").checkpoint()
+    ends = F.min("node").alias("a"), F.max("node").alias("z")
+    shared = _parts(docs, width, percent, common).groupBy("key").agg(*ends).filter("a < z").select("key", "a").checkpoint()
+    sieve = context.broadcast(Sieve(shared.select("key")))
+    chains = _parts(docs, width, percent, common, sieve).distinct().join(shared, "key").select("a", F.col("node").alias("b")).distinct()
+    groups = connected_components(chains).withColumnRenamed("label", "group_id")
+    links = _exact_links(docs, least.join(groups, "node"), width, percent)
+    labels = connected_components(links).select(F.col("node").alias("class"), "label")
+    tops = labels.join(least, "class").groupBy("label").agg(F.min("rep").alias("component_id"))
+    linked = labels.join(tops, "label").select("class", "component_id")
+    components = least.join(linked, "class", "left").select("class", F.coalesce("component_id", "rep").alias("component_id"))
+    own = F.when(F.col("class").isNull(), F.col("doc_id"))
+    return classed.join(components, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", own).alias("component_id"))
+
+
+def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the classes of each group block by block.
+
+    ``members`` has each ``class`` with its ``group_id``, ``n_shingles`` and ``rep``, the id of a document of that class.
     """
-    sketch = _sketch(docs, width, percent).checkpoint()
-    alike = (
-        sketch.filter("n_shingles > 0")
-        .groupBy("n_shingles", "k1", "k2")
-        .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"))
+    blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = members.join(blocks, "group_id").select(
+        F.col("rep").alias("doc_id"), "class", "group_id", "blocks", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")
     ).checkpoint()
-    keyed = alike.select("rep", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("z")).filter("a < z")
-    chains = keyed.join(shared.select("key", "a"), "key").select("a", F.col("rep").alias("b")).distinct()
-    groups = connected_components(chains).select(F.col("node").alias("rep"), F.col("label").alias("group_id"))
-    labels = connected_components(_exact_links(docs, groups, alike, width, percent))
-    classes = alike.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "n_shingles", "k1", "k2", F.coalesce("label", "rep").alias("component_id")
-    )
-    return sketch.join(classes, ["n_shingles", "k1", "k2"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    sieve = docs.sparkSession.sparkContext.broadcast(Sieve(members.select("doc_id")))
 
+    @F.pandas_udf("boolean")
+    def may_be_member(ids: pd.Series) -> pd.Series:
+        return pd.Series(sieve.value.passes(ids.to_numpy(np.int64)))
 
-def _exact_links(docs: DataFrame, groups: DataFrame, alike: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare the classes of each group block by block."""
-    sized = groups.join(alike.select("rep", "n_shingles"), "rep")
-    blocks = sized.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = groups.join(blocks, "group_id").select(
-        F.col("rep").alias("doc_id"), "group_id", "blocks", F.pmod(F.xxhash64("rep"), "blocks").cast("int").alias("block")
-    )
-    texts = docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").filter("doc_id is not null").filter(may_be_member("doc_id")).join(members, "doc_id")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingles(x, width).tobytes() for x in batch.column("text").to_pylist()]
-        names = ["doc_id", "group_id", "blocks", "block"]
-        return pa.record_batch([*map(batch.column, names), pa.array(sets, pa.binary())], [*names, "shingles"])
-
-    sets = map_batches(
-        utf8(texts, "doc_id", "group_id", "blocks", "block"), run,
-        "doc_id long, group_id long, blocks int, block int, shingles binary",
-    )
+        sets = [shingles(x, width) for x in batch.column("text").to_pylist()]
+        # An id may stand on several texts; only one of them is of this class.
+        own = pa.array([len(x) > 0 and _checksum(x) == c for x, c in zip(sets, batch.column("class").to_pylist(), strict=True)], pa.bool_())
+        names = ["class", "group_id", "blocks", "block"]
+        return pa.record_batch([*map(batch.column, names), pa.array([x.tobytes() for x in sets], pa.binary())], [*names, "shingles"]).filter(own)
+
+    names = "class", "group_id", "blocks", "block"
+    sets = map_batches(utf8(texts, *names), run, "class binary, group_id long, blocks int, block int, shingles binary").dropDuplicates(["class"])
     # Every block meets itself and each other block once.
     pairs = sets.select(
-        F.col("doc_id").alias("rep"), "group_id", "block", "shingles",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        "class", "group_id", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select(
-        "rep", "group_id", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "class", "group_id", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         (F.col("block") > F.col("other")).cast("int").alias("side"),
     )
-    return pairs.groupBy("group_id", "i", "j").applyInArrow(lambda t: _links_of_block(t, percent), "a long, b long")
+    return pairs.groupBy("group_id", "i", "j").applyInArrow(lambda t: _links_of_block(t, percent), "a binary, b binary")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +29,55 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
     return df.mapInArrow(run, schema)
 
 
-def sum_over_tasks(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Sum of the arrays of floats that ``fn`` makes of each partition, added up in a tree of tasks."""
+def sum_over_tasks(
+    df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], np.ndarray], add: np.ufunc = np.add, kind: type = np.float64
+) -> np.ndarray:
+    """Sum of the arrays of type ``kind`` that ``fn`` makes of each partition, added up in a tree of tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([fn(batches).tobytes()], pa.binary())], ["sums"])
 
-    def add(t: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py()) for x in t.column("sums"))
+    def merge(t: pa.Table) -> pa.Table:
+        total = reduce(add, (np.frombuffer(x.as_py(), kind) for x in t.column("sums")))
         return pa.table({"part": t.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     parts = df.rdd.getNumPartitions()
     rows = df.mapInArrow(run, "sums binary").withColumn("part", F.spark_partition_id())
     while parts > 1:
         parts = -(-parts // ADDED_AT_ONCE)
-        rows = rows.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("part").applyInArrow(add, "part int, sums binary")
-    return np.frombuffer(rows.first().sums)
+        rows = rows.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("part").applyInArrow(merge, "part int, sums binary")
+    total = rows.first()
+    return np.frombuffer(total.sums, kind) if total else fn(iter(()))  # a table without rows may have no partition
+
+
+class Sieve:
+    """Lets through every key that it was made of, and few others.
+
+    It never takes more than ``MOST_BITS``; the more keys it has, the more others pass.
+    """
+
+    MOST_BITS = 1 << 25
+
+    def __init__(self, keys: DataFrame) -> None:
+        """``keys`` has one column of 64-bit integers."""
+        self.size = size = min(self.MOST_BITS, 1 << max(10, (16 * keys.count()).bit_length()))
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            marked = np.zeros(size, bool)
+            for batch in batches:
+                for slots in self._slots(np.asarray(batch.column(0))):
+                    marked[slots] = True
+            return np.packbits(marked)
+
+        self.bits = sum_over_tasks(keys, mark, np.bitwise_or, np.uint8)
+
+    def _slots(self, keys: np.ndarray) -> list[np.ndarray]:
+        return [(mix(keys.view(np.uint64), seed) % np.uint64(self.size)).astype(np.int64) for seed in (201, 202)]
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys it lets through."""
+        a, b = (self.bits[s >> 3] >> (7 - (s & 7)) & 1 for s in self._slots(keys))
+        return (a & b).astype(bool)
 
 
 def utf8(docs: DataFrame, *keep: str) -> DataFrame:

@@ -295,3 +295,13 @@ def test_benchmark_leaks_without_id_are_dropped_alone(spark, tmp_path):
     rows = [(None, f"so {leak}", 0.0), (None, prose(30), 0.0), (None, None, 0.0), (4, leak, 0.0), (5, prose(30), 0.0)]
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
     assert Counter(map(tuple, kept.collect())) == Counter([rows[1], rows[2], rows[4]])
+
+
+def test_an_id_on_two_texts_keeps_the_links_of_both(spark):
+    rng = random.Random(12)
+    a, b = prose(100, rng), prose(100, rng)
+    near_a, near_b = f"{a} more", f"{b} more"
+    for rows in ([(1, a), (1, b), (2, near_b), (3, near_a)], [(1, b), (1, a), (2, near_b), (3, near_a)]):
+        docs = spark.createDataFrame([*rows, (None, near_a), (None, prose(50, rng))], "doc_id long, text string").coalesce(1)
+        found = Counter((r.doc_id, r.component_id) for r in jaccard.similar_groups(docs).collect())
+        assert found == Counter({(1, 1): 2, (2, 1): 1, (3, 1): 1, (None, 1): 1, (None, None): 1})
