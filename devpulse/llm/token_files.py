@@ -6,6 +6,10 @@ ranks, two bits each, in control bytes, and a reader turns four lengths at a
 time into positions by a table lookup. The files are Parquet, written by Spark:
 ``documents`` in ascending order of ``doc_id`` and ``vocabulary`` with the id of
 each rank.
+
+Ranks are known only after all texts are encoded. Until then the ids of many documents
+lie together, compressed, in the session's checkpoint folder. They are turned into the
+final code before documents are sorted, so the sort moves no more than the files will hold.
 """
 
 from __future__ import annotations
@@ -43,6 +47,11 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+def _planes(ids: bytes) -> bytes:
+    """First all lowest bytes, then all second ones and so on, which compresses better."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every text, append ``end_id`` to it and write the files to the new folder ``path``.
 
@@ -54,23 +63,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def ids(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = encoder(tokenizer).encode(batch.column("text").to_pylist())
-        return pa.record_batch([batch.column("doc_id"), pa.array([b"".join([*x, end]) for x in texts], pa.binary())], ["doc_id", "ids"])
+        texts = [b"".join([*x, end]) for x in encoder(tokenizer).encode(batch.column("text").to_pylist())]
+        all_ids = b"".join(texts)
+        sizes = pa.array([[len(x) // 4 for x in texts]], pa.list_(pa.int32()))
+        return pa.record_batch(
+            [pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), sizes, pa.array([pa.compress(_planes(all_ids), "zstd", asbytes=True)], pa.binary())],
+            ["doc_ids", "sizes", "ids"],
+        )
+
+    tokens = map_batches(docs.select("doc_id", "text"), ids, "doc_ids array<long>, sizes array<int>, ids binary").checkpoint()
 
-    map_batches(docs.select("doc_id", "text"), ids, "doc_id long, ids binary").write.parquet(f"{path}/ids")
-    tokens = spark.read.parquet(f"{path}/ids")
+    def read(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+        for doc_ids, sizes, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_ids", "sizes", "ids")), strict=True):
+            n = np.array(sizes, np.int64)
+            yield doc_ids, n, np.frombuffer(pa.decompress(packed, 4 * int(n.sum()), "zstd", asbytes=True), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for batch in batches:
-            new = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(counts))
+        for _, _, found in (x for batch in batches for x in read(batch)):
+            new = np.bincount(found, minlength=len(counts))
             new[: len(counts)] += counts
             counts = new
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
     # At most as many rows as the vocabulary has ids.
-    counted = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = tokens.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     by_rank = sorted(counted.collect(), key=lambda r: (-r.n, r.id))
     vocabulary = [(rank, r.id) for rank, r in enumerate(by_rank)]
     spark.createDataFrame(vocabulary, "rank long, id long").coalesce(1).write.parquet(f"{path}/vocabulary")
@@ -78,25 +96,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     rank_of[[i for _, i in vocabulary]] = [r for r, _ in vocabulary]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, sizes, found in (x for batch in batches for x in read(batch)):
+            coded = [encode_ranks(x) for x in np.split(rank_of[found], np.cumsum(sizes)[:-1])]
+            columns = [pa.array(doc_ids, pa.int64()), pa.array(sizes), *(pa.array(x, pa.binary()) for x in zip(*coded, strict=True))]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "control", "data"])
+
+    coded = tokens.mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
+    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            starts, sizes, control, data = [], [], [], []
-            for x in batch.column("ids").to_pylist():
-                c, d = encode_ranks(rank_of[np.frombuffer(x, "<u4")])
-                starts.append(before)
-                sizes.append(len(x) // 4)
-                control.append(c)
-                data.append(d)
-                before += len(x) // 4
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-                ["doc_id", "start_in_part", "n_tokens", "control", "data"],
-            )
-
-    schema = "doc_id long, start_in_part long, n_tokens long, control binary, data binary"
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    parts = ordered.mapInArrow(encode, schema).withColumn("part", F.spark_partition_id())
-    parts.write.parquet(f"{path}/documents")
+            ends = before + np.cumsum(np.asarray(batch.column("n_tokens")))
+            yield batch.append_column("start_in_part", pa.array(ends - np.asarray(batch.column("n_tokens"))))
+            before = int(ends[-1]) if len(ends) else before
+
+    schema = "doc_id long, n_tokens long, control binary, data binary, start_in_part long"
+    ordered.mapInArrow(number, schema).withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces that a worker remembers, about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: New pieces that go to the tokenizer at once.
 AT_ONCE = 20_000
 
@@ -36,6 +36,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.drops_space = not len(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.pieces: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Encode texts directly."""
@@ -43,10 +44,12 @@ class Encoder:
 
     def _learn(self, found: set[str]) -> None:
         """Remember pieces; one that starts with a space begins a text, the others follow a space."""
-        new = [x for x in found if x not in self.pieces]
-        if len(self.pieces) + len(new) > REMEMBERED:
-            self.pieces.clear()
-            new = list(found)
+        missing = [x for x in found if x not in self.pieces]
+        if len(self.pieces) + len(missing) > REMEMBERED // 2:
+            # Pieces that still occur move over from the older half; the others go with it.
+            self.older, self.pieces, missing = self.pieces, {}, list(found)
+        self.pieces.update((x, self.older[x]) for x in missing if x in self.older)
+        new = [x for x in missing if x not in self.pieces]
         for i in range(0, len(new), AT_ONCE):
             part = new[i : i + AT_ONCE]
             ids = self.whole([x[1:] if x[:1] == " " else " " + x for x in part])
