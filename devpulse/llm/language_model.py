@@ -6,8 +6,10 @@ with the sum of the two vectors that the units before it have as context. A word
 that shares a unit takes its part of it by its count in the training texts.
 So every word has a probability, and the probabilities add up to one.
 
-Tasks train on all texts of their partition, telling each unit from noise drawn
-by frequency, and their parameters are averaged. The sums that normalise scores
+Training takes rounds. In each, tasks go on from the same parameters, learn to tell the units
+of their texts from noise drawn by frequency, and their results are averaged. How many tasks
+train follows from the number of tokens, not from how the table is split, and a small corpus
+is gone through several times. The sums that normalise scores
 are needed for pairs of contexts only, and one matrix product gives them all.
 
 Word counts are kept as arrays, dealt by hash into buckets. Counts of frequent
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ OWN_UNITS, SHARED_UNITS = 511, 512
 UNITS = 1 + OWN_UNITS + SHARED_UNITS
 WIDTH = 16
 BATCH, NOISE, RATE = 2048, 64, 0.1
+#: A large corpus is dealt to this many rounds; a smaller one is repeated until so many tokens are seen.
+ROUNDS, LEAST_SEEN = 4, 2_000_000
+#: Tokens that a task learns from in one round.
+TASK_TOKENS = 1_500_000
 #: A word is frequent if it makes up at least this part of all tokens, so no more words than its inverse are.
 FREQUENT = 1 / 500_000
 #: Distinct words that a task counts before it hands them on.
@@ -152,8 +159,9 @@ def read_vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
 class LogBilinear:
     """Vectors of units as predicted, as last and as last but one, with a bias for each unit."""
 
-    def __init__(self, parameters: np.ndarray) -> None:
+    def __init__(self, parameters: np.ndarray, squares: np.ndarray | None = None) -> None:
         self.parameters = parameters  # one row for each unit: the three vectors and the bias
+        self.squares = np.full_like(parameters, 1e-3) if squares is None else squares  # of all steps so far, which shorten the next ones
 
     @classmethod
     def start(cls, shares: np.ndarray) -> LogBilinear:
@@ -162,10 +170,10 @@ class LogBilinear:
         p[:, -1] = np.log(shares)
         return cls(p)
 
-    def train(self, sequences: Iterator[np.ndarray], shares: np.ndarray) -> int:
+    def train(self, sequences: Iterator[np.ndarray], shares: np.ndarray, seed: int = 5) -> int:
         """One pass of noise-contrastive estimation over ends of unit sequences; returns the number of units seen."""
-        rng = np.random.default_rng(5)
-        sums, seen, w = np.full_like(self.parameters, 1e-3), 0, WIDTH
+        rng = np.random.default_rng(seed)
+        seen, w = 0, WIDTH
         offset = np.log(NOISE * shares)
         for units in sequences:
             last = np.r_[0, units[:-1]]
@@ -189,8 +197,8 @@ class LogBilinear:
                     grad[rows[order_of[starts]][:, None], columns] += np.add.reduceat(part[order_of], starts)
                 np.add.at(grad, (noise[:, None], np.r_[0:w, 3 * w]), np.c_[false.T @ context, false.sum(axis=0)])
                 grad /= len(pick)
-                sums += grad * grad
-                self.parameters = p - RATE * grad / np.sqrt(sums)
+                self.squares = self.squares + grad * grad
+                self.parameters = p - RATE * grad / np.sqrt(self.squares)
             seen += len(units)
         return seen
 
@@ -208,12 +216,24 @@ class LogBilinear:
 
 
 def train_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Train on all texts, one model for each partition, and average them by the units they saw."""
+    """Train on all texts in rounds and average the tasks' models by the units they saw."""
     shares = (vocabulary.unit_tokens + 1) / (vocabulary.unit_tokens + 1).sum()
+    model = LogBilinear.start(shares)
+    if not vocabulary.tokens:
+        return model
     known = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    portions = ROUNDS if vocabulary.tokens >= LEAST_SEEN else 1
+    rounds = portions if portions > 1 else -(-LEAST_SEEN // vocabulary.tokens)
+    tasks = max(1, round(vocabulary.tokens / portions / TASK_TOKENS))
+    for k in range(rounds):
+        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(portions)) == k % portions).coalesce(tasks)
+        model = _train_round(part, known, model, shares, seed=k)
+    return model
 
+
+def _train_round(texts: DataFrame, known: Broadcast, start: LogBilinear, shares: np.ndarray, seed: int) -> LogBilinear:
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        model = LogBilinear.start(shares)
+        model = LogBilinear(start.parameters, start.squares)
 
         def sequences() -> Iterator[np.ndarray]:
             for batch in batches:
@@ -221,11 +241,13 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                 if low:
                     yield np.concatenate([known.value.units(t, hashes(t.split())) for t in low])
 
-        seen = model.train(sequences(), shares)
-        return np.r_[seen, seen * model.parameters.ravel()]
+        seen = model.train(sequences(), shares, seed)
+        return np.r_[seen, seen * model.parameters.ravel(), seen * model.squares.ravel()]
 
     total = sum_over_tasks(texts, train)
-    return LogBilinear((total[1:] / total[0]).reshape(UNITS, -1)) if total[0] else LogBilinear.start(shares)
+    if not total[0]:
+        return start
+    return LogBilinear(*(total[1:] / total[0]).reshape(2, UNITS, -1))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:

@@ -106,7 +106,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality``: 1 good) which of ``docs`` are good.
 
     At most ``SAMPLE_ROWS`` positives and as many unlabelled texts are used,
-    chosen by a hash of their ids. The class prior is the share of good texts among
+    chosen by a hash of their ids; of rows that repeat an id one is used. The class prior is the share of good texts among
     the labelled ones. Without positives or texts there is nothing to learn, and
     every text scores one half.
     """
@@ -114,15 +114,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
 
     def some(rows: DataFrame, good: int) -> DataFrame:
-        return rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).withColumn("good", F.lit(good))
+        return rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).withColumn("good", F.lit(good))
 
     chosen = some(known.filter("quality = 1"), 1).unionByName(some(docs, 0))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = [features(t) for t in batch.column("text").to_pylist()]
-        return pa.record_batch([batch.column("good"), pa.array(x, pa.list_(pa.float64()))], ["good", "x"])
+        return pa.record_batch([batch.column("doc_id"), batch.column("good"), pa.array(x, pa.list_(pa.float64()))], ["doc_id", "good", "x"])
 
-    rows = map_batches(utf8(docs.select("doc_id", "text").join(chosen, "doc_id"), "good"), run, "good int, x array<double>").collect()
+    sample = utf8(docs.select("doc_id", "text").join(chosen, "doc_id"), "doc_id", "good")
+    rows = map_batches(sample, run, "doc_id long, good int, x array<double>").groupBy("doc_id", "good").agg(F.min("x").alias("x")).orderBy("doc_id").collect()
     positive, unlabelled = (np.array([r.x for r in rows if r.good == g]).reshape(-1, N_FEATURES) for g in (1, 0))
     if not len(positive) or not len(unlabelled):
         zero = (np.zeros((N_FEATURES, 1)), np.zeros(1), np.zeros(1), np.zeros(1))

@@ -32,7 +32,12 @@ QUOTED = (
     r"(?<=[^\\]\")(?:[^\"\\\r\n]|\\.)++(?=\")", r"(?<=[^\\]')(?:[^'\\\r\n]|\\.)++(?=')", r"(?<=\\[\"'])[^\"'\\\r\n]++(?=\\[\"'])",
 )
 #: Without quotes a value ends before white space, closing punctuation and the next setting.
-BARE = r"(?!\\?[\"'])(?:(?![;&,]\h*[\"']?[\w.-]++[\"']?\h*[=:]|[,;.)\]}>\"'`]*+(?:\s|$))\S)++"
+CLOSING, SETTING = ",;.)\\]}>\"'`", r"[;&,]\h*[\"']?[\w.-]++[\"']?\h*[=:]"
+#: A run of closing punctuation is looked at once, as a whole, so that long runs take no longer than other text.
+BARE = (
+    rf"(?!\\?[\"'])(?:(?!{SETTING})[^\s{CLOSING}]"
+    rf"|(?![{CLOSING}]*+(?:\s|$))(?:(?!{SETTING})[{CLOSING}])++)++"
+)
 RUN = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?:(?!{ASSIGN}\h*\S)[A-Za-z0-9+/_=-]){{{LONG},}}+"
 CANDIDATE = rf"({ASSIGN}\h*\\?[\"']?)({'|'.join(QUOTED)}|{BARE})|({RUN})"
 #: What stands where a credential would: constants, placeholders, masks and sentences; without quotes also calls and look-ups.

@@ -10,11 +10,12 @@ lead to.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,20 +47,35 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_remove(words, "")
 
 
+def _words(leaders: Column, alike: list[Row]) -> Column:
+    """All tokens that the given ones stand for."""
+    words = F.from_json(F.lit(json.dumps({r.words[0]: r.words for r in alike})), "map<string,array<string>>")
+    return F.array_sort(F.flatten(F.transform(leaders, lambda t: F.try_element_at(words, t))))
+
+
 def mine_rules(judged: DataFrame) -> DataFrame:
     """Token combinations that go with a verdict: ``tokens``, ``verdict``, ``confidence``, ``support`` and ``key``.
 
     ``judged`` has ``tokens`` (distinct) and ``verdict``. ``key`` is the rarest of the rule's tokens.
+    Tokens that always occur together count as one, else each of their subsets would be a rule.
     A rule has to err less than half as often as its verdict would on all of ``judged``, so tokens
     that merely go with most URLs make none.
     """
     verdict = F.concat(F.lit("="), "verdict")  # no token holds an equals sign
-    baskets = judged.select(F.concat("tokens", F.array(verdict)).alias("items"))
+    rows = judged.withColumn("row", F.xxhash64(*judged.columns).cast("decimal(20,0)"))
+    places = rows.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("row").alias("rows"))
+    # A URL has few tokens, so few of them reach the support.
+    often = places.filter(F.col("n") >= MIN_SUPPORT * judged.count())
+    alike = often.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("words")).select("words").collect()
+    leader = {w: r.words[0] for r in alike for w in r.words}
+    names = F.from_json(F.lit(json.dumps(leader)), "map<string,string>")
+    leaders = F.array_distinct(F.filter(F.transform("tokens", lambda t: F.try_element_at(names, t)), lambda t: t.isNotNull()))
+    baskets = judged.select(F.concat(leaders, F.array(verdict)).alias("items"))
     model = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
     share = F.col("confidence") / F.col("lift")  # of the verdict among all
     rules = model.associationRules.filter(1 - F.col("confidence") < (1 - share) / 2).filter(F.col("consequent")[0].startswith("=") & ~F.exists("antecedent", lambda t: t.startswith("=")))
     rules = rules.select(
-        F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support"
+        _words(F.col("antecedent"), alike).alias("tokens"), F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support"
     )
     counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     keys = rules.select("tokens", F.explode("tokens").alias("token")).join(counts, "token").groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))

@@ -6,7 +6,7 @@ All texts, URLs and credentials here are made up for the tests.
 import math
 import random
 import re
-import zlib
+import time
 from collections import Counter
 
 import numpy as np
@@ -196,7 +196,10 @@ def test_model_probabilities_add_up_and_beat_word_counts(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(t), sum(c[w] > 0 for w in t), n)
         assert rows[i].base_score == pytest.approx(base)
     held_out = [rows[i] for i in range(1, 2000, 5)]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + len(held_out)
+    gain = sum(r.score - r.base_score for r in held_out)
+    assert gain > len(held_out)
+    split = language_model.score_texts(docs.repartition(16), F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1 and doc_id < 2000")
+    assert split.agg(F.sum(F.col("score") - F.col("base_score"))).first()[0] == pytest.approx(gain, rel=0.1)
     model = language_model.LogBilinear.start(np.full(language_model.UNITS, 1 / language_model.UNITS))
     z = model.normalisers()
     total = sum(np.exp(model.log_probabilities(np.array([5, 9, u]), z)[-1]) for u in range(language_model.UNITS))
@@ -305,3 +308,31 @@ def test_an_id_on_two_texts_keeps_the_links_of_both(spark):
         docs = spark.createDataFrame([*rows, (None, near_a), (None, prose(50, rng))], "doc_id long, text string").coalesce(1)
         found = Counter((r.doc_id, r.component_id) for r in jaccard.similar_groups(docs).collect())
         assert found == Counter({(1, 1): 2, (2, 1): 1, (3, 1): 1, (None, 1): 1, (None, None): 1})
+
+
+def test_a_megabyte_of_dots_takes_no_time(spark):
+    texts = ["password=a" + "." * 1_000_000 + "x", "password=a" + "." * 1_000_000, "password=" + "a." * 500_000 + "b"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    assert {r.doc_id: len(r.value) for r in secrets.candidates(docs).collect()} == {0: 1_000_002, 1: 1, 2: 1_000_001}
+    assert time.monotonic() - start < 20
+
+
+def test_one_id_on_many_rows_is_one_example(spark):
+    rng = random.Random(2)
+    rows = [(7, prose(20, rng))] * 5000 + [(i, prose(20, rng)) for i in range(100, 110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i != 100)) for i, _ in rows], "doc_id long, quality int")
+    start = time.monotonic()
+    quality.fit_quality(docs, labels)
+    assert time.monotonic() - start < 30
+
+
+def test_many_words_that_stand_together_are_mined_at_once(spark):
+    rules = [url_rules.HostRule("good.com", "/", "allow"), url_rules.HostRule("bad.net", "/", "block")]
+    together = "-".join(f"w{i}" for i in range(25))
+    urls = [f"http://good.com/{i}" for i in range(95)] + [f"http://bad.net/{together}/{i}" for i in range(50)]
+    pages = spark.createDataFrame(list(enumerate([*urls, f"http://other.org/{together}", "http://other.org/w1-w2"])), "page_id long, url string")
+    start = time.monotonic()
+    found = url_rules.judge_urls(pages, rules).filter("rule is null").orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow"] and time.monotonic() - start < 30
