@@ -37,6 +37,8 @@ CLASS_GROWTH = 1.5
 SLOTS, COMMON = 1 << 19, 8
 #: Shingles that a block of a group holds on average.
 BLOCK_SHINGLES = 1_000_000
+#: Of so many blocks, one member each is compared with every block of the group.
+SHARED_BLOCKS = 8
 #: Shingles of one slice of the 0/1 matrix.
 SLICE = 4096
 #: Bytes of a class's checksum that name it among the parts. Two classes may share a name; then they also share a group.
@@ -156,13 +158,13 @@ def _parts(docs: DataFrame, width: int, percent: int, common: Broadcast, sieve:
     return map_batches(utf8(docs), run, "key long, node long")
 
 
-def _links_of_block(block: pa.Table, percent: int) -> pa.Table:
-    """Links between the documents of one or two blocks, as few as connect the same documents."""
+def _links_of_block(block: pa.Table, percent: int, crossing: bool = False) -> pa.Table:
+    """Links of a block's documents, with each other or, ``crossing``, with those of side 1; as few as connect the same."""
     side = np.asarray(block.column("side"))
     sets = [np.frombuffer(x, np.uint64) for x in block.column("shingles").to_pylist()]
     sizes = np.array([len(x) for x in sets])
     left = np.flatnonzero(side == 0)
-    right = np.flatnonzero(side == 1) if side.any() else left
+    right = np.flatnonzero(side == 1) if crossing else left
 
     def opening(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Documents of which enough lies in the union of the other documents for one of these to be similar."""
@@ -255,12 +257,36 @@ def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
         return pa.record_batch([*map(batch.column, names), pa.array([x.tobytes() for x in sets], pa.binary())], [*names, "shingles"]).filter(own)
 
     names = "class", "group_id", "blocks", "block"
-    sets = map_batches(utf8(texts, *names), run, "class binary, group_id long, blocks int, block int, shingles binary").dropDuplicates(["class"])
-    # Every block meets itself and each other block once.
-    pairs = sets.select(
-        "class", "group_id", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select(
-        "class", "group_id", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
+    sets = map_batches(utf8(texts, *names), run, "class binary, group_id long, blocks int, block int, shingles binary").dropDuplicates(["class"]).checkpoint()
+    return _links_within_groups(sets, percent)
+
+
+def _links_within_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what all links within groups connect.
+
+    First every block is compared with itself and with a few members of its group that all
+    blocks get. In a group of near copies that already connects all. Two documents that
+    are connected need no further look, so then only those outside the group's largest component
+    travel to the other blocks.
+    """
+    compare = ["group_id", "block", "slice"]
+    shared = sets.filter(f"blocks > 1 and block < {SHARED_BLOCKS}").groupBy("group_id", "block").agg(F.min("class").alias("class")).select("class")
+    everywhere = sets.join(shared, "class", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("other != block")
+    own = sets.select("class", "group_id", "block", "shingles").unionByName(everywhere.select("class", "group_id", F.col("other").alias("block"), "shingles"))
+    found = own.withColumns({"slice": F.lit(0), "side": F.lit(0)}).groupBy(*compare).applyInArrow(lambda t: _links_of_block(t, percent), "a binary, b binary").checkpoint()
+    cut = sets.filter("blocks > 1").select("class", "group_id", (F.octet_length("shingles") / 8).alias("n"))
+    if cut.isEmpty():
+        return found
+    labelled = cut.join(connected_components(found).withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
+    largest = labelled.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("group_id").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
+    apart = labelled.join(largest, "group_id").filter("label != largest").select("class", "group_id", "n").checkpoint()
+    slices = apart.groupBy("group_id").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("slices"))
+    stored = sets.join(slices, "group_id").select(
+        "class", "group_id", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(0).alias("side")
+    )
+    asking = sets.join(apart.select("class"), "class", "left_semi").join(slices, "group_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asking = asking.filter("other != block").select(
+        "class", "group_id", F.col("other").alias("block"), "shingles", F.pmod(F.xxhash64("class"), "slices").cast("int").alias("slice"), F.lit(1).alias("side")
     )
-    return pairs.groupBy("group_id", "i", "j").applyInArrow(lambda t: _links_of_block(t, percent), "a binary, b binary")
+    more = stored.unionByName(asking).groupBy(*compare).applyInArrow(lambda t: _links_of_block(t, percent, crossing=True), "a binary, b binary")
+    return found.unionByName(more)

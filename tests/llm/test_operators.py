@@ -133,8 +133,9 @@ def test_benchmark_hits_equal_a_plain_search(spark, nothing, monkeypatch):
     assert decontaminate.benchmark_hits(docs, bench.filter("false")).filter("size(items) > 0").count() == 0
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_similar_groups_equal_all_pairs(spark, nothing, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, jaccard.BLOCK_SHINGLES), (5, 80, 300)])  # groups in one block and in many
+def test_similar_groups_equal_all_pairs(spark, nothing, monkeypatch, width, percent, block):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
     rng = random.Random(width)
     texts = list(ODD)
     shared = prose(60, rng)
