@@ -221,9 +221,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ends = F.min("node").alias("a"), F.max("node").alias("z")
     shared = _parts(docs, width, percent, common).groupBy("key").agg(*ends).filter("a < z").select("key", "a").checkpoint()
     sieve = context.broadcast(Sieve(shared.select("key")))
-    chains = _parts(docs, width, percent, common, sieve).distinct().join(shared, "key").select("a", F.col("node").alias("b")).distinct()
+    held = _parts(docs, width, percent, common, sieve).distinct().join(shared, "key")
+    chains = held.select("a", F.col("node").alias("b")).distinct()
     groups = connected_components(chains).withColumnRenamed("label", "group_id")
-    links = _exact_links(docs, least.join(groups, "node"), width, percent)
+    links = _exact_links(docs, least.join(groups, "node"), held.select("key", "node"), width, percent)
     labels = connected_components(links).select(F.col("node").alias("class"), "label")
     tops = labels.join(least, "class").groupBy("label").agg(F.min("rep").alias("component_id"))
     linked = labels.join(tops, "label").select("class", "component_id")
@@ -232,14 +233,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     return classed.join(components, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", own).alias("component_id"))
 
 
-def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+def _exact_links(docs: DataFrame, members: DataFrame, held: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the classes of each group block by block.
 
-    ``members`` has each ``class`` with its ``group_id``, ``n_shingles`` and ``rep``, the id of a document of that class.
+    ``members`` has each ``class`` with its ``node``, ``group_id``, ``n_shingles`` and ``rep``, the id of a document of
+    that class; ``held`` has the shared parts of each node.
     """
     blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = members.join(blocks, "group_id").select(
-        F.col("rep").alias("doc_id"), "class", "group_id", "blocks", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")
+        F.col("rep").alias("doc_id"), "class", "node", "group_id", "blocks", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")
     ).checkpoint()
     sieve = docs.sparkSession.sparkContext.broadcast(Sieve(members.select("doc_id")))
 
@@ -247,7 +249,7 @@ def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     def may_be_member(ids: pd.Series) -> pd.Series:
         return pd.Series(sieve.value.passes(ids.to_numpy(np.int64)))
 
-    texts = docs.select("doc_id", "text").filter("doc_id is not null").filter(may_be_member("doc_id")).join(members, "doc_id")
+    texts = docs.select("doc_id", "text").filter("doc_id is not null").filter(may_be_member("doc_id")).join(members.drop("node"), "doc_id")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingles(x, width) for x in batch.column("text").to_pylist()]
@@ -258,34 +260,38 @@ def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
 
     names = "class", "group_id", "blocks", "block"
     sets = map_batches(utf8(texts, *names), run, "class binary, group_id long, blocks int, block int, shingles binary").dropDuplicates(["class"]).checkpoint()
-    return _links_within_groups(sets, percent)
+    return _links_within_groups(sets, members.filter("blocks > 1").select("class", "node", "block"), held, percent)
 
 
-def _links_within_groups(sets: DataFrame, percent: int) -> DataFrame:
+def _links_within_groups(sets: DataFrame, cut: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     """Links that connect what all links within groups connect.
 
     First every block is compared with itself and with a few members of its group that all
     blocks get. In a group of near copies that already connects all. Two documents that
     are connected need no further look, so then only those outside the group's largest component
-    travel to the other blocks.
+    travel, and only to blocks where a document has one of their parts. ``cut`` has the classes of
+    groups with several blocks.
     """
     compare = ["group_id", "block", "slice"]
     shared = sets.filter(f"blocks > 1 and block < {SHARED_BLOCKS}").groupBy("group_id", "block").agg(F.min("class").alias("class")).select("class")
     everywhere = sets.join(shared, "class", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("other != block")
     own = sets.select("class", "group_id", "block", "shingles").unionByName(everywhere.select("class", "group_id", F.col("other").alias("block"), "shingles"))
     found = own.withColumns({"slice": F.lit(0), "side": F.lit(0)}).groupBy(*compare).applyInArrow(lambda t: _links_of_block(t, percent), "a binary, b binary").checkpoint()
-    cut = sets.filter("blocks > 1").select("class", "group_id", (F.octet_length("shingles") / 8).alias("n"))
     if cut.isEmpty():
         return found
-    labelled = cut.join(connected_components(found).withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
+    sized = sets.filter("blocks > 1").select("class", "group_id", (F.octet_length("shingles") / 8).alias("n"))
+    labelled = sized.join(connected_components(found).withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
     largest = labelled.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("group_id").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
     apart = labelled.join(largest, "group_id").filter("label != largest").select("class", "group_id", "n").checkpoint()
     slices = apart.groupBy("group_id").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("slices"))
     stored = sets.join(slices, "group_id").select(
         "class", "group_id", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(0).alias("side")
     )
-    asking = sets.join(apart.select("class"), "class", "left_semi").join(slices, "group_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asking = asking.filter("other != block").select(
+    placed = held.join(cut, "node").select("key", "class", "block").checkpoint()
+    where = placed.select("key", F.col("block").alias("other")).distinct()
+    visits = placed.join(apart.select("class"), "class", "left_semi").join(where, "key").filter("other != block").select("class", "other").distinct()
+    asking = sets.join(visits, "class").join(slices, "group_id")
+    asking = asking.select(
         "class", "group_id", F.col("other").alias("block"), "shingles", F.pmod(F.xxhash64("class"), "slices").cast("int").alias("slice"), F.lit(1).alias("side")
     )
     more = stored.unionByName(asking).groupBy(*compare).applyInArrow(lambda t: _links_of_block(t, percent, crossing=True), "a binary, b binary")
