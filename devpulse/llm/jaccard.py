@@ -73,14 +73,15 @@ def _class(size: int, percent: int) -> tuple[int, int, int]:
     return k, differ, parts
 
 
-def part_keys(found: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts of a set; two different sets of that similarity share at least one.
+def part_keys(found: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of the parts of a set, and how many of these any other set of that similarity has at least.
 
     A set also gets the keys of the next size class if similar sets may lie in
     it. Shingles marked in ``common`` are dealt only if the others fill too few
-    parts, and all are dealt again by another hash until they fill enough.
+    parts, and all are dealt again by another hash until they fill enough. The similar set
+    may have stopped before that, so then a single common key is certain.
     """
-    keys = []
+    keys, least = [], []
     own = _class(len(found), percent)
     reach = _class(max(1, len(found) * 100 // percent), percent)
     for k, differ, parts in dict.fromkeys((own, reach)):
@@ -98,7 +99,8 @@ def part_keys(found: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray
                 content = np.add.reduceat(mix(dealt, 2 * seed + 2)[order], starts)
                 keys.append(mix(content ^ mix(part[starts], 1000 * seed + k)))
             seed += 1
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        least.append(filled - differ if seed == 1 else 1)
+    return (np.concatenate(keys), min(least)) if keys else (np.empty(0, np.uint64), 1)
 
 
 def _common_slots(docs: DataFrame, width: int) -> np.ndarray:
@@ -140,22 +142,27 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _parts(docs: DataFrame, width: int, percent: int, common: Broadcast, sieve: Broadcast | None = None) -> DataFrame:
-    """Keys of every document's parts, all or those that the sieve lets through, each with the ``node`` of its class."""
+    """Keys of every document's parts, all or those that the sieve lets through, each with the ``node`` of its class.
+
+    ``least`` is how many of them a similar document has.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        nodes, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        nodes, keys, least = ([np.empty(0, np.int64)] for _ in range(3))
         for text in batch.column("text").to_pylist():
             found = shingles(text, width)
             if not len(found):
                 continue
-            own = part_keys(found, common.value[found % np.uint64(SLOTS)], percent).view(np.int64)
+            own, shared = part_keys(found, common.value[found % np.uint64(SLOTS)], percent)
+            own = own.view(np.int64)
             if sieve is not None:
                 own = own[sieve.value.passes(own)]
             keys.append(own)
             nodes.append(np.full(len(own), _node(_checksum(found))))
-        return pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
+            least.append(np.full(len(own), shared))
+        return pa.record_batch([pa.array(np.concatenate(x)) for x in (keys, nodes, least)], ["key", "node", "least"])
 
-    return map_batches(utf8(docs), run, "key long, node long")
+    return map_batches(utf8(docs), run, "key long, node long, least long")
 
 
 def _links_of_block(block: pa.Table, percent: int, crossing: bool = False) -> pa.Table:
@@ -221,10 +228,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ends = F.min("node").alias("a"), F.max("node").alias("z")
     shared = _parts(docs, width, percent, common).groupBy("key").agg(*ends).filter("a < z").select("key", "a").checkpoint()
     sieve = context.broadcast(Sieve(shared.select("key")))
-    held = _parts(docs, width, percent, common, sieve).distinct().join(shared, "key")
+    held = _parts(docs, width, percent, common, sieve).distinct().join(shared, "key").checkpoint()
     chains = held.select("a", F.col("node").alias("b")).distinct()
     groups = connected_components(chains).withColumnRenamed("label", "group_id")
-    links = _exact_links(docs, least.join(groups, "node"), held.select("key", "node"), width, percent)
+    links = _exact_links(docs, least.join(groups, "node"), held.drop("a"), width, percent)
     labels = connected_components(links).select(F.col("node").alias("class"), "label")
     tops = labels.join(least, "class").groupBy("label").agg(F.min("rep").alias("component_id"))
     linked = labels.join(tops, "label").select("class", "component_id")
@@ -237,7 +244,7 @@ def _exact_links(docs: DataFrame, members: DataFrame, held: DataFrame, width: in
     """Compare the classes of each group block by block.
 
     ``members`` has each ``class`` with its ``node``, ``group_id``, ``n_shingles`` and ``rep``, the id of a document of
-    that class; ``held`` has the shared parts of each node.
+    that class; ``held`` has the shared parts of each node, and the ``least`` number that a similar one has of them.
     """
     blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = members.join(blocks, "group_id").select(
@@ -269,8 +276,8 @@ def _links_within_groups(sets: DataFrame, cut: DataFrame, held: DataFrame, perce
     First every block is compared with itself and with a few members of its group that all
     blocks get. In a group of near copies that already connects all. Two documents that
     are connected need no further look, so then only those outside the group's largest component
-    travel, and only to blocks where a document has one of their parts. ``cut`` has the classes of
-    groups with several blocks.
+    travel, and only to blocks that hold as many of their parts as a similar document must have.
+    A block with many visitors takes them in slices. ``cut`` has the classes of groups with several blocks.
     """
     compare = ["group_id", "block", "slice"]
     shared = sets.filter(f"blocks > 1 and block < {SHARED_BLOCKS}").groupBy("group_id", "block").agg(F.min("class").alias("class")).select("class")
@@ -282,17 +289,19 @@ def _links_within_groups(sets: DataFrame, cut: DataFrame, held: DataFrame, perce
     sized = sets.filter("blocks > 1").select("class", "group_id", (F.octet_length("shingles") / 8).alias("n"))
     labelled = sized.join(connected_components(found).withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
     largest = labelled.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("group_id").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-    apart = labelled.join(largest, "group_id").filter("label != largest").select("class", "group_id", "n").checkpoint()
-    slices = apart.groupBy("group_id").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("slices"))
-    stored = sets.join(slices, "group_id").select(
-        "class", "group_id", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(0).alias("side")
-    )
-    placed = held.join(cut, "node").select("key", "class", "block").checkpoint()
+    apart = labelled.join(largest, "group_id").filter("label != largest").select("class", "group_id", "n")
+    placed = held.join(cut, "node").select("key", "class", "block", "least").checkpoint()
     where = placed.select("key", F.col("block").alias("other")).distinct()
-    visits = placed.join(apart.select("class"), "class", "left_semi").join(where, "key").filter("other != block").select("class", "other").distinct()
-    asking = sets.join(visits, "class").join(slices, "group_id")
-    asking = asking.select(
-        "class", "group_id", F.col("other").alias("block"), "shingles", F.pmod(F.xxhash64("class"), "slices").cast("int").alias("slice"), F.lit(1).alias("side")
+    enough = placed.join(apart, "class").join(where, "key").filter("other != block").groupBy("class", "group_id", "n", "other").agg(
+        F.count(F.lit(1)).alias("held"), F.min("least").alias("least")
+    )
+    visits = enough.filter("held >= least").select("class", "group_id", "n", F.col("other").alias("block")).checkpoint()
+    slices = visits.groupBy("group_id", "block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("slices"))
+    stored = sets.join(slices, ["group_id", "block"]).select(
+        "class", *compare[:2], "shingles", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(0).alias("side")
+    )
+    asking = visits.join(slices, ["group_id", "block"]).join(sets.select("class", "shingles"), "class").select(
+        "class", *compare[:2], "shingles", F.pmod(F.xxhash64("class"), "slices").cast("int").alias("slice"), F.lit(1).alias("side")
     )
     more = stored.unionByName(asking).groupBy(*compare).applyInArrow(lambda t: _links_of_block(t, percent, crossing=True), "a binary, b binary")
     return found.unionByName(more)
