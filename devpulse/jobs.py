@@ -25,6 +25,7 @@ from devpulse.operators import (
     merge_model,
     quality,
     reports,
+    teamwork,
     workload,
 )
 from devpulse.plans import checks, extract, refresh, report, transform, upsert
@@ -581,3 +582,24 @@ def bug_survival_curve(spark: SparkSession, data_dir: str, settings: Settings =
     """Share of each quarter's bugs still open after so many days."""
     m = models(spark, data_dir, settings)
     return flow.bug_survival_curve(m.issue_versions, m.settings)
+
+
+# Teamwork -----------------------------------------------------------------------
+
+
+def open_pr_next_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each open PR waits for, and since when."""
+    m = models(spark, data_dir, settings)
+    return teamwork.open_pr_next_step(m.pr_versions, m.review_versions, _history(spark, data_dir, "pr_timeline"), m.settings)
+
+
+def review_partners(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Who reviews whose PRs, and whether it is mutual."""
+    m = models(spark, data_dir, settings)
+    return teamwork.review_partners(m.pr_versions, m.stg_reviews, m.settings)
+
+
+def cycle_time_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each month's median cycle time changed while its slow PRs merged."""
+    m = models(spark, data_dir, settings)
+    return teamwork.cycle_time_revisions(m.pr_versions, m.settings)

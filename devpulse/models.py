@@ -45,6 +45,11 @@ class Models:
         """Staged PRs with their payload text, which settles which of two versions is newer."""
         return staging.stg_pull_requests(self.raw.pull_requests, "payload")
 
+    @cached_property
+    def review_versions(self) -> DataFrame:
+        """Staged reviews with their payload text."""
+        return staging.stg_reviews(self.raw.reviews, "payload")
+
     @cached_property
     def issue_versions(self) -> DataFrame:
         """Staged issues with their payload text."""

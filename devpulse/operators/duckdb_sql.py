@@ -1120,3 +1120,61 @@ register("contributor_retention", CONTRIBUTOR_RETENTION_BODY, "contributor_activ
 register("bug_survival_curve", BUG_SURVIVAL_CURVE_BODY, "newest_issues")
 register("cycle_time_phases", CYCLE_TIME_PHASES_BODY, "newest_prs", "pr_review_summary", "timeline_changes")
 CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)
+
+
+OPEN_PR_NEXT_STEP_BODY = f"""
+SELECT pr_id, pr_number,
+       CASE WHEN revise IS NOT NULL THEN 'revise' WHEN approved IS NOT NULL THEN 'merge' ELSE 'review' END AS next_step,
+       coalesce(revise, approved, requested, created_at) AS since
+FROM (
+  WITH requests AS (SELECT * FROM timeline_changes WHERE event = 'review_requested'),
+  ranked AS (
+    SELECT s.*, row_number() OVER (PARTITION BY s.pr_number, reviewer_contributor_key
+                                   ORDER BY submitted_at DESC, review_id DESC, r.payload DESC) AS place
+    FROM ({STG_REVIEWS_SQL}) s POSITIONAL JOIN reviews r
+    WHERE reviewer_type = 'User' AND submitted_at IS NOT NULL AND reviewer_contributor_key IS NOT NULL
+      AND review_state IN ('APPROVED', 'CHANGES_REQUESTED', 'DISMISSED')),
+  standing AS (
+    SELECT * FROM ranked d WHERE place = 1 AND NOT EXISTS (
+      SELECT 1 FROM requests q
+      WHERE q.pr_number = d.pr_number AND q.k = d.reviewer_contributor_key AND q.ts > d.submitted_at))
+  SELECT p.pr_id, p.pr_number, p.created_at,
+    (SELECT max(submitted_at) FROM standing d WHERE d.pr_number = p.pr_number AND review_state = 'CHANGES_REQUESTED'
+       AND reviewer_contributor_key IS DISTINCT FROM p.author_contributor_key) AS revise,
+    (SELECT max(submitted_at) FROM standing d WHERE d.pr_number = p.pr_number AND review_state = 'APPROVED'
+       AND reviewer_contributor_key IS DISTINCT FROM p.author_contributor_key) AS approved,
+    (SELECT max(ts) FROM requests q WHERE q.pr_number = p.pr_number) AS requested
+  FROM newest_prs p WHERE author_type = 'User' AND NOT is_draft AND closed_at IS NULL)
+"""
+
+REVIEW_PARTNERS_BODY = """
+SELECT * FROM (
+WITH reviewed AS (
+  SELECT DISTINCT pr_id, author_contributor_key AS a, reviewer_contributor_key AS r
+  FROM newest_prs p JOIN stg_reviews s ON s.pr_number = p.pr_number
+  WHERE p.author_type = 'User' AND NOT is_draft AND reviewer_type = 'User' AND submitted_at IS NOT NULL
+    AND reviewer_contributor_key <> author_contributor_key)
+SELECT a AS author_key, r AS reviewer_key, count(*) AS reviewed_prs,
+       count(*) / (SELECT count(DISTINCT pr_id) FROM reviewed y WHERE y.a = x.a) AS share_of_author,
+       (SELECT count(*) FROM reviewed y WHERE y.a = x.r AND y.r = x.a) AS returned_prs
+FROM reviewed x GROUP BY a, r)
+"""
+
+CYCLE_TIME_REVISIONS_BODY = f"""
+SELECT * FROM (
+WITH prs AS (
+  SELECT CAST(date_trunc('month', {_local("created_at")}) AS DATE) AS c,
+         CAST(date_trunc('month', {_local("merged_at")}) AS DATE) AS m, {_hours("created_at", "merged_at")} AS h
+  FROM newest_prs WHERE author_type = 'User' AND NOT is_draft AND CAST({_local("created_at")} AS DATE) >= {START}),
+months AS (
+  SELECT CAST(unnest(generate_series(min(c), max(greatest(c, m)), INTERVAL 1 MONTH)) AS DATE) AS as_of_month FROM prs)
+SELECT c AS creation_month, as_of_month, count(*) AS opened_pr_count,
+       count(*) FILTER (h > 0 AND m <= as_of_month) AS merged_pr_count,
+       CAST(median(h) FILTER (h > 0 AND m <= as_of_month) AS DOUBLE) AS median_cycle_time_hours
+FROM prs JOIN months ON as_of_month >= c GROUP BY c, as_of_month)
+"""
+
+register("open_pr_next_step", OPEN_PR_NEXT_STEP_BODY, "newest_prs", "timeline_changes")
+register("review_partners", REVIEW_PARTNERS_BODY, "newest_prs", "stg_reviews")
+register("cycle_time_revisions", CYCLE_TIME_REVISIONS_BODY, "newest_prs")
+CHECKED = tuple(n for n in _MODELS if n not in _HELPERS)

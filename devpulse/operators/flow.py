@@ -32,7 +32,7 @@ from devpulse.operators.facts import completed, review_summary
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _newest(versions: DataFrame, key: str, *carry: str) -> DataFrame:
+def newest(versions: DataFrame, key: str, *carry: str) -> DataFrame:
     """Newest version per key: latest update, then greatest payload text."""
     return B.latest_per_key(versions, key, [F.col("updated_at"), F.col("payload")], list(carry))
 
@@ -51,7 +51,7 @@ def issue_first_response(
     per thread and person before the join, so a long thread stays small.
     """
     issues = B.filter_human_authors(
-        _newest(
+        newest(
             issue_versions, "issue_id", "issue_number", "created_at", "author_type", "author_contributor_key"
         ),
         "author_type",
@@ -125,7 +125,7 @@ def cycle_time_phases(
     The three parts are elapsed time and add up to the span from creation to
     merge. Population: PRs with a positive cycle time, as in the KPI.
     """
-    prs = _newest(pr_versions, "pr_id", "pr_number", "author_type", "is_draft", "created_at", "merged_at")
+    prs = newest(pr_versions, "pr_id", "pr_number", "author_type", "is_draft", "created_at", "merged_at")
     prs = B.filter_human_authors(B.filter_non_draft(prs), "author_type", settings).filter(
         hours_between("created_at", "merged_at") > 0
     )
@@ -229,9 +229,9 @@ def weekly_backlog(pr_versions: DataFrame, issue_versions: DataFrame, settings:
     row. Earlier activity only adds to the opening balance.
     """
     prs = B.filter_non_draft(
-        _newest(pr_versions, "pr_id", "author_type", "is_draft", "created_at", "closed_at")
+        newest(pr_versions, "pr_id", "author_type", "is_draft", "created_at", "closed_at")
     ).withColumn("item_type", F.lit("pull_request"))
-    issues = _newest(issue_versions, "issue_id", "author_type", "label_names", "created_at", "closed_at").withColumn(
+    issues = newest(issue_versions, "issue_id", "author_type", "label_names", "created_at", "closed_at").withColumn(
         "item_type", F.when(has_label("label_names", settings.bug_label), "bug").otherwise("other_issue")
     )
     columns = ["item_type", "author_type", "created_at", "closed_at"]
@@ -316,7 +316,7 @@ def bug_survival_curve(issue_versions: DataFrame, settings: Settings = DEFAULTS)
     Bugs that are still open count as watched until they were extracted, so
     slow fixes are not left out. Days are local midnights crossed.
     """
-    issues = _newest(
+    issues = newest(
         issue_versions, "issue_id",
         "author_type", "created_at", "closed_at", "issue_state", "state_reason", "label_names", "_extracted_at",
     )

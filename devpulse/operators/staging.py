@@ -57,15 +57,16 @@ SELECT {''.join(f'{c}, ' for c in keep)}
 FROM {_parsed(source, schemas.PULL_REQUEST, 'id', '_extracted_at', *keep)}"""
 
 
-def reviews_sql(source: str) -> str:
+def reviews_sql(source: str, *keep: str) -> str:
     """Raw review documents flattened; id and PR number come from the envelope."""
     return f"""
-SELECT CAST(id AS BIGINT) AS review_id, CAST(pr_number AS INT) AS pr_number, j.commit_id AS commit_id, j.state AS review_state,
+SELECT {''.join(f'{c}, ' for c in keep)}
+  CAST(id AS BIGINT) AS review_id, CAST(pr_number AS INT) AS pr_number, j.commit_id AS commit_id, j.state AS review_state,
   j.html_url AS review_url, CAST(j.submitted_at AS TIMESTAMP) AS submitted_at,
   j.user.login AS reviewer_login, CAST(j.user.id AS BIGINT) AS reviewer_id, j.user.type AS reviewer_type, j.user.email AS reviewer_email,
   j.author_association AS author_association, _extracted_at,
   {_key('j.user.id', 'j.user.login', 'j.user.email')} AS reviewer_contributor_key
-FROM {_parsed(source, schemas.REVIEW, 'id', 'pr_number', '_extracted_at')}"""
+FROM {_parsed(source, schemas.REVIEW, 'id', 'pr_number', '_extracted_at', *keep)}"""
 
 
 def issues_sql(source: str, *keep: str) -> str:
@@ -113,9 +114,9 @@ def stg_pull_requests(raw: DataFrame, *keep: str) -> DataFrame:
     return raw.sparkSession.sql(pull_requests_sql("{raw}", *keep), raw=raw)
 
 
-def stg_reviews(raw: DataFrame) -> DataFrame:
-    """Typed review rows."""
-    return raw.sparkSession.sql(reviews_sql("{raw}"), raw=raw)
+def stg_reviews(raw: DataFrame, *keep: str) -> DataFrame:
+    """Typed review rows; ``keep`` as for PRs."""
+    return raw.sparkSession.sql(reviews_sql("{raw}", *keep), raw=raw)
 
 
 def stg_issues(raw: DataFrame, *keep: str) -> DataFrame:
