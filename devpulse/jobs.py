@@ -28,7 +28,7 @@ from devpulse.operators import (
     teamwork,
     workload,
 )
-from devpulse.plans import checks, extract, refresh, report, transform, upsert
+from devpulse.plans import checks, extract, history, refresh, report, transform, upsert
 from devpulse.schemas import HISTORY_TABLES
 from devpulse.session import ensure_checkpoint_dir, prepare, run_id, shared_dir
 from devpulse.sources import landed as L
@@ -434,6 +434,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, settings: Settings = D
     return refresh.refresh_warehouse(spark, wh, seed, landed(spark, data_dir), settings)
 
 
+def snapshot_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add stored and landed versions of PRs and issues to the history and return it with times of validity."""
+    seed = Raw.load(prepare(spark), data_dir)
+    return history.snapshot_history(history.extend_history(live_warehouse(spark, data_dir), seed, landed(spark, data_dir), settings))
+
+
 # Continuous loads -------------------------------------------------------------
 
 

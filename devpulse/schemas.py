@@ -27,6 +27,8 @@ def ddl(kind: T.DataType) -> str:
 
 ACCOUNT = _struct("id", "login", "type", "email")
 LABELS = T.ArrayType(_struct("name"))
+#: What PRs and issues have in common.
+VERSION = _struct("state", "title", labels=LABELS)
 
 PULL_REQUEST = T.StructType(
     [
