@@ -226,12 +226,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     classed = _classes(docs, width).checkpoint()
     least = classed.filter("class is not null").groupBy("class", "n_shingles", "node").agg(F.min("doc_id").alias("rep")).filter("rep is not null").checkpoint()
     ends = F.min("node").alias("a"), F.max("node").alias("z")
-    shared = _parts(docs, width, percent, common).groupBy("key").agg(*ends).filter("a < z").select("key", "a").checkpoint()
-    sieve = context.broadcast(Sieve(shared.select("key")))
-    held = _parts(docs, width, percent, common, sieve).distinct().join(shared, "key").checkpoint()
-    chains = held.select("a", F.col("node").alias("b")).distinct()
+    shared = _parts(docs, width, percent, common).groupBy("key").agg(*ends).filter("a < z").select("key").checkpoint()
+    sieve = context.broadcast(Sieve(shared))
+    held = _with_enough_parts(_parts(docs, width, percent, common, sieve).distinct().join(shared, "key").checkpoint()).checkpoint()
+    firsts = held.groupBy("key").agg(*ends).filter("a < z").select("key", "a")
+    chains = held.join(firsts, "key").select("a", F.col("node").alias("b")).distinct()
     groups = connected_components(chains).withColumnRenamed("label", "group_id")
-    links = _exact_links(docs, least.join(groups, "node"), held.drop("a"), width, percent)
+    links = _exact_links(docs, least.join(groups, "node"), held, width, percent)
     labels = connected_components(links).select(F.col("node").alias("class"), "label")
     tops = labels.join(least, "class").groupBy("label").agg(F.min("rep").alias("component_id"))
     linked = labels.join(tops, "label").select("class", "component_id")
@@ -240,6 +241,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     return classed.join(components, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", own).alias("component_id"))
 
 
+def _with_enough_parts(held: DataFrame) -> DataFrame:
+    """Shared parts of those nodes that share as many as a similar document must have.
+
+    A passage in common fills a few parts and not that many, so its documents need no comparison.
+    """
+    enough = held.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("least").alias("least")).filter("n >= least")
+    return held.join(enough.select("node"), "node", "left_semi")
+
+
 def _exact_links(docs: DataFrame, members: DataFrame, held: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the classes of each group block by block.
 
