@@ -28,7 +28,7 @@ from devpulse.operators import (
     teamwork,
     workload,
 )
-from devpulse.plans import checks, extract, history, refresh, report, transform, upsert
+from devpulse.plans import changes, checks, extract, history, refresh, report, transform, upsert
 from devpulse.schemas import HISTORY_TABLES
 from devpulse.session import ensure_checkpoint_dir, prepare, run_id, shared_dir
 from devpulse.sources import landed as L
@@ -434,6 +434,14 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, settings: Settings = D
     return refresh.refresh_warehouse(spark, wh, seed, landed(spark, data_dir), settings)
 
 
+def model_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What merging the landed files into the stored raw tables would change in each model; no model is published."""
+    before = models(spark, data_dir, settings)
+    after = Models(changes.merged_raw(before.raw, landed(spark, data_dir), settings), settings)
+    with transform.staged_once(before), transform.staged_once(after):
+        return _publish(spark, data_dir, changes.model_changes(before, after), "tests", "model_changes")
+
+
 def snapshot_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add stored and landed versions of PRs and issues to the history and return it with times of validity."""
     seed = Raw.load(prepare(spark), data_dir)
