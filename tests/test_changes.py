@@ -49,3 +49,11 @@ def test_changes_equal_a_comparison_of_all_rows(spark, data_root):
 def test_odd_rows(spark, before, after, expected):
     old, new = (spark.createDataFrame(x, "k int, names array<string>") for x in (before, after))
     assert Counter(map(tuple, changes.compare_rows(old, new, ("k",)).collect())) == Counter([expected])
+
+
+def test_merged_tables_have_nothing_left_to_change(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    files = jobs.landed(spark, d)
+    merged = changes.merged_raw(jobs.models(spark, d).raw, files)
+    rows = changes.model_changes(Models(merged), Models(changes.merged_raw(merged, files))).collect()
+    assert {tuple(r)[3:] for r in rows} == {(0, 0, 0)} and all(r.rows_before == r.rows_after for r in rows)
