@@ -40,9 +40,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 2048) -> D
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, starts, lengths, pieces, totals = [], [], [], [], []
-        texts = encoder(tokenizer).encode(batch.column("text").to_pylist())
+        texts = encoder(tokenizer).encode(batch.column("text"))
         for doc, found in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-            tokens = b"".join([*found, end])
+            tokens = found + end
             at = 0
             for n in piece_lengths(len(tokens) // 4, longest):
                 ids.append(doc)

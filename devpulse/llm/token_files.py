@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def ids(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [b"".join([*x, end]) for x in encoder(tokenizer).encode(batch.column("text").to_pylist())]
+        texts = [x + end for x in encoder(tokenizer).encode(batch.column("text"))]
         all_ids = b"".join(texts)
         sizes = pa.array([[len(x) // 4 for x in texts]], pa.list_(pa.int32()))
         return pa.record_batch(

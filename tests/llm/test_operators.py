@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -74,18 +75,31 @@ def test_prefix_counts_equal_the_tokenizer(docs, nothing):
     path = tokenizer_path("word_bpe_49k.json")
     table = F.col("prefix_tokens")
     rows = token_counts.prefix_counts(docs, path).select(
-        "*", token_counts.total_tokens(table).alias("n"), token_counts.parts_within(table, 100).alias("fit")
+        "*", token_counts.total_tokens(table).alias("n"), token_counts.characters_within(table, 100).alias("fit")
     ).collect()
     expected, texts = encoded(docs, "word_bpe_49k.json"), {r.doc_id: r.text or "" for r in docs.collect()}
     tok = Tokenizer.from_file(path)
     for r in rows:
         assert r.n == len(expected[r.doc_id]) and r.n_bytes == len(texts[r.doc_id].encode())
         if len(texts[r.doc_id]) > 500:
-            start = " ".join(texts[r.doc_id].split(" ")[: r.fit])
-            assert len(tok.encode(start, add_special_tokens=False).ids) == r.prefix_tokens[r.fit - 1] <= 100
+            start = texts[r.doc_id][: r.fit]
+            assert len(tok.encode(start, add_special_tokens=False).ids) == r.prefix_tokens[r.fit] <= 100
     assert token_counts.prefix_counts(nothing, path).count() == 0
 
 
+def test_every_prefix_has_its_count():
+    """Also inside words, in texts without spaces, and before a special string or an ending is complete."""
+    path = tokenizer_path("word_bpe_49k.json")
+    tok, rng = Tokenizer.from_file(path), random.Random(6)
+    parts = ["the", "ing", "B", "é", " ", "\n", "\xa0", "'s", "'re", "'ll", "'", "12", "!", "...", "ß", "中文", "\x1c", "İ", "<|endoftext|>", "ation"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(500)), "".join(WORDS)]
+    for text, counts in zip(texts, token_counts.PrefixCounter(path).tables(pa.array(texts)).to_pylist(), strict=True):
+        starts = [(text or "")[:n] for n in range(len(text or "") + 1)]
+        assert counts == [len(x.ids) for x in tok.encode_batch_fast(starts, add_special_tokens=False)]
+    (counts,) = token_counts.PrefixCounter(path).tables(pa.array(["e\u0301te\u0301"])).to_pylist()  # accents apart from their letters
+    assert len(counts) == 6 and counts[1] == 0 and counts[2:] == [len(tok.encode(x).ids) for x in ("é", "ét", "ét", "été")]
+
+
 def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs.repartition(3), str(tmp_path / "a"), path, end_id=2)
