@@ -15,6 +15,7 @@ final code before documents are sorted, so the sort moves no more than the files
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,25 @@ LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)]
 PLACES = np.arange(4)
 
 
+def encode_documents(ranks: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each document's ranks; ``ranks`` holds them one after the other, ``sizes`` of each."""
+    groups = -(-sizes // 4)
+    group_ends, ends = np.cumsum(groups), np.cumsum(sizes)
+    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    codes = np.zeros(4 * int(groups.sum()), np.uint8)
+    codes[np.arange(len(ranks)) + np.repeat(4 * (group_ends - groups) - (ends - sizes), sizes)] = lengths - 1
+    codes = codes.reshape(-1, 4)
+    control = (codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6).tobytes()
+    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[PLACES < lengths[:, None]].tobytes()
+    data_ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[np.concatenate([[0], ends])].tolist()
+    cuts = [0, *group_ends.tolist()]
+    return [control[a:b] for a, b in pairwise(cuts)], [data[a:b] for a, b in pairwise(data_ends)]
+
+
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
-    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[PLACES < lengths[:, None]]
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[: len(ranks)] = lengths - 1
-    codes = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    return codes.sum(axis=1, dtype=np.uint8).tobytes(), data.tobytes()
+    (control,), (data,) = encode_documents(ranks, np.array([len(ranks)]))
+    return control, data
 
 
 def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -97,8 +109,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sizes, found in (x for batch in batches for x in read(batch)):
-            coded = [encode_ranks(x) for x in np.split(rank_of[found], np.cumsum(sizes)[:-1])]
-            columns = [pa.array(doc_ids, pa.int64()), pa.array(sizes), *(pa.array(x, pa.binary()) for x in zip(*coded, strict=True))]
+            coded = encode_documents(rank_of[found], sizes)
+            columns = [pa.array(doc_ids, pa.int64()), pa.array(sizes), *(pa.array(x, pa.binary()) for x in coded)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "control", "data"])
 
     coded = tokens.mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
