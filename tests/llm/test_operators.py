@@ -28,7 +28,7 @@ from devpulse.llm import (
     token_files,
     url_rules,
 )
-from devpulse.llm.tokens import tokenizer_path
+from devpulse.llm.tokens import Encoder, tokenizer_path
 
 DOCS = "doc_id long, text string, score double"  # a column whose name clashes with results
 RNG = random.Random(4)
@@ -113,6 +113,20 @@ def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_texts_are_encoded_without_the_slow_way_for_known_alphabets(monkeypatch):
+    """Whole texts go to the tokenizer only for letters beyond Latin and for special strings."""
+    encoder = Encoder(tokenizer_path("byte_bpe_50k.json"))
+    rng = random.Random(5)
+    parts = ["a", "Be", "é", " ", "  ", "\n", "\t", "'s", "'re", "'", "12", "!", ",", "_", "×", "\x1c", "\xa0", "²"]
+    plain = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(2000)]
+    odd = ["".join(rng.choices([*parts, "Ω", "中", "e\u0301", "<|endoftext|>"], k=20)) for _ in range(2000)]
+    assert encoder.encode(pa.array([None, *odd, *plain])) == encoder.whole(["", *odd, *plain])
+    encoder, seen = Encoder(tokenizer_path("byte_bpe_50k.json")), []
+    monkeypatch.setattr(encoder, "whole", lambda texts: seen.extend(texts) or [b""] * len(texts))
+    encoder.encode(pa.array(["indented:\n    code, and\n\n  more", "Größe, it's 12."]))
+    assert not seen
+
+
 def test_ranks_of_every_byte_length():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(ranks) + 1):
