@@ -10,6 +10,8 @@ instead of a window that would sort all of a hot key's rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,24 +27,24 @@ def _appearance(role: str, who: str, at: str) -> str:
     )
 
 
-def activity_sql(prs: str, reviews: str, issues: str, commits: str) -> str:
-    """Every appearance of a contributor, repeats kept, from the four staging models.
-
-    Issues and commits each yield two roles from one scan: the two appearances are built as
-    an array and inlined, so each payload is parsed once. Assignee rows exist only for issues
-    with an assignee key; rows of other roles stay even when their key is NULL.
-    """
-    return f"""
-SELECT inline(array({_appearance('pr_author', 'author', 'created_at')})) FROM {prs}
-UNION ALL
-SELECT inline(array({_appearance('reviewer', 'reviewer', 'submitted_at')})) FROM {reviews}
-UNION ALL
-SELECT inline(filter(
+#: The appearances in one row of each staging model: PRs, reviews, issues, commits.
+#: Issues and commits each yield two roles from one scan. Assignee rows exist only for issues
+#: with an assignee key; rows of other roles stay even when their key is NULL.
+APPEARANCES = (
+    f"inline(array({_appearance('pr_author', 'author', 'created_at')}))",
+    f"inline(array({_appearance('reviewer', 'reviewer', 'submitted_at')}))",
+    f"""inline(filter(
   array({_appearance('issue_author', 'author', 'created_at')}, {_appearance('assignee', 'assignee', 'created_at')}),
   a -> a.role != 'assignee' OR a.contributor_key IS NOT NULL
-)) FROM {issues}
-UNION ALL
-SELECT inline(array({_appearance('commit_author', 'author', 'authored_at')}, {_appearance('committer', 'committer', 'committed_at')})) FROM {commits}"""
+))""",
+    f"inline(array({_appearance('commit_author', 'author', 'authored_at')}, {_appearance('committer', 'committer', 'committed_at')}))",
+)
+
+
+def activity_sql(prs: str, reviews: str, issues: str, commits: str) -> str:
+    """Every appearance of a contributor, repeats kept, from the four staging models."""
+    sources = (prs, reviews, issues, commits)
+    return "\nUNION ALL\n".join(f"SELECT {a} FROM {s}" for a, s in zip(APPEARANCES, sources, strict=True))
 
 
 def spine_sql(activity: str) -> str:
@@ -63,9 +65,13 @@ FROM (
 def contributor_activity(
     stg_prs: DataFrame, stg_reviews: DataFrame, stg_issues: DataFrame, stg_commits: DataFrame
 ) -> DataFrame:
-    """Every appearance of a contributor in one of six roles."""
-    text = activity_sql("{prs}", "{reviews}", "{issues}", "{commits}")
-    return stg_prs.sparkSession.sql(text, prs=stg_prs, reviews=stg_reviews, issues=stg_issues, commits=stg_commits)
+    """Every appearance of a contributor in one of six roles.
+
+    The frames are not passed to ``spark.sql``: it drops its arguments' views when it is done,
+    and dropping a view also discards the persisted rows of its frame.
+    """
+    frames = (stg_prs, stg_reviews, stg_issues, stg_commits)
+    return reduce(DataFrame.union, [f.selectExpr(a) for a, f in zip(APPEARANCES, frames, strict=True)])
 
 
 def keyed(activity: DataFrame) -> DataFrame:

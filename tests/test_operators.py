@@ -3,11 +3,13 @@
 import datetime as dt
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from devpulse.functions import days_between, hours_between, to_local
+from devpulse.operators import contributors
 from devpulse.operators import distributions as D
 from devpulse.operators.components import connected_components
 from devpulse.session import ensure_checkpoint_dir, prepare
@@ -138,3 +140,24 @@ def test_components_of_long_chains_and_stars(spark):
     got = {r["node"]: r["label"] for r in connected_components(links_df).collect()}
     linked = {n for a, b in links if a != b for n in (a, b)}
     assert got == {n: label for n, label in _brute_components([*names, "not-a-node"], links).items() if n in linked}
+
+
+def test_activity_keeps_odd_appearances(spark):
+    """Null keys and repeated rows stay; only an issue without an assignee key lacks an assignee row."""
+
+    def staged(time, *rows, who=("author",)):
+        columns = [f"{w}_{c}" for w in who for c in ("contributor_key string", "type string", "id long", "login string")]
+        return spark.createDataFrame(list(rows), ", ".join([*columns, *(f"{t} timestamp" for t in time)]))
+
+    at, known, unknown = dt.datetime(2025, 5, 1), ("k", "User", 1, "ann"), (None, None, None, None)
+    activity = contributors.contributor_activity(
+        staged(["created_at"], (*known, at), (*known, at)),
+        staged(["submitted_at"], (*unknown, None), who=["reviewer"]),
+        staged(["created_at"], (*unknown, *unknown, at), (*known, *known, None), who=["author", "assignee"]),
+        staged(["authored_at", "committed_at"], (*known, *unknown, at, None), who=["author", "committer"]),
+    )
+    assert activity.columns == ["role", "contributor_key", "contributor_type", "github_id", "login", "activity_at"]
+    assert Counter(map(tuple, activity.collect())) == Counter([
+        ("pr_author", *known, at), ("pr_author", *known, at), ("reviewer", *unknown, None), ("issue_author", *unknown, at),
+        ("issue_author", *known, None), ("assignee", *known, None), ("commit_author", *known, at), ("committer", *unknown, None),
+    ])

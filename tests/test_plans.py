@@ -3,6 +3,7 @@
 import os
 
 from devpulse import jobs
+from devpulse.plans import transform
 
 
 def _plan(df):
@@ -27,6 +28,14 @@ def test_facts_parse_each_payload_once(spark, data_root):
     assert _plan(m.fct_issues).count("from_json(") == 1
 
 
+def test_models_read_persisted_staging(spark, data_root):
+    """Persisted staging rows stay in use whichever models are built over them, and in which order."""
+    m = jobs.models(spark, os.path.join(data_root, "sf0.001"))
+    with transform.staged_once(m):
+        for name, frames in (("contributors_spine", 4), ("dim_contributors", 4), ("fct_pull_requests", 2), ("fct_issues", 1)):
+            assert _plan(getattr(m, name)).count("InMemoryTableScan") == frames, name
+
+
 def test_no_python_in_any_job_plan(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for name in ("dim_contributors", "kpi_bug_resolution_buckets", "pr_size_density",
