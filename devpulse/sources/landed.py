Parse each pull request's landed detail once (refresh_warehouse)

Symptom: merging landed pull requests was the costliest stage of refresh_warehouse, far above the scan and parse of the same rows elsewhere.
Evidence: the filter that leaves out a document's overlaid keys held the parse of the detail document in its lambda, so the detail was parsed again for every key of every listed document.
Fix: the latest detail of each pull request is parsed before the join, and only its overlaid fields go through the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1308 -> 1040 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.81 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 202 -> 172 MB; at 6 GB of input CPU 4442 -> 2978 s, shuffle 11.48 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 43.02 -> 35.31 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 806 -> 604 MB; with hot keys, at 1 GB of input CPU 1249 -> 1027 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.81 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 202 -> 172 MB.

@@ -137,19 +137,15 @@ def overlay_details(docs: DataFrame, details: DataFrame) -> DataFrame:
     ``payload``: the document with the overlay applied and every other key
     and nested value kept, and ``detail`` for typed access.
     """
-    joined = docs.join(
-        latest_details(details), F.col("pr_number") == F.col("detail_number"), "left"
-    )
+    # Parsed before the join, so that the filter over a document's keys does not parse the
+    # detail for every key, and only the overlaid fields travel.
+    fields = F.map_filter(F.from_json("detail", "map<string,variant>"), lambda k, v: k.isin(*DETAIL_KEYS))
+    latest = latest_details(details).withColumn("detail_fields", fields)
+    joined = docs.join(latest, F.col("pr_number") == F.col("detail_number"), "left")
     doc_map = F.from_json(F.col("element"), "map<string,variant>")
-    detail_map = F.map_filter(
-        F.coalesce(
-            F.from_json(F.col("detail"), "map<string,variant>"),
-            F.create_map().cast("map<string,variant>"),
-        ),
-        lambda k, v: k.isin(*DETAIL_KEYS),
-    )
+    detail_map = F.coalesce(F.col("detail_fields"), F.create_map().cast("map<string,variant>"))
     kept = F.map_filter(doc_map, lambda k, v: ~F.array_contains(F.map_keys(detail_map), k))
-    return joined.withColumn("payload", F.to_json(F.map_concat(kept, detail_map)))
+    return joined.withColumn("payload", F.to_json(F.map_concat(kept, detail_map))).drop("detail_fields")
 
 
 def overlaid_value(key: str) -> Column:

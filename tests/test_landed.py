@@ -137,3 +137,17 @@ def test_only_whole_json_arrays_count_as_pages(spark):
     assert {r.page_id for r in pages.filter(landed.is_readable("body")).collect()} == set(range(len(readable)))
     assert landed.page_elements(pages, "page_id").groupBy("page_id").count().orderBy("page_id").collect() == [(1, 1), (2, 2), (3, 3)]
     assert landed.unreadable_pages(pages, "page_id").count() == len(broken)
+
+
+def test_odd_details_and_one_parse_of_each(spark):
+    """Documents and details are made up for the test: repeated, unreadable, without a number, with null values."""
+    docs = [(1, '{"additions": 5, "title": "a"}')] * 2 + [(n, '{"additions": 5, "title": "a"}') for n in (2, 3, 4, None)]
+    details = [(1, 1, '{"additions": 6}'), (1, 2, '{"additions": 7, "title": "b"}'), (2, 1, '{"additions": null}'), (3, 1, '{"addi'), (3, 0, "{}")]
+    over = landed.overlay_details(
+        spark.createDataFrame(docs, "pr_number int, element string"),
+        spark.createDataFrame(details, "number long, fetched_at int, body string"),
+    )
+    got = Counter((r.pr_number, *(json.loads(r.payload)[k] for k in ("additions", "title"))) for r in over.collect())
+    assert got == Counter({(1, 7, "a"): 2, (2, None, "a"): 1, (3, 5, "a"): 1, (4, 5, "a"): 1, (None, 5, "a"): 1})
+    # One parse of the document and one of the detail.
+    assert over.select("payload")._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
