Data tests reuse the rows that the build keeps (run_data_tests)

Symptom: after building the models, run_data_tests aggregated all contributor activity again for each test of the spine and scanned every raw table once more for its load times.
Evidence: the spine was not persisted, so its row count and its two tests each computed it; freshness read the raw tables, although persisted staging has the load time of every raw row.
Fix: the spine stays persisted beside staging during the test run, and freshness reads staging.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 728 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.38 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 2845 -> 1665 s, shuffle 2.13 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 21.66 -> 26.28 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 936 -> 695 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -26,13 +26,15 @@ def run_data_tests(
 
     A failing test is a row with status ``fail``; it never stops the others.
     """
-    raws = {t: raw.table(t) for t in RAW_TABLES}
     if not build:
+        raws = {t: raw.table(t) for t in RAW_TABLES}
         return quality.test_results(built_models(wh), raws, as_of, settings).orderBy("test_name")
-    # Staging stays persisted through the build and the tests, so the tests on
-    # staging read it instead of parsing the payloads again.
-    with staged_once(Models(raw, settings)) as m:
+    # Staging and the spine stay persisted through the build and the tests, so the tests
+    # don't parse the payloads or aggregate all activity again. Staging has the load time
+    # of every raw row, so freshness needs no scan of its own.
+    with staged_once(Models(raw, settings), "contributors_spine") as m:
         build_all_models(spark, raw, wh, settings, models=m)
-        results = quality.test_results(built_models(wh, m), raws, as_of, settings)
+        staged = {t: getattr(m, f"stg_{t}") for t in RAW_TABLES}
+        results = quality.test_results(built_models(wh, m), staged, as_of, settings)
         rows = results.collect()
     return spark.createDataFrame(rows, results.schema).orderBy("test_name")

@@ -47,14 +47,14 @@ TABLES = (
 
 
 @contextmanager
-def staged_once(m: Models):
-    """Keep the four staging frames for the duration of a run.
+def staged_once(m: Models, *also: str):
+    """Keep the four staging frames for the duration of a run, and the models named in ``also``.
 
     Facts, the dimension and the tests all start from staging; persisting it
     (memory, spilling to disk) means each payload is parsed once per run
     instead of once per consumer. Lost blocks are recomputed from lineage.
     """
-    frames = [m.stg_pull_requests, m.stg_reviews, m.stg_issues, m.stg_commits]
+    frames = [m.stg_pull_requests, m.stg_reviews, m.stg_issues, m.stg_commits, *(getattr(m, name) for name in also)]
     for df in frames:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

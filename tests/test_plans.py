@@ -3,6 +3,7 @@
 import os
 
 from devpulse import jobs
+from devpulse.operators import quality
 from devpulse.plans import transform
 
 
@@ -36,6 +37,21 @@ def test_models_read_persisted_staging(spark, data_root):
             assert _plan(getattr(m, name)).count("InMemoryTableScan") == frames, name
 
 
+def test_data_tests_read_what_the_build_keeps(spark, data_root, monkeypatch):
+    """The tests aggregate no activity for the spine and scan no raw table for its load times."""
+    plans, test_results = [], quality.test_results
+
+    def planned(*args):
+        results = test_results(*args)
+        plans.append(_plan(results))
+        return results
+
+    monkeypatch.setattr(quality, "test_results", planned)
+    assert jobs.run_data_tests(spark, os.path.join(data_root, "sf0.001")).count() == 26
+    assert plans[0].count("InMemoryTableScan [contributor_key#") == 2
+    assert "FileScan parquet [_extracted_at#" not in plans[0]
+
+
 def test_no_python_in_any_job_plan(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for name in ("dim_contributors", "kpi_bug_resolution_buckets", "pr_size_density",

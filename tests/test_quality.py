@@ -6,7 +6,8 @@ import json
 from pyspark.sql import functions as F
 
 from devpulse.models import Models
-from devpulse.operators import quality
+from devpulse.operators import quality, staging
+from devpulse.schemas import RAW_ENVELOPES
 from devpulse.session import prepare
 from tests import golden
 
@@ -88,3 +89,13 @@ def test_fractional_count_fails_the_run(spark):
     with pytest.raises(Exception):
         Models(raw).stg_pull_requests.collect()
     assert json.loads(raw.pull_requests.first()["payload"])["additions"] == 1.5
+
+
+def test_staging_is_as_fresh_as_its_raw_table(spark):
+    """Rows made up for the test: without a document, without a load time, twice, and none at all."""
+    prepare(spark)
+    new, old = AS_OF - dt.timedelta(days=1), AS_OF - dt.timedelta(days=90)
+    for rows in ([], [("1", "7", "{}", None)], [("1", "7", "{}", old)] * 2, [("1", "7", "{}", old), ("2", "7", None, new)]):
+        raw = spark.createDataFrame(rows, RAW_ENVELOPES["reviews"])
+        got = [quality.check_freshness({"reviews": x}, AS_OF).collect() for x in (raw, staging.stg_reviews(raw))]
+        assert got[0] == got[1] and got[0][0].status == ("pass" if len(rows) == 2 and rows[1][3] == new else "warn")
